@@ -6,11 +6,17 @@ and marts are built and written once per session and source, then shared by the
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from petstar import lake
+from petstar.plans import analysis as A
+from petstar.plans import checks as C
 from petstar.plans import star as S
 from petstar.plans import views as V
+from petstar.session import source_lake
 from petstar.sources.tables import read_flat
 
 
@@ -162,3 +168,126 @@ def rating_sales_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return _view(spark, source_dir, "top_products_by_reviews")
+
+
+# Checks ------------------------------------------------------------------------------
+
+
+def star_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.labelled_counts(spark, lake.star_of(spark, source_dir))
+
+
+def mart_table_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.labelled_counts(spark, lake.marts_of(spark, source_dir))
+
+
+def fk_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.fk_null_audit(lake.star_of(spark, source_dir)["fact_sales"])
+
+
+def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.control_totals(lake.star_of(spark, source_dir)["fact_sales"])
+
+
+def top5_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = lake.star_of(spark, source_dir)
+    return C.top5_products_by_revenue(star["fact_sales"], star["dim_product"])
+
+
+def top5_customers_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = lake.star_of(spark, source_dir)
+    return C.top5_customers_by_spend(star["fact_sales"], star["dim_customer"])
+
+
+def natural_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.natural_key_collisions(read_flat(spark, source_dir), lake.star_of(spark, source_dir))
+
+
+def unmatched_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.unmatched_natural_keys(read_flat(spark, source_dir), lake.star_of(spark, source_dir))
+
+
+# Build and publish -------------------------------------------------------------------
+
+
+def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the six dimensions and the fact (replacing earlier tables); return their row counts."""
+    return C.labelled_counts(spark, lake.rebuild_star(spark, source_dir))
+
+
+def report_marts_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write rep1..rep6 and register them in the `reports` namespace; return their row counts."""
+    marts = lake.publish_marts(spark, source_dir)
+    return C.labelled_counts(spark, {n: spark.table(f"reports.{n}") for n in marts}, label="mart_name")
+
+
+def publish_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Register the twenty report views by name (re-registering replaces them)."""
+    marts = lake.marts_of(spark, source_dir)
+    views = {}
+    for name, (mart, build) in V.REPORT_VIEWS.items():
+        build(marts[mart]).createOrReplaceTempView(name)
+        views[name] = spark.table(name)
+    return views
+
+
+def report_views_publish(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.labelled_counts(spark, publish_views(spark, source_dir), label="view_name")
+
+
+def verification_report(spark: SparkSession, source_dir: str, expected_rows: int = 10000) -> DataFrame:
+    """End-of-run checks: flat row count, non-empty star tables, namespace, marts and views."""
+    star = lake.star_of(spark, source_dir)
+    marts = lake.publish_marts(spark, source_dir)
+    views = publish_views(spark, source_dir)
+    counted = {"flat_rows": read_flat(spark, source_dir)}
+    counted.update({f"star:{n}": df for n, df in star.items()})
+    counted.update({f"mart:{n}": df for n, df in marts.items()})
+    counted.update({f"view:{n}": df for n, df in views.items()})
+    counts = C.labelled_counts(spark, counted, label="check_name").withColumnRenamed("row_count", "actual")
+    namespace = spark.createDataFrame(
+        [("namespace:reports", 1 if spark.catalog.databaseExists("reports") else 0)], "check_name string, actual bigint"
+    )
+    answer_only = [f"view:{n}" for n in V.ANSWER_ONLY_VIEWS]
+    checks = counts.unionByName(namespace)
+    passed = (
+        F.when(F.col("check_name") == "flat_rows", F.col("actual") == F.lit(expected_rows))
+        .when(F.col("check_name").isin(answer_only), F.lit(True))
+        .otherwise(F.col("actual") > 0)
+    )
+    return checks.select("check_name", "actual", passed.alias("passed"))
+
+
+def fact_year_partitioned_write(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the fact partitioned by sale year (null dates in their own partition); rows per partition."""
+    fact = lake.star_of(spark, source_dir)["fact_sales"]
+    year = F.floor(F.col("date_key") / 10000).cast("int")
+    path = os.path.join(source_lake(spark, source_dir), "fact_sales_by_year")
+    written = lake.write_table(fact.withColumn("year", year), path, partition_by=["year"])
+    return written.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Analyses ----------------------------------------------------------------------------
+
+
+def seller_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = lake.star_of(spark, source_dir)
+    return A.seller_performance(star["fact_sales"], star["dim_seller"])
+
+
+def category_revenue_yoy(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = lake.star_of(spark, source_dir)
+    return A.category_revenue_yoy(star["fact_sales"], star["dim_product"])
+
+
+def store_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.store_revenue_share(lake.marts_of(spark, source_dir)["rep4"])
+
+
+def country_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = lake.star_of(spark, source_dir)
+    return A.country_category_rollup(star["fact_sales"], star["dim_store"], star["dim_product"])
+
+
+def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.monthly_revenue_running_total(lake.marts_of(spark, source_dir)["rep3"])

@@ -82,6 +82,30 @@ def _memo(spark: SparkSession, source_dir: str, kind: str, build) -> dict[str, D
         return _BUILT[key]
 
 
+def rebuild_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Build and write the star of `source_dir` again, replacing the tables and the session's copy."""
+    out = os.path.join(source_lake(spark, source_dir), "star")
+    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), "star")
+    with _LOCK:
+        _BUILT[key] = build_star(read_flat(spark, source_dir), out)
+        _BUILT.pop(key[:2] + ("marts",), None)
+        return _BUILT[key]
+
+
+def publish_marts(spark: SparkSession, source_dir: str, database: str = "reports") -> dict[str, DataFrame]:
+    """Create `database` if absent and register rep1..rep6 in it as tables over the written marts.
+
+    Re-publishing drops and re-creates each table entry; the data files are those just written.
+    """
+    marts = marts_of(spark, source_dir)
+    out = os.path.join(source_lake(spark, source_dir), "reports")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for name in MART_TABLES:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+        spark.catalog.createTable(f"{database}.{name}", path=os.path.join(out, name), source="parquet")
+    return marts
+
+
 def star_of(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Star tables of `source_dir`, built and written on first use in this session."""
     out = os.path.join(source_lake(spark, source_dir), "star")

@@ -229,3 +229,126 @@ FROM (SELECT CAST(rating AS DOUBLE) AS r, CAST(total_sold AS DOUBLE) AS t FROM r
 TOP_PRODUCTS_BY_REVIEWS_SQL = with_marts("""
 SELECT product_id, product_name, reviews, rating, total_sold FROM rep6
 ORDER BY reviews DESC NULLS LAST, rating DESC NULLS LAST, product_id LIMIT 10""")
+
+STAR_TABLE_COUNTS_SQL = with_star("""
+SELECT 'dim_customer' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM dim_customer
+UNION ALL SELECT 'dim_seller', count(*) FROM dim_seller
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_store', count(*) FROM dim_store
+UNION ALL SELECT 'dim_supplier', count(*) FROM dim_supplier
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_sales', count(*) FROM fact_sales""")
+
+MART_TABLE_COUNTS_SQL = with_marts("""
+SELECT 'rep1' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM rep1
+UNION ALL SELECT 'rep2', count(*) FROM rep2
+UNION ALL SELECT 'rep3', count(*) FROM rep3
+UNION ALL SELECT 'rep4', count(*) FROM rep4
+UNION ALL SELECT 'rep5', count(*) FROM rep5
+UNION ALL SELECT 'rep6', count(*) FROM rep6""")
+
+FK_NULL_AUDIT_SQL = with_star("""
+SELECT CAST(count(*) AS BIGINT) AS total_rows,
+  CAST(count(*) FILTER (WHERE customer_key IS NULL) AS BIGINT) AS null_customer,
+  CAST(count(*) FILTER (WHERE seller_key IS NULL) AS BIGINT) AS null_seller,
+  CAST(count(*) FILTER (WHERE product_key IS NULL) AS BIGINT) AS null_product,
+  CAST(count(*) FILTER (WHERE store_key IS NULL) AS BIGINT) AS null_store,
+  CAST(count(*) FILTER (WHERE supplier_key IS NULL) AS BIGINT) AS null_supplier,
+  CAST(count(*) FILTER (WHERE date_key IS NULL) AS BIGINT) AS null_date
+FROM fact_sales""")
+
+CONTROL_TOTALS_SQL = with_star("""
+SELECT CAST(sum(total_price) AS DECIMAL(20,2)) AS total_revenue, CAST(sum(quantity) AS BIGINT) AS total_quantity
+FROM fact_sales""")
+
+TOP5_PRODUCTS_BY_REVENUE_SQL = with_star("""
+SELECT product_name, category_name, total_sold, revenue FROM (
+  SELECT p.product_id, p.product_name, p.category_name, CAST(sum(f.quantity) AS BIGINT) AS total_sold,
+         CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue
+  FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_id
+  GROUP BY p.product_id, p.product_name, p.category_name) x
+ORDER BY revenue DESC NULLS LAST, product_id LIMIT 5""")
+
+TOP5_CUSTOMERS_BY_SPEND_SQL = with_star("""
+SELECT first_name, last_name, email, total_spent FROM (
+  SELECT c.customer_id, c.first_name, c.last_name, c.email, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS total_spent
+  FROM fact_sales f JOIN dim_customer c ON f.customer_key = c.customer_id
+  GROUP BY c.customer_id, c.first_name, c.last_name, c.email) x
+ORDER BY total_spent DESC NULLS LAST, customer_id LIMIT 5""")
+
+SELLER_PERFORMANCE_SQL = with_star("""
+SELECT s.seller_id, s.first_name, s.last_name, s.email, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue,
+       CAST(count(*) AS BIGINT) AS sales_count, CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers
+FROM fact_sales f JOIN dim_seller s ON f.seller_key = s.seller_id
+GROUP BY s.seller_id, s.first_name, s.last_name, s.email""")
+
+CATEGORY_REVENUE_YOY_SQL = f"""WITH {STAR_CTES},
+y AS (
+  SELECT p.category_name, CAST(f.date_key // 10000 AS INTEGER) AS year, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue
+  FROM fact_sales f JOIN dim_product p ON f.product_key = p.product_id JOIN dim_date d ON f.date_key = d.date_key
+  GROUP BY 1, 2)
+SELECT a.category_name, a.year, a.revenue, b.revenue AS prev_revenue, CAST(a.revenue - b.revenue AS DECIMAL(21,2)) AS change
+FROM y a LEFT JOIN y b ON a.category_name IS NOT DISTINCT FROM b.category_name AND b.year = a.year - 1"""
+
+STORE_REVENUE_SHARE_SQL = with_marts("""
+SELECT store_key, store_name, country, revenue,
+       CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY country) AS DOUBLE) AS share,
+       CAST(rank() OVER (PARTITION BY country ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS country_rank
+FROM rep4""")
+
+COUNTRY_CATEGORY_ROLLUP_SQL = with_star("""
+SELECT CASE grouping(s.country, p.category_name) WHEN 0 THEN 'cell' WHEN 1 THEN 'country' ELSE 'total' END AS level,
+       s.country, p.category_name, CAST(sum(f.total_price) AS DECIMAL(20,2)) AS revenue, CAST(count(*) AS BIGINT) AS sales_count
+FROM fact_sales f JOIN dim_store s ON f.store_key = s.store_key JOIN dim_product p ON f.product_key = p.product_id
+GROUP BY ROLLUP (s.country, p.category_name)""")
+
+MONTHLY_REVENUE_RUNNING_TOTAL_SQL = with_marts("""
+SELECT year, month, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY year ORDER BY month ROWS UNBOUNDED PRECEDING) AS DECIMAL(30,2)) AS ytd_revenue,
+       CAST(sum(revenue) OVER (ORDER BY year, month ROWS UNBOUNDED PRECEDING) AS DECIMAL(30,2)) AS cumulative_revenue
+FROM rep3""")
+
+FACT_YEAR_PARTITIONED_WRITE_SQL = with_star("""
+SELECT CAST(date_key // 10000 AS INTEGER) AS year, CAST(count(*) AS BIGINT) AS row_count FROM fact_sales GROUP BY 1""")
+
+_KEY_SPECS = [
+    ("customer", "dim_customer", ["customer_email"], ["email"]),
+    ("seller", "dim_seller", ["seller_email"], ["email"]),
+    ("product", "dim_product", ["product_name", "product_price", "product_size", "product_weight"],
+     ["product_name", "price", "size", "weight"]),
+    ("store", "dim_store", ["store_name", "store_location", "store_city", "store_country"],
+     ["store_name", "location", "city", "country"]),
+    ("supplier", "dim_supplier", ["supplier_email"], ["email"]),
+]
+
+
+def _collisions(name: str, dim: str, flat_cols: list[str], dim_cols: list[str]) -> str:
+    dim_sel = ", ".join(f"{d} AS k{i}" for i, d in enumerate(dim_cols))
+    flat_sel = ", ".join(f"{f} AS k{i}" for i, f in enumerate(flat_cols))
+    keys = ", ".join(f"k{i}" for i in range(len(dim_cols)))
+    dim_nn = " AND ".join(f"{d} IS NOT NULL" for d in dim_cols)
+    on = " AND ".join(f"m.k{i} = r.k{i}" for i in range(len(dim_cols)))
+    return f"""SELECT '{name}' AS dimension,
+  CAST((SELECT count(*) FROM (SELECT {keys} FROM (SELECT {dim_sel} FROM {dim} WHERE {dim_nn}) z GROUP BY {keys} HAVING count(*) > 1) q) AS BIGINT) AS colliding_keys,
+  CAST(coalesce((SELECT sum(m.c - 1) FROM (SELECT {keys}, count(*) AS c FROM (SELECT {dim_sel} FROM {dim} WHERE {dim_nn}) z GROUP BY {keys} HAVING count(*) > 1) m
+     JOIN (SELECT {flat_sel} FROM flat_d) r ON {on}), 0) AS BIGINT) AS extra_fact_rows"""
+
+
+def _unmatched(name: str, dim: str, flat_cols: list[str], dim_cols: list[str]) -> str:
+    complete = " AND ".join(f"f.{c} IS NOT NULL" for c in flat_cols)
+    on = " AND ".join(f"f.{a} = d.{b}" for a, b in zip(flat_cols, dim_cols))
+    return f"""SELECT '{name}' AS dimension,
+  CAST(count(*) FILTER (WHERE NOT ({complete})) AS BIGINT) AS incomplete_rows,
+  CAST(count(*) FILTER (WHERE {complete} AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE {on})) AS BIGINT) AS unmatched_rows
+FROM flat_d f"""
+
+
+_FLAT_D = f"flat_d AS (SELECT *, CAST(year({us_date('sale_date')}) * 10000 + month({us_date('sale_date')}) * 100 + day({us_date('sale_date')}) AS INTEGER) AS sale_key FROM pet_sales_flat)"
+
+NATURAL_KEY_COLLISIONS_SQL = f"WITH {STAR_CTES}, {_FLAT_D}\n" + "\nUNION ALL\n".join(
+    [_collisions(*spec) for spec in _KEY_SPECS] + [_collisions("date", "dim_date", ["sale_key"], ["date_key"])]
+)
+
+UNMATCHED_NATURAL_KEYS_SQL = f"WITH {STAR_CTES}, {_FLAT_D}\n" + "\nUNION ALL\n".join(
+    [_unmatched(*spec) for spec in _KEY_SPECS] + [_unmatched("date", "dim_date", ["sale_key"], ["date_key"])]
+)
