@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from petstar import lake
 from petstar.plans import analysis as A
+from petstar.plans import approx as AP
 from petstar.plans import checks as C
+from petstar.plans import customers as CU
+from petstar.plans import models as MD
+from petstar.plans import quality as Q
 from petstar.plans import star as S
 from petstar.plans import views as V
 from petstar.session import source_lake
-from petstar.sources.tables import read_flat
+from petstar.sources.tables import read_flat, read_table
 
 
 # Star schema --------------------------------------------------------------------------
@@ -291,3 +295,92 @@ def country_category_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_running_total(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.monthly_revenue_running_total(lake.marts_of(spark, source_dir)["rep3"])
+
+
+# Flat-table quality ------------------------------------------------------------------
+
+
+def flat_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.flat_exact_duplicates(read_flat(spark, source_dir))
+
+
+def flat_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the flat table without exact repeats and return the written table."""
+    path = os.path.join(source_lake(spark, source_dir), "flat_deduplicated")
+    return lake.write_table(Q.flat_deduplicated(read_flat(spark, source_dir)), path)
+
+
+def flat_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.flat_null_profile(read_flat(spark, source_dir))
+
+
+def sale_date_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write quarantined rows and the clean remainder as two tables; return the quarantined rows."""
+    flat = read_flat(spark, source_dir)
+    base = source_lake(spark, source_dir)
+    lake.write_table(Q.sale_date_clean(flat), os.path.join(base, "flat_clean_dates"))
+    return lake.write_table(Q.sale_date_quarantine(flat), os.path.join(base, "flat_quarantine"))
+
+
+def price_mismatch_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.price_mismatch_rows(read_flat(spark, source_dir))
+
+
+def email_variant_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.email_variant_collisions(read_flat(spark, source_dir))
+
+
+# Customers ---------------------------------------------------------------------------
+
+
+def customer_purchase_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.customer_purchase_summary(read_flat(spark, source_dir))
+
+
+def rfm_customer_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.rfm_customer_scores(read_flat(spark, source_dir))
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.customer_retention_cohorts(read_flat(spark, source_dir))
+
+
+def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return CU.customer_attribute_changes(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
+
+
+def customer_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the merged customer dimension and return it with each row's action."""
+    merged = CU.customer_dim_upsert(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
+    return lake.write_table(merged, os.path.join(source_lake(spark, source_dir), "customer_dim_merged"))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MD.customer_identity_clusters(read_flat(spark, source_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MD.customer_segments_kmeans(read_flat(spark, source_dir))
+
+
+# Approximate aggregates and models ---------------------------------------------------
+
+
+def approx_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_customers_by_country(read_flat(spark, source_dir))
+
+
+def approx_sale_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.approx_sale_value_quantiles(read_flat(spark, source_dir))
+
+
+def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AP.heavy_hitter_products(read_flat(spark, source_dir))
+
+
+def rating_sales_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MD.rating_sales_regression(lake.marts_of(spark, source_dir)["rep6"])
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return MD.monthly_revenue_forecast(read_flat(spark, source_dir))
