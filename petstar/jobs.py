@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar import lake
+from petstar import load as LD
 from petstar.plans import analysis as A
 from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import customers as CU
+from petstar.plans import delivery as PD
 from petstar.plans import models as MD
 from petstar.plans import quality as Q
 from petstar.plans import star as S
 from petstar.plans import views as V
 from petstar.session import source_lake
+from petstar.sources import delivery as DV
 from petstar.sources.tables import read_flat, read_table
 
 
@@ -384,3 +387,68 @@ def rating_sales_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return MD.monthly_revenue_forecast(read_flat(spark, source_dir))
+
+
+# CSV delivery ------------------------------------------------------------------------
+
+
+def _delivery_dir(spark: SparkSession, source_dir: str) -> str:
+    return os.path.join(source_lake(spark, source_dir), "delivery")
+
+
+def run_delivery_load(spark: SparkSession, source_dir: str) -> LD.LoadResult:
+    """Load the delivery of `source_dir` (idempotent: committed files are skipped on a rerun)."""
+    return LD.load_delivery(
+        spark,
+        read_table(spark, source_dir, "sales_csv_lines"),
+        read_table(spark, source_dir, "loaded_files"),
+        read_table(spark, source_dir, "delivery_manifest"),
+        _delivery_dir(spark, source_dir),
+    )
+
+
+def _parsed_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return DV.parse_delivery(read_table(spark, source_dir, "sales_csv_lines"))
+
+
+def csv_delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivery and return the flat-table rows of every accepted file that earlier
+    runs had not committed: file_name, record_no and the 50 flat columns."""
+    result = run_delivery_load(spark, source_dir)
+    accepted = DV.accepted_records(result.parsed, read_table(spark, source_dir, "loaded_files"))
+    return LD.loaded_records(spark, _delivery_dir(spark, source_dir), accepted.select("file_name").distinct())
+
+
+def csv_import_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PD.import_report(
+        _parsed_delivery(spark, source_dir),
+        read_table(spark, source_dir, "sales_csv_lines"),
+        read_table(spark, source_dir, "loaded_files"),
+        read_table(spark, source_dir, "delivery_manifest"),
+    )
+
+
+def csv_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PD.rejected_files(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files"))
+
+
+def csv_header_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PD.header_check(read_table(spark, source_dir, "sales_csv_lines"))
+
+
+def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = read_table(spark, source_dir, "sales_csv_lines")
+    return PD.reconciliation(DV.parse_delivery(lines), lines, read_table(spark, source_dir, "delivery_manifest"))
+
+
+def restart_pending_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    return PD.pending_files(read_table(spark, source_dir, "sales_csv_lines"), read_table(spark, source_dir, "loaded_files"))
+
+
+def late_delivery_records(spark: SparkSession, source_dir: str, period_start: str = "2024-10-01") -> DataFrame:
+    accepted = DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files"))
+    return PD.late_records(accepted, period_start)
+
+
+def product_pair_affinity(spark: SparkSession, source_dir: str, min_baskets: int = 2) -> DataFrame:
+    return A.product_pair_affinity(lake.star_of(spark, source_dir)["fact_sales"], min_baskets)

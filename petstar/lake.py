@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,7 +37,6 @@ def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None
 
     Rerunning replaces every table (overwrite), so counts and keys stay the same.
     """
-    tables: dict[str, DataFrame] = {}
     builders = {
         "dim_customer": S.dim_customer,
         "dim_seller": S.dim_seller,
@@ -45,8 +45,11 @@ def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None
         "dim_supplier": S.dim_supplier,
         "dim_date": S.dim_date,
     }
-    for name, build in builders.items():
-        tables[name] = write_table(build(flat), os.path.join(out_dir, name))
+    # The six dimensions are independent: their jobs run side by side and share the executors.
+    with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+        futures = {name: pool.submit(lambda n, b: write_table(b(flat), os.path.join(out_dir, n)), name, build)
+                   for name, build in builders.items()}
+        tables: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
     fact = S.fact_sales(
         flat,
         tables["dim_customer"],
@@ -71,7 +74,9 @@ def build_marts(star: dict[str, DataFrame], out_dir: str, broadcast_limit: int |
         "rep5": M.mart_suppliers(fact, star["dim_supplier"], star["dim_product"]),
         "rep6": M.mart_product_quality(fact, star["dim_product"]),
     }
-    return {name: write_table(plans[name], os.path.join(out_dir, name)) for name in MART_TABLES}
+    with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
+        futures = {name: pool.submit(write_table, plans[name], os.path.join(out_dir, name)) for name in MART_TABLES}
+        return {name: futures[name].result() for name in MART_TABLES}
 
 
 def _memo(spark: SparkSession, source_dir: str, kind: str, build) -> dict[str, DataFrame]:

@@ -124,3 +124,38 @@ def fact_rows_per_year(fact: DataFrame) -> DataFrame:
     return fact.groupBy(F.floor(F.col("date_key") / 10000).cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("row_count")
     )
+
+
+# Baskets with more distinct products than this are cut into chunks of about this many
+# products, so that no task pairs more than PAIR_CHUNK x PAIR_CHUNK products of one basket.
+PAIR_CHUNK = 512
+
+
+def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
+    """Product pairs (a < b) that appear together in at least `min_baskets` customer-day baskets.
+
+    A basket is a (customer_key, date_key) pair; its products are its distinct product keys.
+    Rows fold to distinct (basket, product) first, so repeated lines of the bulk buyer cost
+    nothing. Each basket's products are cut into ceil(k / PAIR_CHUNK) chunks by a hash of the
+    product; every product row is replicated once per chunk of the other side and the two
+    sides join on (basket, chunk_a, chunk_b). Each pair of a basket meets exactly once, and a
+    basket with many products spreads over many tasks instead of landing in one.
+    """
+    basket = ["customer_key", "date_key"]
+    items = (
+        fact.filter(F.col("customer_key").isNotNull() & F.col("date_key").isNotNull() & F.col("product_key").isNotNull())
+        .select(*basket, "product_key")
+        .distinct()
+    )
+    size = F.count(F.lit(1)).over(Window.partitionBy(*basket))
+    chunks = items.withColumn("_n", F.ceil(size / F.lit(PAIR_CHUNK)).cast("int")).withColumn(
+        "_c", F.pmod(F.xxhash64("product_key"), F.col("_n")).cast("int")
+    )
+    others = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
+    left = chunks.select(*basket, F.col("product_key").alias("product_a"), F.col("_c").alias("_ca"), others.alias("_cb"))
+    right = chunks.select(*basket, F.col("product_key").alias("product_b"), others.alias("_ca"), F.col("_c").alias("_cb"))
+    pairs = left.join(right, [*basket, "_ca", "_cb"]).filter(F.col("product_a") < F.col("product_b"))
+    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
+    return counted.filter(F.col("baskets") >= min_baskets).select(
+        F.col("product_a").cast("int"), F.col("product_b").cast("int"), F.col("baskets").cast("bigint")
+    )

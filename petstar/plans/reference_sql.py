@@ -352,3 +352,25 @@ NATURAL_KEY_COLLISIONS_SQL = f"WITH {STAR_CTES}, {_FLAT_D}\n" + "\nUNION ALL\n".
 UNMATCHED_NATURAL_KEYS_SQL = f"WITH {STAR_CTES}, {_FLAT_D}\n" + "\nUNION ALL\n".join(
     [_unmatched(*spec) for spec in _KEY_SPECS] + [_unmatched("date", "dim_date", ["sale_key"], ["date_key"])]
 )
+
+PRODUCT_PAIR_AFFINITY_SQL = with_star("""
+SELECT a.product_key AS product_a, b.product_key AS product_b, CAST(count(*) AS BIGINT) AS baskets
+FROM (SELECT DISTINCT customer_key, date_key, product_key FROM fact_sales
+      WHERE customer_key IS NOT NULL AND date_key IS NOT NULL AND product_key IS NOT NULL) a
+JOIN (SELECT DISTINCT customer_key, date_key, product_key FROM fact_sales
+      WHERE customer_key IS NOT NULL AND date_key IS NOT NULL AND product_key IS NOT NULL) b
+  ON a.customer_key = b.customer_key AND a.date_key = b.date_key AND a.product_key < b.product_key
+GROUP BY 1, 2 HAVING count(*) >= 2""")
+
+CSV_HEADER_CHECK_SQL = """
+SELECT file_name, line AS header,
+       line = 'id,customer_first_name,customer_last_name,customer_age,customer_email,customer_country,customer_postal_code,customer_pet_type,customer_pet_name,customer_pet_breed,seller_first_name,seller_last_name,seller_email,seller_country,seller_postal_code,product_name,product_category,product_price,product_quantity,sale_date,sale_customer_id,sale_seller_id,sale_product_id,sale_quantity,sale_total_price,store_name,store_location,store_city,store_state,store_country,store_phone,store_email,pet_category,product_weight,product_color,product_size,product_brand,product_material,product_description,product_rating,product_reviews,product_release_date,product_expiry_date,supplier_name,supplier_contact,supplier_email,supplier_phone,supplier_address,supplier_city,supplier_country' AS matches,
+       CAST(len(string_split(line, ',')) AS INTEGER) AS field_count
+FROM sales_csv_lines WHERE line_no = 1"""
+
+RESTART_PENDING_FILES_SQL = """
+SELECT d.file_name, CAST(count(l.file_name) AS BIGINT) AS prior_attempts, max(l.started_at) AS last_started_at
+FROM (SELECT DISTINCT file_name FROM sales_csv_lines) d
+LEFT JOIN loaded_files l ON l.file_name = d.file_name
+WHERE d.file_name NOT IN (SELECT file_name FROM loaded_files WHERE finished_at IS NOT NULL)
+GROUP BY d.file_name"""

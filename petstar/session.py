@@ -52,3 +52,11 @@ def source_lake(spark: SparkSession, source_dir: str) -> str:
 def broadcast_limit(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_LIMIT_CONF, None)
     return int(value) if value is not None else DEFAULT_BROADCAST_LIMIT
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists on its file system (local, HDFS or object store alike)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
