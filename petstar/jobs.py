@@ -18,6 +18,7 @@ from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import customers as CU
 from petstar.plans import delivery as PD
+from petstar.plans import incremental as INC
 from petstar.plans import models as MD
 from petstar.plans import quality as Q
 from petstar.plans import star as S
@@ -452,3 +453,25 @@ def late_delivery_records(spark: SparkSession, source_dir: str, period_start: st
 
 def product_pair_affinity(spark: SparkSession, source_dir: str, min_baskets: int = 2) -> DataFrame:
     return A.product_pair_affinity(lake.star_of(spark, source_dir)["fact_sales"], min_baskets)
+
+
+def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append the accepted delivery records to the star built from the flat table.
+
+    The updated dimensions, the new fact rows and the list of appended records are written
+    under the lake's `star_increment` folder; the new fact rows are returned.
+    """
+    star = lake.star_of(spark, source_dir)
+    accepted = DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files"))
+    inc = INC.append_delivery(star, accepted)
+    out = os.path.join(source_lake(spark, source_dir), "star_increment")
+    for name, dim in inc.dimensions.items():
+        lake.write_table(dim, os.path.join(out, name))
+    lake.write_table(inc.lineage, os.path.join(out, "appended_records"))
+    return lake.write_table(inc.new_facts, os.path.join(out, "fact_sales_new"))
+
+
+def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the versioned customer history and return it."""
+    history = CU.customer_history_scd2(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
+    return lake.write_table(history, os.path.join(source_lake(spark, source_dir), "customer_history"))

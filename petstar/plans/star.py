@@ -108,37 +108,39 @@ def dim_customer_literal(flat: DataFrame) -> DataFrame:
     return with_dense_key(keyed, "customer_id", ["_tag"]).drop("_tag")
 
 
-def dim_customer(flat: DataFrame) -> DataFrame:
-    """Distinct customer tuples (emails kept as written), keyed 1..n in tuple order."""
-    rows = customer_rows(flat).distinct()
-    return with_dense_key(rows, "customer_id", [c for c, _ in CUSTOMER_COLUMNS])
+def customer_members(flat: DataFrame) -> DataFrame:
+    """Distinct customer tuples (emails kept as written)."""
+    return customer_rows(flat).distinct()
 
 
-def dim_seller(flat: DataFrame) -> DataFrame:
-    """Distinct seller tuples, nulls kept, keyed 1..n."""
-    rows = _rename(flat, SELLER_COLUMNS).distinct()
-    return with_dense_key(rows, "seller_id", [c for c, _ in SELLER_COLUMNS])
+def seller_members(flat: DataFrame) -> DataFrame:
+    """Distinct seller tuples, nulls kept."""
+    return _rename(flat, SELLER_COLUMNS).distinct()
 
 
-def dim_store(flat: DataFrame) -> DataFrame:
-    """Distinct store tuples, nulls kept, keyed 1..n."""
-    rows = _rename(flat, STORE_COLUMNS).distinct()
-    return with_dense_key(rows, "store_key", [c for c, _ in STORE_COLUMNS])
+def store_members(flat: DataFrame) -> DataFrame:
+    """Distinct store tuples, nulls kept."""
+    return _rename(flat, STORE_COLUMNS).distinct()
 
 
-def dim_supplier(flat: DataFrame) -> DataFrame:
-    """Distinct, fully filled supplier tuples, keyed 1..n.
-
-    The null filter runs before the distinct so it reaches the Parquet scan.
-    """
+def supplier_members(flat: DataFrame) -> DataFrame:
+    """Distinct, fully filled supplier tuples; the null filter runs first so it reaches the scan."""
     sources = [src for _, src in SUPPLIER_COLUMNS]
-    rows = _rename(flat.filter(_all_present(sources)), SUPPLIER_COLUMNS).distinct()
-    return with_dense_key(rows, "supplier_key", [c for c, _ in SUPPLIER_COLUMNS])
+    return _rename(flat.filter(_all_present(sources)), SUPPLIER_COLUMNS).distinct()
 
 
-def dim_date(flat: DataFrame) -> DataFrame:
-    """One row per distinct parsed sale day; two spellings of one day give one row."""
-    days = flat.select(parse_us_date("sale_date").alias("full_date")).filter(F.col("full_date").isNotNull()).distinct()
+def product_members(flat: DataFrame) -> DataFrame:
+    """Distinct, fully filled product tuples with parsed release and expiry dates."""
+    cols = []
+    for dst, src in PRODUCT_COLUMNS:
+        value = parse_us_date(src) if dst in PRODUCT_DATE_COLUMNS else F.col(src)
+        cols.append(value.alias(dst))
+    names = [dst for dst, _ in PRODUCT_COLUMNS]
+    return flat.select(*cols).filter(_all_present(names)).distinct()
+
+
+def date_rows(days: DataFrame) -> DataFrame:
+    """Date dimension rows of a frame with one `full_date` column of distinct days."""
     return days.select(
         date_key(F.col("full_date")).alias("date_key"),
         "full_date",
@@ -148,15 +150,49 @@ def dim_date(flat: DataFrame) -> DataFrame:
     )
 
 
+def date_members(flat: DataFrame) -> DataFrame:
+    """Distinct parsed sale days; two spellings of one day give one row."""
+    return flat.select(parse_us_date("sale_date").alias("full_date")).filter(F.col("full_date").isNotNull()).distinct()
+
+
+# Per keyed dimension: surrogate key column and the builder of its distinct member tuples.
+KEYED_DIMENSIONS = {
+    "dim_customer": ("customer_id", customer_members),
+    "dim_seller": ("seller_id", seller_members),
+    "dim_product": ("product_id", product_members),
+    "dim_store": ("store_key", store_members),
+    "dim_supplier": ("supplier_key", supplier_members),
+}
+
+
+def dim_customer(flat: DataFrame) -> DataFrame:
+    """Distinct customer tuples (emails kept as written), keyed 1..n in tuple order."""
+    return with_dense_key(customer_members(flat), "customer_id", [c for c, _ in CUSTOMER_COLUMNS])
+
+
+def dim_seller(flat: DataFrame) -> DataFrame:
+    """Distinct seller tuples, nulls kept, keyed 1..n."""
+    return with_dense_key(seller_members(flat), "seller_id", [c for c, _ in SELLER_COLUMNS])
+
+
+def dim_store(flat: DataFrame) -> DataFrame:
+    """Distinct store tuples, nulls kept, keyed 1..n."""
+    return with_dense_key(store_members(flat), "store_key", [c for c, _ in STORE_COLUMNS])
+
+
+def dim_supplier(flat: DataFrame) -> DataFrame:
+    """Distinct, fully filled supplier tuples, keyed 1..n."""
+    return with_dense_key(supplier_members(flat), "supplier_key", [c for c, _ in SUPPLIER_COLUMNS])
+
+
+def dim_date(flat: DataFrame) -> DataFrame:
+    """One row per distinct parsed sale day."""
+    return date_rows(date_members(flat))
+
+
 def dim_product(flat: DataFrame) -> DataFrame:
     """Distinct, fully filled product tuples with parsed release and expiry dates, keyed 1..n."""
-    cols = []
-    for dst, src in PRODUCT_COLUMNS:
-        value = parse_us_date(src) if dst in PRODUCT_DATE_COLUMNS else F.col(src)
-        cols.append(value.alias(dst))
-    names = [dst for dst, _ in PRODUCT_COLUMNS]
-    rows = flat.select(*cols).filter(_all_present(names)).distinct()
-    return with_dense_key(rows, "product_id", names)
+    return with_dense_key(product_members(flat), "product_id", [dst for dst, _ in PRODUCT_COLUMNS])
 
 
 def fact_sales(
