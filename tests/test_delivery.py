@@ -25,6 +25,7 @@ from petstar.plans import incremental as INC
 from petstar.plans import reference_sql as R
 from petstar.schemas import FLAT_COLUMNS, FLAT_FIELDS
 from petstar.sources import delivery as D
+from petstar.sources.csv_files import read_csv_files
 from tests.compare import assert_same, duck
 
 HEADER = ",".join(FLAT_COLUMNS)
@@ -271,3 +272,26 @@ def test_incremental_append_keeps_keys_and_is_idempotent(spark, data_dir):
     again = INC.append_delivery({**inc.dimensions, "fact_sales": star["fact_sales"].unionByName(facts)}, records, inc.lineage)
     assert again.new_facts.count() == 0
     assert all(df.count() == 0 for df in again.new_dimension_rows.values())
+
+
+def test_csv_folder_reader_agrees_with_line_parser(spark):
+    records = [
+        good_record(1, customer_first_name='"Ann, ""the"" cat"', product_description='"two\nlines"'),
+        good_record(2, customer_last_name='""', customer_country=""),
+        good_record(3, customer_age="x1"),
+        good_record(4)[:49],
+        good_record(5, product_price="2.345"),
+    ]
+    files = {"h.csv": physical_lines(records), "i.csv": physical_lines([good_record(6)], header="p,q")}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+            out.write("\n".join(text) + "\n")
+    from_files = D.parse_delivery(lines_of(spark, files)).drop("field_count", "bad_reason")
+    from_folder = read_csv_files(spark, folder).drop("field_count", "bad_reason")
+    assert from_folder.count() == 6
+    assert from_folder.exceptAll(from_files).count() == 0 and from_files.exceptAll(from_folder).count() == 0
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    result = LD.load_csv_folder(spark, folder, spark.createDataFrame([], LD.LOG_SCHEMA), target)
+    assert {r.file_name: r.status for r in result.report.collect()} == {"h.csv": "rejected", "i.csv": "loaded"}
+    assert spark.read.parquet(os.path.join(target, "flat_sales")).count() == 1
