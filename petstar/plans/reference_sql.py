@@ -374,3 +374,80 @@ FROM (SELECT DISTINCT file_name FROM sales_csv_lines) d
 LEFT JOIN loaded_files l ON l.file_name = d.file_name
 WHERE d.file_name NOT IN (SELECT file_name FROM loaded_files WHERE finished_at IS NOT NULL)
 GROUP BY d.file_name"""
+
+# Flat-table quality ---------------------------------------------------------------------
+
+_FLAT_COLUMN_TYPES = [
+    ("id", False), ("customer_first_name", True), ("customer_last_name", True), ("customer_age", False),
+    ("customer_email", True), ("customer_country", True), ("customer_postal_code", True), ("customer_pet_type", True),
+    ("customer_pet_name", True), ("customer_pet_breed", True), ("seller_first_name", True), ("seller_last_name", True),
+    ("seller_email", True), ("seller_country", True), ("seller_postal_code", True), ("product_name", True),
+    ("product_category", True), ("product_price", False), ("product_quantity", False), ("sale_date", True),
+    ("sale_customer_id", False), ("sale_seller_id", False), ("sale_product_id", False), ("sale_quantity", False),
+    ("sale_total_price", False), ("store_name", True), ("store_location", True), ("store_city", True),
+    ("store_state", True), ("store_country", True), ("store_phone", True), ("store_email", True), ("pet_category", True),
+    ("product_weight", False), ("product_color", True), ("product_size", True), ("product_brand", True),
+    ("product_material", True), ("product_description", True), ("product_rating", False), ("product_reviews", False),
+    ("product_release_date", True), ("product_expiry_date", True), ("supplier_name", True), ("supplier_contact", True),
+    ("supplier_email", True), ("supplier_phone", True), ("supplier_address", True), ("supplier_city", True),
+    ("supplier_country", True),
+]
+
+FLAT_EXACT_DUPLICATES_SQL = """
+SELECT *, CAST(count(*) AS BIGINT) AS copies FROM pet_sales_flat GROUP BY ALL HAVING count(*) > 1"""
+
+FLAT_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM pet_sales_flat"
+
+FLAT_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, CAST(count(*) AS BIGINT) AS total_rows, "
+    f"CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS null_count, "
+    + (f"CAST(count(*) FILTER (WHERE regexp_full_match({name}, '\\s*')) AS BIGINT)" if text else "CAST(NULL AS BIGINT)")
+    + " AS blank_count FROM pet_sales_flat"
+    for name, text in _FLAT_COLUMN_TYPES
+)
+
+SALE_DATE_QUARANTINE_SQL = f"""
+SELECT *, CASE WHEN sale_date IS NULL THEN 'missing' ELSE 'unparsable' END AS reason
+FROM pet_sales_flat WHERE sale_date IS NULL OR {us_date("sale_date")} IS NULL"""
+
+PRICE_MISMATCH_ROWS_SQL = """
+SELECT *, CAST(product_price * sale_quantity AS DECIMAL(21,2)) AS expected_total,
+       CAST(product_price * sale_quantity - sale_total_price AS DECIMAL(22,2)) AS difference
+FROM pet_sales_flat
+WHERE product_price IS NOT NULL AND sale_quantity IS NOT NULL AND sale_total_price IS NOT NULL
+  AND sale_total_price <> product_price * sale_quantity"""
+
+EMAIL_VARIANT_COLLISIONS_SQL = """
+SELECT lower(regexp_replace(customer_email, '^\\s+|\\s+$', '', 'g')) AS normalized_email,
+       CAST(count(DISTINCT customer_email) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS sale_rows
+FROM pet_sales_flat WHERE customer_email IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT customer_email) >= 2"""
+
+# Customers --------------------------------------------------------------------------------
+
+CUSTOMER_PURCHASE_SUMMARY_SQL = f"""
+SELECT customer_email AS email, min({us_date("sale_date")}) AS first_sale, max({us_date("sale_date")}) AS last_sale,
+       CAST(count(*) AS BIGINT) AS sale_rows, CAST(sum(sale_total_price) AS DECIMAL(20,2)) AS total_spent,
+       CAST(count(DISTINCT product_name) AS BIGINT) AS distinct_products
+FROM pet_sales_flat WHERE customer_email IS NOT NULL GROUP BY customer_email"""
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH s AS (SELECT customer_email AS email, {us_date("sale_date")} AS d FROM pet_sales_flat WHERE customer_email IS NOT NULL),
+first AS (SELECT email, date_trunc('month', min(d)) AS cohort FROM s WHERE d IS NOT NULL GROUP BY email),
+active AS (
+  SELECT DISTINCT f.email, f.cohort,
+         CAST((year(s.d) * 12 + month(s.d)) - (year(f.cohort) * 12 + month(f.cohort)) AS INTEGER) AS months_since
+  FROM s JOIN first f ON s.email = f.email WHERE s.d IS NOT NULL),
+sizes AS (SELECT cohort, count(*) AS n FROM first GROUP BY cohort)
+SELECT CAST(a.cohort AS DATE) AS cohort_month, a.months_since, CAST(count(*) AS BIGINT) AS active_customers,
+       CAST(max(z.n) AS BIGINT) AS cohort_size
+FROM active a JOIN sizes z ON a.cohort = z.cohort GROUP BY 1, 2"""
+
+CUSTOMER_ATTRIBUTE_CHANGES_SQL = """
+WITH today AS (
+  SELECT customer_email AS email, customer_country AS country, customer_postal_code AS postal_code, count(*) AS n
+  FROM pet_sales_flat WHERE customer_email IS NOT NULL GROUP BY 1, 2, 3)
+SELECT p.customer_id, p.email, p.country AS old_country, p.postal_code AS old_postal_code,
+       t.country AS new_country, t.postal_code AS new_postal_code, CAST(t.n AS BIGINT) AS sale_rows
+FROM customer_dim_prior p JOIN today t ON p.email = t.email
+WHERE p.country IS DISTINCT FROM t.country OR p.postal_code IS DISTINCT FROM t.postal_code"""
