@@ -451,3 +451,12 @@ SELECT p.customer_id, p.email, p.country AS old_country, p.postal_code AS old_po
        t.country AS new_country, t.postal_code AS new_postal_code, CAST(t.n AS BIGINT) AS sale_rows
 FROM customer_dim_prior p JOIN today t ON p.email = t.email
 WHERE p.country IS DISTINCT FROM t.country OR p.postal_code IS DISTINCT FROM t.postal_code"""
+
+RATING_SALES_REGRESSION_SQL = with_marts("""
+SELECT CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS slope,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN
+            CASE WHEN var_pop(y) > 0 THEN power(covar_pop(x, y), 2) / (var_pop(x) * var_pop(y)) END END AS r2,
+       CAST(count(*) AS BIGINT) AS n
+FROM (SELECT CAST(rating AS DOUBLE) AS x, CAST(total_sold AS DOUBLE) AS y FROM rep6
+      WHERE rating IS NOT NULL AND total_sold IS NOT NULL) t""")
