@@ -137,14 +137,15 @@ def customer_segments_kmeans(flat: DataFrame, k: int = 4, seed: int = 7) -> Data
     )
 
 
-def customer_identity_clusters(flat: DataFrame, max_rounds: int = 50) -> DataFrame:
+def customer_identity_clusters(flat: DataFrame) -> DataFrame:
     """Group customer records denoting one person into connected components.
 
     Records are distinct (first, last, email, postal code) tuples with an email. Two records link
     through a shared normalised email or a shared normalised (first, last, postal code). The
     component label (smallest normalised email) spreads by alternating grouped minimums over
-    the two kinds of link keys until no label changes; each round is checkpointed so lineage
-    stays short. Every step is a grouped aggregate or an equi-join on link keys.
+    the two kinds of link keys until no label changes (the number of rounds follows the
+    longest chain of links; there is no cap, so every component is complete); each round is
+    checkpointed so lineage stays short. Every step is a grouped aggregate or an equi-join on link keys.
     """
     def norm(c: str):
         return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
@@ -165,7 +166,7 @@ def customer_identity_clusters(flat: DataFrame, max_rounds: int = 50) -> DataFra
         norm("customer_email").alias("_ekey"),
         name_key.alias("_nkey"),
     ).withColumn("_label", F.col("_ekey")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         by_email = nodes.groupBy("_ekey").agg(F.min("_label").alias("_le"))
         by_name = nodes.filter(F.col("_nkey").isNotNull()).groupBy("_nkey").agg(F.min("_label").alias("_ln"))
         updated = (
