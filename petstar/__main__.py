@@ -1,5 +1,5 @@
-"""Command-line runner: `spark-submit --py-files petstar.zip -m petstar <command> <source_dir> [...]`
-or `python -m petstar <command> <source_dir>`.
+"""Command-line runner: `spark-submit --py-files petstar.zip petstar/__main__.py <command> <source_dir>`
+or, with PySpark installed locally, `python -m petstar <command> <source_dir>`.
 
 Commands:
   load      load the newest CSV delivery of the source into the flat table; print the import report
