@@ -52,3 +52,12 @@ def test_matches_reference(spark, data_dir, name, scale):
     source = os.path.join(data_dir, scale)
     df = getattr(jobs, name)(spark, source)
     assert_same(df, duck(source), CASES[name])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fact_rows_match_reference(spark, data_dir, scale):
+    source = os.path.join(data_dir, scale)
+    fact = jobs.fact_sales(spark, source)
+    assert fact.select("sales_key").distinct().count() == fact.count()
+    assert_same(fact.drop("sales_key"), duck(source), R.with_star(
+        "SELECT customer_key, seller_key, product_key, store_key, supplier_key, date_key, quantity, total_price FROM fact_sales"))
