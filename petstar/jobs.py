@@ -7,6 +7,7 @@ and marts are built and written once per session and source, then shared by the
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -462,13 +463,18 @@ def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     under the lake's `star_increment` folder; the new fact rows are returned.
     """
     star = lake.star_of(spark, source_dir)
-    accepted = DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files"))
-    inc = INC.append_delivery(star, accepted)
     out = os.path.join(source_lake(spark, source_dir), "star_increment")
-    for name, dim in inc.dimensions.items():
-        lake.write_table(dim, os.path.join(out, name))
-    lake.write_table(inc.lineage, os.path.join(out, "appended_records"))
-    return lake.write_table(inc.new_facts, os.path.join(out, "fact_sales_new"))
+    # The new records feed six dimension and fact plans: parse them once into a table.
+    accepted = lake.write_table(
+        DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files")),
+        os.path.join(out, "new_records"),
+    )
+    inc = INC.append_delivery(star, accepted)
+    outputs = {**inc.dimensions, "appended_records": inc.lineage, "fact_sales_new": inc.new_facts}
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = {name: pool.submit(lake.write_table, df, os.path.join(out, name)) for name, df in outputs.items()}
+        results = {name: future.result() for name, future in written.items()}
+    return results["fact_sales_new"]
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
