@@ -460,3 +460,37 @@ SELECT CASE WHEN count(*) >= 2 AND var_pop(x) > 0 THEN regr_slope(y, x) END AS s
        CAST(count(*) AS BIGINT) AS n
 FROM (SELECT CAST(rating AS DOUBLE) AS x, CAST(total_sold AS DOUBLE) AS y FROM rep6
       WHERE rating IS NOT NULL AND total_sold IS NOT NULL) t""")
+
+# Build and publish jobs report row counts of what they wrote ------------------------------
+
+STAR_SCHEMA_BUILD_SQL = STAR_TABLE_COUNTS_SQL
+
+REPORT_MARTS_BUILD_SQL = MART_TABLE_COUNTS_SQL.replace("AS table_name", "AS mart_name")
+
+_VIEW_SQL = {
+    "top10_products_by_quantity": TOP10_PRODUCTS_BY_QUANTITY_SQL,
+    "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
+    "product_rating_reviews": PRODUCT_RATING_REVIEWS_SQL,
+    "top10_customers_by_spent": TOP10_CUSTOMERS_BY_SPENT_SQL,
+    "customers_by_country": CUSTOMERS_BY_COUNTRY_SQL,
+    "avg_check_per_customer": AVG_CHECK_PER_CUSTOMER_SQL,
+    "sales_trends_month": SALES_TRENDS_MONTH_SQL,
+    "sales_trends_year": SALES_TRENDS_YEAR_SQL,
+    "avg_order_by_month": AVG_ORDER_BY_MONTH_SQL,
+    "top5_stores_by_revenue": TOP5_STORES_BY_REVENUE_SQL,
+    "sales_by_city": SALES_BY_CITY_SQL,
+    "sales_by_country": SALES_BY_COUNTRY_SQL,
+    "avg_check_per_store": AVG_CHECK_PER_STORE_SQL,
+    "top5_suppliers_by_revenue": TOP5_SUPPLIERS_BY_REVENUE_SQL,
+    "avg_price_per_supplier": AVG_PRICE_PER_SUPPLIER_SQL,
+    "sales_by_supplier_country": SALES_BY_SUPPLIER_COUNTRY_SQL,
+    "top_rated_products": TOP_RATED_PRODUCTS_SQL,
+    "lowest_rated_products": LOWEST_RATED_PRODUCTS_SQL,
+    "rating_sales_correlation": RATING_SALES_CORRELATION_SQL,
+    "top_products_by_reviews": TOP_PRODUCTS_BY_REVIEWS_SQL,
+}
+
+REPORT_VIEWS_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS view_name, CAST((SELECT count(*) FROM ({sql}) v) AS BIGINT) AS row_count"
+    for name, sql in _VIEW_SQL.items()
+)

@@ -25,6 +25,9 @@ CASES = {
     "country_category_rollup": R.COUNTRY_CATEGORY_ROLLUP_SQL,
     "monthly_revenue_running_total": R.MONTHLY_REVENUE_RUNNING_TOTAL_SQL,
     "fact_year_partitioned_write": R.FACT_YEAR_PARTITIONED_WRITE_SQL,
+    "star_schema_build": R.STAR_SCHEMA_BUILD_SQL,
+    "report_marts_build": R.REPORT_MARTS_BUILD_SQL,
+    "report_views_publish": R.REPORT_VIEWS_PUBLISH_SQL,
 }
 
 
