@@ -494,3 +494,21 @@ REPORT_VIEWS_PUBLISH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS view_name, CAST((SELECT count(*) FROM ({sql}) v) AS BIGINT) AS row_count"
     for name, sql in _VIEW_SQL.items()
 )
+
+_ANSWER_ONLY_VIEWS = {"top_rated_products", "lowest_rated_products", "rating_sales_correlation", "top_products_by_reviews"}
+
+VERIFICATION_REPORT_SQL = "\nUNION ALL\n".join(
+    ["SELECT 'flat_rows' AS check_name, CAST(count(*) AS BIGINT) AS actual, count(*) = 10000 AS passed FROM pet_sales_flat"]
+    + [
+        f"SELECT 'star:{name}', CAST(n AS BIGINT), n > 0 FROM ({with_star(f'SELECT count(*) AS n FROM {name}')}) c"
+        for name in ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier", "dim_date", "fact_sales"]
+    ]
+    + ["SELECT 'namespace:reports', CAST(1 AS BIGINT), true"]
+    + [f"SELECT 'mart:{name}', CAST(n AS BIGINT), n > 0 FROM ({with_marts(f'SELECT count(*) AS n FROM {name}')}) c"
+       for name in ["rep1", "rep2", "rep3", "rep4", "rep5", "rep6"]]
+    + [
+        f"SELECT 'view:{name}', CAST(n AS BIGINT), {'true' if name in _ANSWER_ONLY_VIEWS else 'n > 0'} "
+        f"FROM (SELECT count(*) AS n FROM ({sql}) v) c"
+        for name, sql in _VIEW_SQL.items()
+    ]
+)

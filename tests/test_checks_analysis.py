@@ -28,6 +28,7 @@ CASES = {
     "star_schema_build": R.STAR_SCHEMA_BUILD_SQL,
     "report_marts_build": R.REPORT_MARTS_BUILD_SQL,
     "report_views_publish": R.REPORT_VIEWS_PUBLISH_SQL,
+    "verification_report": R.VERIFICATION_REPORT_SQL,
 }
 
 
