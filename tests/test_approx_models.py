@@ -110,3 +110,29 @@ def test_forecast_and_segments_shape(spark, data_dir):
     segments = jobs.customer_segments_kmeans(spark, source)
     emails = duck(source).execute("SELECT count(DISTINCT customer_email) FROM pet_sales_flat WHERE customer_email IS NOT NULL").fetchone()[0]
     assert segments.count() == emails
+
+
+def test_forecast_matches_least_squares(spark, data_dir):
+    import numpy as np
+
+    source = os.path.join(data_dir, "sf0.01")
+    rows = duck(source).execute(
+        f"SELECT store_country, year(d) * 12 + month(d) - 1 AS t, sum(sale_total_price) FROM "
+        f"(SELECT store_country, {R.us_date('sale_date')} AS d, sale_total_price FROM pet_sales_flat) x "
+        f"WHERE d IS NOT NULL GROUP BY 1, 2").fetchall()
+    series: dict = {}
+    for country, t, y in rows:
+        series.setdefault(country, {})[t] = float(y or 0.0)
+    got = {(r.store_country, r.step): r for r in jobs.monthly_revenue_forecast(spark, source).collect()}
+    for country, points in series.items():
+        ts = np.arange(min(points), max(points) + 1, dtype=float)
+        ys = np.array([points.get(int(t), 0.0) for t in ts])
+        if len(ts) > 1:
+            slope, intercept = np.polyfit(ts, ys, 1)
+        else:
+            slope, intercept = 0.0, ys[0]
+        for step in (1, 2, 3):
+            expected = max(0.0, intercept + slope * (ts[-1] + step))
+            row = got[(country, step)]
+            assert row.forecast_revenue == pytest.approx(expected, rel=1e-6, abs=1e-3)
+            assert row.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
