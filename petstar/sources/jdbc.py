@@ -64,6 +64,32 @@ def land_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_table(
+    df: DataFrame,
+    url: str,
+    name: str,
+    props: dict[str, str],
+    mode: str = "overwrite",
+    create_table_options: str | None = None,
+    batch_size: int = 10000,
+) -> None:
+    """Write `df` to table `name` over JDBC, one connection per partition, in batched inserts.
+
+    `overwrite` drops and re-creates the table (`truncate` off), passing `create_table_options`
+    through unchanged (for example an engine clause); `append` adds rows to an existing table.
+    """
+    writer = (
+        df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", name).option("batchsize", batch_size)
+    )
+    if mode == "overwrite":
+        writer = writer.option("truncate", "false")
+        if create_table_options:
+            writer = writer.option("createTableOptions", create_table_options)
+    for key, value in props.items():
+        writer = writer.option(key, value)
+    writer.save()
+
+
 def publish_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -73,19 +99,11 @@ def publish_tables(
 ) -> DataFrame:
     """Replace each named table in the target database and compare its row count read back.
 
-    Overwrite drops and re-creates the table (`truncate` off), passing `create_table_options`
-    through unchanged (for example an engine clause). Returns one row per table:
-    mart_name, written_rows, read_back_rows, matches.
+    Returns one row per table: mart_name, written_rows, read_back_rows, matches.
     """
     rows = []
     for name, df in tables.items():
-        writer = df.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", name)
-        writer = writer.option("truncate", "false")
-        if create_table_options:
-            writer = writer.option("createTableOptions", create_table_options)
-        for key, value in props.items():
-            writer = writer.option(key, value)
-        writer.save()
+        write_table(df, url, name, props, "overwrite", create_table_options)
         written = df.count()
         back = spark.read.jdbc(url, f"(SELECT COUNT(*) AS n FROM {name}) c", properties=props).first()["n"]
         rows.append((name, int(written), int(back), int(written) == int(back)))
