@@ -25,7 +25,9 @@ from petstar.plans import quality as Q
 from petstar.plans import star as S
 from petstar.plans import views as V
 from petstar.session import source_lake
+from petstar.schemas import FLAT_SCHEMA
 from petstar.sources import delivery as DV
+from petstar.sources import jdbc as JD
 from petstar.sources.tables import read_flat, read_table
 
 
@@ -481,3 +483,22 @@ def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the versioned customer history and return it."""
     history = CU.customer_history_scd2(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
     return lake.write_table(history, os.path.join(source_lake(spark, source_dir), "customer_history"))
+
+
+# External databases (need a reachable JDBC database) ---------------------------------
+
+
+def flat_jdbc_extract(
+    spark: SparkSession, url: str, table: str, props: dict[str, str], out_path: str, column: str = "id", slices: int = 64
+) -> DataFrame:
+    """Read the flat table from a database in `slices` parallel ranges of `column` (plus its nulls),
+    cast it to the flat layout and land it as a Parquet table at `out_path`."""
+    rows = JD.extract_table(spark, url, table, column, props, slices, FLAT_SCHEMA)
+    return JD.land_table(rows, out_path)
+
+
+def marts_database_publish(
+    spark: SparkSession, source_dir: str, url: str, props: dict[str, str], create_table_options: str | None = None
+) -> DataFrame:
+    """Replace rep1..rep6 in an analytical database and compare the counts read back."""
+    return JD.publish_tables(spark, lake.marts_of(spark, source_dir), url, props, create_table_options)
