@@ -1,21 +1,54 @@
 """Streaming ingestion of CSV delivery files into the flat sales table.
 
-The stream carries delivery lines (file_name, line_no, line) as they land. Producers drop
-every export file's lines into one landing file, so each micro-batch holds whole files.
-Each micro-batch runs the same load as the batch job (parsing, whole-file rejection,
-skipping of committed files, dynamic partition overwrite, start and finish rows in the load
-log). The stream's checkpoint records which landing files were processed; the load log
-records which export files were committed. Together they make a restart resume where it
-stopped and load every accepted file exactly once: a replayed batch finds its files
-committed, or rewrites the same partitions if it stopped before committing them.
+The stream carries delivery lines (file_name, line_no, line) as they land, in any grouping:
+one landing file may hold several export files, and an export file's lines may arrive over
+several micro-batches. Every micro-batch first stages its lines in a Parquet table,
+partitioned by the micro-batch id, and then loads the export files that are complete.
+
+An export file counts as complete once `settle_batches` further micro-batches have passed
+without new lines for it, or when the ingest is flushed at the end of the input
+(`flush_delivery_ingest`). Complete files go through the same load as the batch job:
+parsing, whole-file rejection, skipping of committed files, dynamic partition overwrite, and
+start and finish rows in the load log.
+
+Restarts: the stream's checkpoint records which landing files were processed; a replayed
+micro-batch rewrites its own staging partition with the same lines, and the load log makes
+every export file commit at most once (a file whose load stopped half way is rewritten in
+place, never duplicated).
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petstar import load as LD
+from petstar.session import path_exists
+
+STAGED = "staged_lines"
+
+
+def _staged_dir(target_dir: str) -> str:
+    return os.path.join(target_dir, STAGED)
+
+
+def _uncommitted_lines(spark: SparkSession, target_dir: str, prior_log: DataFrame, up_to_batch: int | None,
+                       settle_batches: int) -> DataFrame:
+    """Staged lines of export files that are complete and not yet committed, one copy per line."""
+    staged = spark.read.parquet(_staged_dir(target_dir))
+    if up_to_batch is not None:
+        staged = staged.filter(F.col("arrival_batch") <= up_to_batch)
+    log = LD.read_log(spark, prior_log, os.path.join(target_dir, "load_log"))
+    committed = log.filter(F.col("finished_at").isNotNull()).select("file_name").distinct()
+    open_lines = staged.join(committed, "file_name", "left_anti")
+    if up_to_batch is not None:
+        last = open_lines.groupBy("file_name").agg(F.max("arrival_batch").alias("_last"))
+        settled = last.filter(F.col("_last") <= up_to_batch - settle_batches).select("file_name")
+        open_lines = open_lines.join(settled, "file_name", "left_semi")
+    return open_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
 
 
 def start_delivery_ingest(
@@ -25,15 +58,25 @@ def start_delivery_ingest(
     manifest: DataFrame,
     target_dir: str,
     checkpoint_dir: str,
+    settle_batches: int = 1,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest of `lines_stream` into `target_dir`; returns the running query."""
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        LD.load_delivery(spark, batch, prior_log, manifest, target_dir)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.select("file_name", "line_no", "line")
+            .withColumn("arrival_batch", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("arrival_batch")
+            .parquet(_staged_dir(target_dir))
+        )
+        ready = _uncommitted_lines(spark, target_dir, prior_log, batch_id, settle_batches)
+        LD.load_delivery(spark, ready, prior_log, manifest, target_dir)
 
-    writer = lines_stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint_dir)
+    writer = lines_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     if processing_time is not None:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -41,8 +84,14 @@ def start_delivery_ingest(
     return writer.start()
 
 
+def flush_delivery_ingest(spark: SparkSession, prior_log: DataFrame, manifest: DataFrame, target_dir: str) -> None:
+    """At the end of the input: load every staged export file that is not committed yet."""
+    if path_exists(spark, _staged_dir(target_dir)):
+        LD.load_delivery(spark, _uncommitted_lines(spark, target_dir, prior_log, None, 0), prior_log, manifest, target_dir)
+
+
 def ingested_records(spark: SparkSession, target_dir: str) -> DataFrame:
     """Every record the ingest has appended to the flat sales table under `target_dir`."""
-    files = spark.read.schema(LD.LOG_SCHEMA).parquet(f"{target_dir}/load_log")
+    files = spark.read.schema(LD.LOG_SCHEMA).parquet(os.path.join(target_dir, "load_log"))
     finished = files.filter(files.finished_at.isNotNull()).select("file_name").distinct()
     return LD.loaded_records(spark, target_dir, finished)
