@@ -502,3 +502,7 @@ def marts_database_publish(
 ) -> DataFrame:
     """Replace rep1..rep6 in an analytical database and compare the counts read back."""
     return JD.publish_tables(spark, lake.marts_of(spark, source_dir), url, props, create_table_options)
+
+
+def sales_outside_product_life(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Q.sales_outside_product_life(read_flat(spark, source_dir))

@@ -97,3 +97,32 @@ def email_variant_collisions(flat: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("variants"), F.sum("_rows").cast("bigint").alias("sale_rows"))
         .filter(F.col("variants") >= 2)
     )
+
+
+def sales_outside_product_life(flat: DataFrame) -> DataFrame:
+    """Sale rows dated before their product's release date or after its expiry date.
+
+    All three dates parse as `M/d/yyyy`; rows where any of the needed dates does not parse
+    are left out. problem is 'before_release' or 'after_expiry' (a row can only be one of
+    them when release precedes expiry; otherwise 'before_release' wins).
+    """
+    sale = parse_us_date("sale_date")
+    release = parse_us_date("product_release_date")
+    expiry = parse_us_date("product_expiry_date")
+    dated = flat.select(
+        "id",
+        "customer_email",
+        "product_name",
+        "store_name",
+        "sale_date",
+        "product_release_date",
+        "product_expiry_date",
+        sale.alias("sale_day"),
+        release.alias("release_day"),
+        expiry.alias("expiry_day"),
+    )
+    problem = (
+        F.when(F.col("release_day").isNotNull() & (F.col("sale_day") < F.col("release_day")), "before_release")
+        .when(F.col("expiry_day").isNotNull() & (F.col("sale_day") > F.col("expiry_day")), "after_expiry")
+    )
+    return dated.filter(F.col("sale_day").isNotNull()).withColumn("problem", problem).filter(F.col("problem").isNotNull())

@@ -512,3 +512,12 @@ VERIFICATION_REPORT_SQL = "\nUNION ALL\n".join(
         for name, sql in _VIEW_SQL.items()
     ]
 )
+
+SALES_OUTSIDE_PRODUCT_LIFE_SQL = f"""
+WITH d AS (
+  SELECT id, customer_email, product_name, store_name, sale_date, product_release_date, product_expiry_date,
+         {us_date("sale_date")} AS sale_day, {us_date("product_release_date")} AS release_day,
+         {us_date("product_expiry_date")} AS expiry_day
+  FROM pet_sales_flat)
+SELECT *, CASE WHEN sale_day < release_day THEN 'before_release' ELSE 'after_expiry' END AS problem
+FROM d WHERE sale_day IS NOT NULL AND (sale_day < release_day OR sale_day > expiry_day)"""

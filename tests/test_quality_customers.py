@@ -22,6 +22,7 @@ CASES = {
     "customer_purchase_summary": R.CUSTOMER_PURCHASE_SUMMARY_SQL,
     "customer_retention_cohorts": R.CUSTOMER_RETENTION_COHORTS_SQL,
     "customer_attribute_changes": R.CUSTOMER_ATTRIBUTE_CHANGES_SQL,
+    "sales_outside_product_life": R.SALES_OUTSIDE_PRODUCT_LIFE_SQL,
 }
 
 
@@ -88,3 +89,20 @@ def test_literal_customer_dimension_keeps_every_row(spark, data_dir):
     expected = duck(source).execute("SELECT count(*) FROM pet_sales_flat WHERE customer_email IS NOT NULL").fetchone()[0]
     assert literal.count() == expected
     assert literal.select("customer_id").distinct().count() == expected
+
+
+def test_sales_outside_product_life_flags_made_up_rows(spark, data_dir):
+    from petstar.plans import quality as Q
+    from petstar.sources.tables import read_flat
+
+    base = read_flat(spark, os.path.join(data_dir, "sf0.001")).limit(1)
+    # Dates made up for the test: one sale before release, one after expiry, one inside, one unparsable.
+    cases = [("1/5/2020", "2/1/2020", "1/1/2030", "before_release"), ("3/3/2031", "1/1/2020", "1/1/2030", "after_expiry"),
+             ("6/6/2024", "1/1/2020", "1/1/2030", None), ("2024-06-06", "1/1/2020", "1/1/2030", None)]
+    rows = None
+    for i, (sale, release, expiry, _) in enumerate(cases):
+        one = base.withColumn("id", F.lit(i)).withColumn("sale_date", F.lit(sale)).withColumn(
+            "product_release_date", F.lit(release)).withColumn("product_expiry_date", F.lit(expiry))
+        rows = one if rows is None else rows.unionByName(one)
+    got = {r.id: r.problem for r in Q.sales_outside_product_life(rows).collect()}
+    assert got == {0: "before_release", 1: "after_expiry"}
