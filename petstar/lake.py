@@ -14,6 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from petstar.plans import marts as M
+from petstar.operators.joins import size_bound
 from petstar.plans import star as S
 from petstar.schemas import MART_TABLES, STAR_TABLES
 from petstar.session import source_lake
@@ -45,11 +46,19 @@ def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None
         "dim_supplier": S.dim_supplier,
         "dim_date": S.dim_date,
     }
+
+    def build_one(name: str, build) -> tuple[DataFrame, int | None]:
+        table = write_table(build(flat), os.path.join(out_dir, name))
+        # Measure the fact join's lookup right away, while other dimensions still build.
+        size = size_bound(S.fact_lookup(name, table)) if name in S.FACT_LOOKUPS else None
+        return table, size
+
     # The six dimensions are independent: their jobs run side by side and share the executors.
     with ThreadPoolExecutor(max_workers=len(builders)) as pool:
-        futures = {name: pool.submit(lambda n, b: write_table(b(flat), os.path.join(out_dir, n)), name, build)
-                   for name, build in builders.items()}
-        tables: dict[str, DataFrame] = {name: f.result() for name, f in futures.items()}
+        futures = {name: pool.submit(build_one, name, build) for name, build in builders.items()}
+        built = {name: f.result() for name, f in futures.items()}
+    tables: dict[str, DataFrame] = {name: table for name, (table, _) in built.items()}
+    sizes = {name: size for name, (_, size) in built.items() if size is not None}
     fact = S.fact_sales(
         flat,
         tables["dim_customer"],
@@ -58,6 +67,7 @@ def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None
         tables["dim_store"],
         tables["dim_supplier"],
         broadcast_limit,
+        sizes,
     )
     tables["fact_sales"] = write_table(fact, os.path.join(out_dir, "fact_sales"))
     return {name: tables[name] for name in STAR_TABLES}

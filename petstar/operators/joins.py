@@ -33,6 +33,7 @@ def lookup_join(
     pairs: list[tuple[str, str]],
     keep: list[str],
     limit: int | None = None,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """`probe LEFT JOIN lookup ON probe.a = lookup.b AND ...`, adding the `keep` columns of `lookup`.
 
@@ -41,6 +42,8 @@ def lookup_join(
     budget. Otherwise the probe is split three ways so no task receives a hot key's rows:
     rows with a null key skip the join entirely, rows of hot keys (each holding more than
     0.1% of the probe) meet a broadcast of just their lookup rows, and the rest shuffle-join.
+    `lookup_bytes`, when the caller measured it already (`size_bound` of the lookup's key and
+    kept columns), saves measuring again.
     """
     spark = probe.sparkSession
     limit = broadcast_limit(spark) if limit is None else limit
@@ -50,7 +53,8 @@ def lookup_join(
     cond = reduce(lambda x, y: x & y, [F.col(a) == F.col(f"_lk_{b}") for a, b in pairs])
     out_cols = probe.columns + [F.col(f"_lk_{c}").alias(c) for c in keep]
 
-    if size_bound(narrow) <= limit:
+    measured = size_bound(narrow) if lookup_bytes is None else lookup_bytes
+    if measured <= limit:
         return probe.join(F.broadcast(renamed), cond, "left").select(*out_cols)
 
     probe_keys = [a for a, _ in pairs]

@@ -195,6 +195,22 @@ def dim_product(flat: DataFrame) -> DataFrame:
     return with_dense_key(product_members(flat), "product_id", [dst for dst, _ in PRODUCT_COLUMNS])
 
 
+# Per dimension joined by the fact: natural-key pairs, dimension key, fact key column.
+FACT_LOOKUPS = {
+    "dim_customer": (CUSTOMER_JOIN, "customer_id", "customer_key"),
+    "dim_seller": (SELLER_JOIN, "seller_id", "seller_key"),
+    "dim_product": (PRODUCT_JOIN, "product_id", "product_key"),
+    "dim_store": (STORE_JOIN, "store_key", "store_key"),
+    "dim_supplier": (SUPPLIER_JOIN, "supplier_key", "supplier_key"),
+}
+
+
+def fact_lookup(name: str, dim: DataFrame) -> DataFrame:
+    """The columns of dimension `name` the fact join reads: natural key and surrogate key."""
+    pairs, dim_key, fact_key = FACT_LOOKUPS[name]
+    return dim.select(*[b for _, b in pairs], F.col(dim_key).alias(fact_key))
+
+
 def fact_sales(
     flat: DataFrame,
     customers: DataFrame,
@@ -203,6 +219,7 @@ def fact_sales(
     stores: DataFrame,
     suppliers: DataFrame,
     broadcast_limit: int | None = None,
+    lookup_bytes: dict[str, int] | None = None,
 ) -> DataFrame:
     """Sales fact: each flat row left-joined to its dimensions by natural key.
 
@@ -218,17 +235,18 @@ def fact_sales(
         F.col("sale_quantity").alias("quantity"),
         F.col("sale_total_price").alias("total_price"),
     )
-    steps = [
-        (customers, CUSTOMER_JOIN, "customer_id", "customer_key"),
-        (sellers, SELLER_JOIN, "seller_id", "seller_key"),
-        (products, PRODUCT_JOIN, "product_id", "product_key"),
-        (stores, STORE_JOIN, "store_key", "store_key"),
-        (suppliers, SUPPLIER_JOIN, "supplier_key", "supplier_key"),
-    ]
+    dims = {
+        "dim_customer": customers,
+        "dim_seller": sellers,
+        "dim_product": products,
+        "dim_store": stores,
+        "dim_supplier": suppliers,
+    }
+    sizes = lookup_bytes or {}
     joined = probe
-    for dim, pairs, dim_key, fact_key in steps:
-        lookup = dim.select(*[b for _, b in pairs], F.col(dim_key).alias(fact_key))
-        joined = lookup_join(joined, lookup, pairs, [fact_key], broadcast_limit)
+    for name, dim in dims.items():
+        pairs, _, fact_key = FACT_LOOKUPS[name]
+        joined = lookup_join(joined, fact_lookup(name, dim), pairs, [fact_key], broadcast_limit, sizes.get(name))
     return joined.select(
         F.monotonically_increasing_id().alias("sales_key"),
         "customer_key",
