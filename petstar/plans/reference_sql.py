@@ -521,3 +521,25 @@ WITH d AS (
   FROM pet_sales_flat)
 SELECT *, CASE WHEN sale_day < release_day THEN 'before_release' ELSE 'after_expiry' END AS problem
 FROM d WHERE sale_day IS NOT NULL AND (sale_day < release_day OR sale_day > expiry_day)"""
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE rec AS (
+  SELECT row_number() OVER () AS rid, customer_first_name, customer_last_name, customer_email, customer_postal_code,
+         lower(regexp_replace(customer_email, '^\\s+|\\s+$', '', 'g')) AS e,
+         CASE WHEN customer_first_name IS NOT NULL AND customer_last_name IS NOT NULL AND customer_postal_code IS NOT NULL
+              THEN lower(regexp_replace(customer_first_name, '^\\s+|\\s+$', '', 'g')) || chr(1) ||
+                   lower(regexp_replace(customer_last_name, '^\\s+|\\s+$', '', 'g')) || chr(1) ||
+                   lower(regexp_replace(customer_postal_code, '^\\s+|\\s+$', '', 'g')) END AS n
+  FROM (SELECT DISTINCT customer_first_name, customer_last_name, customer_email, customer_postal_code
+        FROM pet_sales_flat WHERE customer_email IS NOT NULL) d),
+edges AS (
+  SELECT a.rid AS src, b.rid AS dst FROM rec a JOIN rec b ON a.e = b.e
+  UNION SELECT a.rid, b.rid FROM rec a JOIN rec b ON a.n = b.n),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src),
+labels AS (
+  SELECT r.src AS rid, min(t.e) AS cluster_email FROM reach r JOIN rec t ON t.rid = r.dst GROUP BY r.src)
+SELECT rec.customer_first_name, rec.customer_last_name, rec.customer_email, rec.customer_postal_code,
+       labels.cluster_email, CAST(count(*) OVER (PARTITION BY labels.cluster_email) AS BIGINT) AS cluster_size
+FROM rec JOIN labels ON rec.rid = labels.rid"""

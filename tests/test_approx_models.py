@@ -136,3 +136,8 @@ def test_forecast_matches_least_squares(spark, data_dir):
             row = got[(country, step)]
             assert row.forecast_revenue == pytest.approx(expected, rel=1e-6, abs=1e-3)
             assert row.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
+
+
+def test_identity_clusters_match_reference(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.01")
+    assert_same(jobs.customer_identity_clusters(spark, source), duck(source), R.CUSTOMER_IDENTITY_CLUSTERS_SQL)
