@@ -543,3 +543,8 @@ labels AS (
 SELECT rec.customer_first_name, rec.customer_last_name, rec.customer_email, rec.customer_postal_code,
        labels.cluster_email, CAST(count(*) OVER (PARTITION BY labels.cluster_email) AS BIGINT) AS cluster_size
 FROM rec JOIN labels ON rec.rid = labels.rid"""
+
+HEAVY_HITTER_PRODUCTS_SQL = """
+WITH c AS (SELECT product_name, count(*) AS n FROM pet_sales_flat WHERE product_name IS NOT NULL GROUP BY 1)
+SELECT product_name, CAST(n AS DOUBLE) AS approx_rows FROM c
+WHERE n >= (SELECT sum(n) FROM c) * 0.0075"""

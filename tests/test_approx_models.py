@@ -56,6 +56,7 @@ def test_heavy_hitters(spark, data_dir, scale):
     for name, est in got.items():
         assert counts[name] >= 0.005 * n
         assert abs(est - counts[name]) <= 0.001 * n
+    assert_same(jobs.heavy_hitter_products(spark, source), duck(source), R.HEAVY_HITTER_PRODUCTS_SQL)
 
 
 def test_identity_clusters_match_union_find(spark, data_dir):
