@@ -7,7 +7,8 @@ partitioned by the micro-batch id, and then loads the export files that are comp
 
 An export file counts as complete once `settle_batches` further micro-batches have passed
 without new lines for it, or when the ingest is flushed at the end of the input
-(`flush_delivery_ingest`). Complete files go through the same load as the batch job:
+(`flush_delivery_ingest`). A small arrivals index (one row per file and micro-batch) decides
+this, so a micro-batch never scans the staged lines of files that are not ready. Complete files go through the same load as the batch job:
 parsing, whole-file rejection, skipping of committed files, dynamic partition overwrite, and
 start and finish rows in the load log.
 
@@ -29,26 +30,47 @@ from petstar import load as LD
 from petstar.session import path_exists
 
 STAGED = "staged_lines"
+ARRIVALS = "arrivals"
 
 
 def _staged_dir(target_dir: str) -> str:
     return os.path.join(target_dir, STAGED)
 
 
+def _arrivals_dir(target_dir: str) -> str:
+    return os.path.join(target_dir, ARRIVALS)
+
+
+def _overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
+    (
+        df.withColumn("arrival_batch", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("arrival_batch")
+        .parquet(path)
+    )
+
+
 def _uncommitted_lines(spark: SparkSession, target_dir: str, prior_log: DataFrame, up_to_batch: int | None,
                        settle_batches: int) -> DataFrame:
-    """Staged lines of export files that are complete and not yet committed, one copy per line."""
-    staged = spark.read.parquet(_staged_dir(target_dir))
+    """Staged lines of export files that are complete and not yet committed, one copy per line.
+
+    Completeness is decided on the small arrivals index (one row per file and micro-batch);
+    the lines are then read only from the staging partitions that hold those files.
+    """
+    arrivals = spark.read.parquet(_arrivals_dir(target_dir))
     if up_to_batch is not None:
-        staged = staged.filter(F.col("arrival_batch") <= up_to_batch)
+        arrivals = arrivals.filter(F.col("arrival_batch") <= up_to_batch)
     log = LD.read_log(spark, prior_log, os.path.join(target_dir, "load_log"))
     committed = log.filter(F.col("finished_at").isNotNull()).select("file_name").distinct()
-    open_lines = staged.join(committed, "file_name", "left_anti")
+    open_arrivals = arrivals.join(committed, "file_name", "left_anti")
     if up_to_batch is not None:
-        last = open_lines.groupBy("file_name").agg(F.max("arrival_batch").alias("_last"))
+        last = open_arrivals.groupBy("file_name").agg(F.max("arrival_batch").alias("_last"))
         settled = last.filter(F.col("_last") <= up_to_batch - settle_batches).select("file_name")
-        open_lines = open_lines.join(settled, "file_name", "left_semi")
-    return open_lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+        open_arrivals = open_arrivals.join(settled, "file_name", "left_semi")
+    staged = spark.read.parquet(_staged_dir(target_dir))
+    lines = staged.join(open_arrivals, ["file_name", "arrival_batch"], "left_semi")
+    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
 
 
 def start_delivery_ingest(
@@ -65,14 +87,10 @@ def start_delivery_ingest(
     """Start the ingest of `lines_stream` into `target_dir`; returns the running query."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select("file_name", "line_no", "line")
-            .withColumn("arrival_batch", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("arrival_batch")
-            .parquet(_staged_dir(target_dir))
-        )
+        lines = batch.select("file_name", "line_no", "line")
+        _overwrite_batch(lines, batch_id, _staged_dir(target_dir))
+        _overwrite_batch(spark.read.parquet(_staged_dir(target_dir)).filter(F.col("arrival_batch") == batch_id)
+                         .select("file_name").distinct(), batch_id, _arrivals_dir(target_dir))
         ready = _uncommitted_lines(spark, target_dir, prior_log, batch_id, settle_batches)
         LD.load_delivery(spark, ready, prior_log, manifest, target_dir)
 
@@ -86,7 +104,7 @@ def start_delivery_ingest(
 
 def flush_delivery_ingest(spark: SparkSession, prior_log: DataFrame, manifest: DataFrame, target_dir: str) -> None:
     """At the end of the input: load every staged export file that is not committed yet."""
-    if path_exists(spark, _staged_dir(target_dir)):
+    if path_exists(spark, _arrivals_dir(target_dir)):
         LD.load_delivery(spark, _uncommitted_lines(spark, target_dir, prior_log, None, 0), prior_log, manifest, target_dir)
 
 
