@@ -31,9 +31,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("name", nargs="?", help="job name for the run command")
     parser.add_argument("--rows", type=int, default=20, help="rows to print per result")
     parser.add_argument("--expected-rows", type=int, default=10000, help="flat row count the verify command expects")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"petstar-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"petstar-{args.command}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     try:
         if args.command == "load":
             result = jobs.run_delivery_load(spark, args.source_dir)
