@@ -548,3 +548,18 @@ HEAVY_HITTER_PRODUCTS_SQL = """
 WITH c AS (SELECT product_name, count(*) AS n FROM pet_sales_flat WHERE product_name IS NOT NULL GROUP BY 1)
 SELECT product_name, CAST(n AS DOUBLE) AS approx_rows FROM c
 WHERE n >= (SELECT sum(n) FROM c) * 0.0075"""
+
+# Exact quantiles by rank ceil(q * n). The quantile sketch returns exactly these while a group
+# holds fewer rows than its accuracy (10,000); beyond that it stays within 1% of n in rank.
+APPROX_SALE_VALUE_QUANTILES_SQL = """
+WITH r AS (
+  SELECT store_country, sale_total_price AS v,
+         row_number() OVER (PARTITION BY store_country ORDER BY sale_total_price) AS k,
+         count(*) OVER (PARTITION BY store_country) AS n
+  FROM pet_sales_flat WHERE sale_total_price IS NOT NULL)
+SELECT store_country, CAST(max(n) AS BIGINT) AS n,
+       CAST(max(CASE WHEN k = ceil(0.25 * n) THEN v END) AS DECIMAL(10,2)) AS p25,
+       CAST(max(CASE WHEN k = ceil(0.5 * n) THEN v END) AS DECIMAL(10,2)) AS p50,
+       CAST(max(CASE WHEN k = ceil(0.75 * n) THEN v END) AS DECIMAL(10,2)) AS p75,
+       CAST(max(CASE WHEN k = ceil(0.9 * n) THEN v END) AS DECIMAL(10,2)) AS p90
+FROM r GROUP BY store_country"""

@@ -43,6 +43,7 @@ def test_approx_quantiles_rank_error(spark, data_dir, scale):
             v = rows[country][col]
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 0)
+    assert_same(jobs.approx_sale_value_quantiles(spark, source), duck(source), R.APPROX_SALE_VALUE_QUANTILES_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
