@@ -563,3 +563,8 @@ SELECT store_country, CAST(max(n) AS BIGINT) AS n,
        CAST(max(CASE WHEN k = ceil(0.75 * n) THEN v END) AS DECIMAL(10,2)) AS p75,
        CAST(max(CASE WHEN k = ceil(0.9 * n) THEN v END) AS DECIMAL(10,2)) AS p90
 FROM r GROUP BY store_country"""
+
+# Exact distinct counts; the HyperLogLog++ estimate must lie within 5% of them.
+APPROX_CUSTOMERS_BY_COUNTRY_SQL = """
+SELECT customer_country AS country, CAST(count(DISTINCT customer_email) AS DOUBLE) AS approx_customers
+FROM pet_sales_flat WHERE customer_email IS NOT NULL GROUP BY 1"""
