@@ -61,3 +61,20 @@ def test_fact_rows_match_reference(spark, data_dir, scale):
     assert fact.select("sales_key").distinct().count() == fact.count()
     assert_same(fact.drop("sales_key"), duck(source), R.with_star(
         "SELECT customer_key, seller_key, product_key, store_key, supplier_key, date_key, quantity, total_price FROM fact_sales"))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_marts_reconcile_with_fact(spark, data_dir, scale):
+    """Inner-joined marts hold exactly the fact rows whose key is set; the left-joined rep1 holds all."""
+    from pyspark.sql import functions as F
+
+    source = os.path.join(data_dir, scale)
+    fact = jobs.fact_sales(spark, source)
+    rep1, rep4, rep6 = (jobs.mart_product_sales(spark, source), jobs.mart_stores(spark, source),
+                        jobs.mart_product_quality(spark, source))
+    assert rep1.count() == fact.count()
+    stores = fact.filter(F.col("store_key").isNotNull())
+    assert rep4.agg(F.sum("sales_count")).first()[0] == stores.count()
+    assert rep4.agg(F.sum("revenue")).first()[0] == stores.agg(F.sum("total_price")).first()[0]
+    products = fact.filter(F.col("product_key").isNotNull())
+    assert rep6.agg(F.sum("total_sold")).first()[0] == products.agg(F.sum("quantity")).first()[0]
