@@ -78,3 +78,15 @@ def test_marts_reconcile_with_fact(spark, data_dir, scale):
     assert rep4.agg(F.sum("revenue")).first()[0] == stores.agg(F.sum("total_price")).first()[0]
     products = fact.filter(F.col("product_key").isNotNull())
     assert rep6.agg(F.sum("total_sold")).first()[0] == products.agg(F.sum("quantity")).first()[0]
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_fact_without_broadcast_matches_reference(spark, data_dir, scratch, limit):
+    """Lookups too large to broadcast: hot keys split off (limit 10 kB) or a plain shuffle join (0)."""
+    from petstar import lake
+    from petstar.sources.tables import read_flat
+
+    source = os.path.join(data_dir, "sf0.01")
+    star = lake.build_star(read_flat(spark, source), os.path.join(scratch, f"star_limit_{limit}"), broadcast_limit=limit)
+    assert_same(star["fact_sales"].drop("sales_key"), duck(source), R.with_star(
+        "SELECT customer_key, seller_key, product_key, store_key, supplier_key, date_key, quantity, total_price FROM fact_sales"))
