@@ -568,3 +568,37 @@ FROM r GROUP BY store_country"""
 APPROX_CUSTOMERS_BY_COUNTRY_SQL = """
 SELECT customer_country AS country, CAST(count(DISTINCT customer_email) AS DOUBLE) AS approx_customers
 FROM pet_sales_flat WHERE customer_email IS NOT NULL GROUP BY 1"""
+
+_HISTORY_ATTRS = "first_name, last_name, age, country, postal_code, pet_name, pet_type, pet_breed"
+
+CUSTOMER_HISTORY_SCD2_SQL = f"""
+WITH events AS (
+  SELECT DISTINCT email, CAST(NULL AS DATE) AS day, {_HISTORY_ATTRS}, 'prior' AS src FROM customer_dim_prior
+  UNION ALL
+  SELECT DISTINCT customer_email, {us_date("sale_date")}, customer_first_name, customer_last_name, customer_age,
+         customer_country, customer_postal_code, customer_pet_name, customer_pet_type, customer_pet_breed, 'sales'
+  FROM pet_sales_flat WHERE customer_email IS NOT NULL AND {us_date("sale_date")} IS NOT NULL),
+ordered AS (
+  SELECT *, row_number() OVER w AS rn,
+         CASE WHEN row_number() OVER w = 1
+                OR (first_name, last_name, age, country, postal_code, pet_name, pet_type, pet_breed)
+                   IS DISTINCT FROM (lag(first_name) OVER w, lag(last_name) OVER w, lag(age) OVER w, lag(country) OVER w,
+                                     lag(postal_code) OVER w, lag(pet_name) OVER w, lag(pet_type) OVER w, lag(pet_breed) OVER w)
+              THEN 1 ELSE 0 END AS changed
+  FROM events
+  WINDOW w AS (PARTITION BY email ORDER BY day ASC NULLS FIRST, first_name ASC NULLS FIRST, last_name ASC NULLS FIRST,
+               age ASC NULLS FIRST, country ASC NULLS FIRST, postal_code ASC NULLS FIRST, pet_name ASC NULLS FIRST,
+               pet_type ASC NULLS FIRST, pet_breed ASC NULLS FIRST)),
+versioned AS (
+  SELECT *, CAST(sum(changed) OVER (PARTITION BY email ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS version
+  FROM ordered),
+versions AS (
+  SELECT email, version, any_value(first_name) AS first_name, any_value(last_name) AS last_name, any_value(age) AS age,
+         any_value(country) AS country, any_value(postal_code) AS postal_code, any_value(pet_name) AS pet_name,
+         any_value(pet_type) AS pet_type, any_value(pet_breed) AS pet_breed, min(day) AS valid_from, min(src) AS source,
+         CAST(count(*) FILTER (WHERE src = 'sales') AS BIGINT) AS sale_days
+  FROM versioned GROUP BY email, version)
+SELECT email, version, {_HISTORY_ATTRS}, valid_from,
+       lead(valid_from) OVER (PARTITION BY email ORDER BY version) AS valid_to,
+       lead(version) OVER (PARTITION BY email ORDER BY version) IS NULL AS is_current, source, sale_days
+FROM versions"""

@@ -23,6 +23,7 @@ CASES = {
     "customer_retention_cohorts": R.CUSTOMER_RETENTION_COHORTS_SQL,
     "customer_attribute_changes": R.CUSTOMER_ATTRIBUTE_CHANGES_SQL,
     "sales_outside_product_life": R.SALES_OUTSIDE_PRODUCT_LIFE_SQL,
+    "customer_history_scd2": R.CUSTOMER_HISTORY_SCD2_SQL,
 }
 
 
