@@ -602,3 +602,34 @@ SELECT email, version, {_HISTORY_ATTRS}, valid_from,
        lead(valid_from) OVER (PARTITION BY email ORDER BY version) AS valid_to,
        lead(version) OVER (PARTITION BY email ORDER BY version) IS NULL AS is_current, source, sale_days
 FROM versions"""
+
+# Merge of today's customers into the earlier dimension. Where an email's latest-dated rows
+# disagree the contract allows any of them, so this states the result only for data without
+# such ties (sf0.01 has none). New keys continue above the largest earlier key in email order.
+CUSTOMER_DIM_UPSERT_SQL = f"""
+WITH r AS (
+  SELECT customer_email AS email, coalesce({us_date("sale_date")}, DATE '0001-01-01') AS d,
+         {{'first_name': customer_first_name, 'last_name': customer_last_name, 'age': customer_age,
+          'country': customer_country, 'postal_code': customer_postal_code, 'pet_name': customer_pet_name,
+          'pet_type': customer_pet_type, 'pet_breed': customer_pet_breed}} AS a
+  FROM pet_sales_flat WHERE customer_email IS NOT NULL),
+t AS (SELECT email, arg_max(a, d) AS a FROM r GROUP BY email)
+SELECT CAST(p.customer_id AS BIGINT) AS customer_id,
+       CASE WHEN t.email IS NULL THEN p.first_name ELSE t.a.first_name END AS first_name,
+       CASE WHEN t.email IS NULL THEN p.last_name ELSE t.a.last_name END AS last_name,
+       CASE WHEN t.email IS NULL THEN p.age ELSE t.a.age END AS age,
+       p.email,
+       CASE WHEN t.email IS NULL THEN p.country ELSE t.a.country END AS country,
+       CASE WHEN t.email IS NULL THEN p.postal_code ELSE t.a.postal_code END AS postal_code,
+       CASE WHEN t.email IS NULL THEN p.pet_name ELSE t.a.pet_name END AS pet_name,
+       CASE WHEN t.email IS NULL THEN p.pet_type ELSE t.a.pet_type END AS pet_type,
+       CASE WHEN t.email IS NULL THEN p.pet_breed ELSE t.a.pet_breed END AS pet_breed,
+       CASE WHEN t.email IS NOT NULL AND (p.first_name, p.last_name, p.age, p.country, p.postal_code, p.pet_name, p.pet_type, p.pet_breed)
+                 IS DISTINCT FROM (t.a.first_name, t.a.last_name, t.a.age, t.a.country, t.a.postal_code, t.a.pet_name, t.a.pet_type, t.a.pet_breed)
+            THEN 'updated' ELSE 'kept' END AS action
+FROM customer_dim_prior p LEFT JOIN t ON p.email = t.email
+UNION ALL
+SELECT CAST((SELECT max(customer_id) FROM customer_dim_prior) + row_number() OVER (ORDER BY t.email) AS BIGINT),
+       t.a.first_name, t.a.last_name, t.a.age, t.email, t.a.country, t.a.postal_code, t.a.pet_name, t.a.pet_type,
+       t.a.pet_breed, 'inserted'
+FROM t WHERE t.email NOT IN (SELECT email FROM customer_dim_prior)"""

@@ -107,3 +107,8 @@ def test_sales_outside_product_life_flags_made_up_rows(spark, data_dir):
         rows = one if rows is None else rows.unionByName(one)
     got = {r.id: r.problem for r in Q.sales_outside_product_life(rows).collect()}
     assert got == {0: "before_release", 1: "after_expiry"}
+
+
+def test_customer_upsert_matches_reference_without_ties(spark, data_dir):
+    source = os.path.join(data_dir, "sf0.01")
+    assert_same(jobs.customer_dim_upsert(spark, source), duck(source), R.CUSTOMER_DIM_UPSERT_SQL)
