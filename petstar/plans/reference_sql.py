@@ -633,3 +633,105 @@ SELECT CAST((SELECT max(customer_id) FROM customer_dim_prior) + row_number() OVE
        t.a.first_name, t.a.last_name, t.a.age, t.email, t.a.country, t.a.postal_code, t.a.pet_name, t.a.pet_type,
        t.a.pet_breed, 'inserted'
 FROM t WHERE t.email NOT IN (SELECT email FROM customer_dim_prior)"""
+
+# CSV delivery ---------------------------------------------------------------------------
+# An independent statement of the delivery rules in SQL: records are assembled from lines by
+# the running quote count, fields are split by a regular expression (a field is a mix of
+# unquoted runs and quoted segments with doubled quotes), unquoted and typed with TRY_CAST.
+
+_FLAT_KINDS = [
+    ("id", "int"), ("customer_first_name", "s"), ("customer_last_name", "s"), ("customer_age", "int"),
+    ("customer_email", "s"), ("customer_country", "s"), ("customer_postal_code", "s"), ("customer_pet_type", "s"),
+    ("customer_pet_name", "s"), ("customer_pet_breed", "s"), ("seller_first_name", "s"), ("seller_last_name", "s"),
+    ("seller_email", "s"), ("seller_country", "s"), ("seller_postal_code", "s"), ("product_name", "s"),
+    ("product_category", "s"), ("product_price", "DECIMAL(10,2)"), ("product_quantity", "int"), ("sale_date", "s"),
+    ("sale_customer_id", "int"), ("sale_seller_id", "int"), ("sale_product_id", "int"), ("sale_quantity", "int"),
+    ("sale_total_price", "DECIMAL(10,2)"), ("store_name", "s"), ("store_location", "s"), ("store_city", "s"),
+    ("store_state", "s"), ("store_country", "s"), ("store_phone", "s"), ("store_email", "s"), ("pet_category", "s"),
+    ("product_weight", "DECIMAL(10,2)"), ("product_color", "s"), ("product_size", "s"), ("product_brand", "s"),
+    ("product_material", "s"), ("product_description", "s"), ("product_rating", "DECIMAL(3,2)"),
+    ("product_reviews", "int"), ("product_release_date", "s"), ("product_expiry_date", "s"), ("supplier_name", "s"),
+    ("supplier_contact", "s"), ("supplier_email", "s"), ("supplier_phone", "s"), ("supplier_address", "s"),
+    ("supplier_city", "s"), ("supplier_country", "s"),
+]
+
+
+def _raw_field(i: int) -> str:
+    f = f"fields[{i + 1}]"
+    return (f"CASE WHEN {f} = '' THEN NULL WHEN {f} NOT LIKE '%\"%' THEN {f} "
+            f"WHEN regexp_full_match({f}, '\"([^\"]|\"\")*\"') THEN replace({f}[2:length({f}) - 1], '\"\"', '\"') "
+            f"ELSE {f} END")
+
+
+def _typed_field(raw: str, kind: str) -> str:
+    if kind == "s":
+        return raw
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({raw}, '\\s*[+-]?[0-9]+\\s*') THEN TRY_CAST(trim({raw}) AS INTEGER) END"
+    return f"TRY_CAST({raw} AS {kind})"
+
+
+_PARSED_CTES = f"""
+body AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN sum(length(line) - length(replace(line, '"', ''))) OVER (PARTITION BY file_name ORDER BY line_no
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) % 2 = 0 THEN 1 ELSE 0 END AS closes
+  FROM sales_csv_lines WHERE line_no >= 2),
+numbered AS (
+  SELECT *, CAST(coalesce(sum(closes) OVER (PARTITION BY file_name ORDER BY line_no
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) + 1 AS INTEGER) AS record_no
+  FROM body),
+records AS (
+  SELECT file_name, record_no, string_agg(line, chr(10) ORDER BY line_no) AS record FROM numbered GROUP BY 1, 2),
+split AS (
+  SELECT file_name, record_no, record,
+         regexp_extract_all(',' || record, ',([^,"]*(?:"[^"]*(?:""[^"]*)*"[^,"]*)*)', 1) AS fields
+  FROM records),
+raw AS (
+  SELECT file_name, record_no, len(fields) = 50 AND array_to_string(fields, ',') = record AS well_formed,
+         {", ".join(f"{_raw_field(i)} AS r_{name}" for i, (name, _) in enumerate(_FLAT_KINDS))}
+  FROM split),
+parsed AS (
+  SELECT file_name, record_no,
+         {", ".join(f"{_typed_field('r_' + name, kind)} AS {name}" for name, kind in _FLAT_KINDS)},
+         NOT well_formed OR {" OR ".join(f"(r_{name} IS NOT NULL AND ({_typed_field('r_' + name, kind)}) IS NULL)"
+                                         for name, kind in _FLAT_KINDS if kind != "s")} AS bad
+  FROM raw),
+committed AS (SELECT DISTINCT file_name FROM loaded_files WHERE finished_at IS NOT NULL),
+file_stats AS (SELECT file_name, count(*) AS records, count(*) FILTER (WHERE bad) AS bad_records FROM parsed GROUP BY 1),
+accepted AS (
+  SELECT p.* FROM parsed p JOIN file_stats s ON p.file_name = s.file_name
+  WHERE s.bad_records = 0 AND p.file_name NOT IN (SELECT file_name FROM committed))"""
+
+CSV_DELIVERY_LOAD_SQL = f"""WITH {_PARSED_CTES}
+SELECT file_name, record_no, {", ".join(name for name, _ in _FLAT_KINDS)} FROM accepted"""
+
+CSV_IMPORT_REPORT_SQL = f"""WITH {_PARSED_CTES},
+names AS (SELECT file_name FROM sales_csv_lines UNION SELECT file_name FROM delivery_manifest),
+arrived AS (SELECT DISTINCT file_name FROM sales_csv_lines)
+SELECT n.file_name, CAST(coalesce(s.records, 0) AS BIGINT) AS records, CAST(coalesce(s.bad_records, 0) AS BIGINT) AS bad_records,
+       CASE WHEN n.file_name NOT IN (SELECT file_name FROM arrived) THEN 'missing'
+            WHEN n.file_name IN (SELECT file_name FROM committed) THEN 'skipped'
+            WHEN coalesce(s.bad_records, 0) > 0 THEN 'rejected' ELSE 'loaded' END AS status
+FROM names n LEFT JOIN file_stats s ON n.file_name = s.file_name"""
+
+DELIVERY_RECONCILIATION_SQL = f"""WITH {_PARSED_CTES},
+names AS (SELECT file_name FROM sales_csv_lines UNION SELECT file_name FROM delivery_manifest),
+content AS (SELECT file_name, list(line ORDER BY line_no) AS body FROM sales_csv_lines GROUP BY 1),
+dups AS (SELECT a.file_name, min(b.file_name) AS duplicate_of FROM content a JOIN content b
+         ON a.body = b.body AND a.file_name <> b.file_name GROUP BY 1)
+SELECT n.file_name, m.expected_records,
+       CAST(CASE WHEN c.file_name IS NOT NULL THEN coalesce(s.records, 0) END AS BIGINT) AS actual_records,
+       c.file_name IS NOT NULL AS arrived,
+       CAST(m.expected_records AS BIGINT) = CAST(CASE WHEN c.file_name IS NOT NULL THEN coalesce(s.records, 0) END AS BIGINT)
+         AS counts_match,
+       d.duplicate_of
+FROM names n LEFT JOIN delivery_manifest m ON n.file_name = m.file_name
+LEFT JOIN content c ON n.file_name = c.file_name
+LEFT JOIN file_stats s ON n.file_name = s.file_name
+LEFT JOIN dups d ON n.file_name = d.file_name"""
+
+LATE_DELIVERY_RECORDS_SQL = f"""WITH {_PARSED_CTES}
+SELECT file_name, record_no, sale_date, {us_date("sale_date")} AS sale_day,
+       CAST(DATE '2024-10-01' - {us_date("sale_date")} AS INTEGER) AS days_late
+FROM accepted WHERE {us_date("sale_date")} < DATE '2024-10-01'"""

@@ -295,3 +295,18 @@ def test_csv_folder_reader_agrees_with_line_parser(spark):
     result = LD.load_csv_folder(spark, folder, spark.createDataFrame([], LD.LOG_SCHEMA), target)
     assert {r.file_name: r.status for r in result.report.collect()} == {"h.csv": "rejected", "i.csv": "loaded"}
     assert spark.read.parquet(os.path.join(target, "flat_sales")).count() == 1
+
+
+DELIVERY_SQL = {
+    "csv_delivery_load": R.CSV_DELIVERY_LOAD_SQL,
+    "csv_import_report": R.CSV_IMPORT_REPORT_SQL,
+    "delivery_reconciliation": R.DELIVERY_RECONCILIATION_SQL,
+    "late_delivery_records": R.LATE_DELIVERY_RECORDS_SQL,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(DELIVERY_SQL))
+def test_delivery_jobs_match_sql_statement_of_rules(spark, data_dir, name, scale):
+    source = os.path.join(data_dir, scale)
+    assert_same(getattr(jobs, name)(spark, source), duck(source), DELIVERY_SQL[name])
