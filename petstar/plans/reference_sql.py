@@ -735,3 +735,18 @@ LATE_DELIVERY_RECORDS_SQL = f"""WITH {_PARSED_CTES}
 SELECT file_name, record_no, sale_date, {us_date("sale_date")} AS sale_day,
        CAST(DATE '2024-10-01' - {us_date("sale_date")} AS INTEGER) AS days_late
 FROM accepted WHERE {us_date("sale_date")} < DATE '2024-10-01'"""
+
+CSV_REJECTED_FILES_SQL = f"""WITH {_PARSED_CTES},
+reasons AS (
+  SELECT p.file_name, p.record_no,
+         CASE WHEN NOT r.well_formed THEN
+                   CASE WHEN len(s.fields) <> 50 THEN CAST(len(s.fields) AS VARCHAR) || ' fields' ELSE 'unbalanced quote' END
+              ELSE 'bad value in ' || concat_ws(', ', {", ".join(
+                  f"CASE WHEN r.r_{name} IS NOT NULL AND ({_typed_field('r.r_' + name, kind)}) IS NULL THEN '{name}' END"
+                  for name, kind in _FLAT_KINDS if kind != "s")}) END AS reason
+  FROM parsed p JOIN raw r USING (file_name, record_no) JOIN split s USING (file_name, record_no) WHERE p.bad)
+SELECT s.file_name, CAST(s.records AS BIGINT) AS records, CAST(s.bad_records AS BIGINT) AS bad_records,
+       'record ' || CAST(min(x.record_no) AS VARCHAR) || ': ' || arg_min(x.reason, x.record_no) AS reason
+FROM file_stats s JOIN reasons x ON s.file_name = x.file_name
+WHERE s.file_name NOT IN (SELECT file_name FROM committed)
+GROUP BY s.file_name, s.records, s.bad_records"""

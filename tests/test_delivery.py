@@ -302,6 +302,7 @@ DELIVERY_SQL = {
     "csv_import_report": R.CSV_IMPORT_REPORT_SQL,
     "delivery_reconciliation": R.DELIVERY_RECONCILIATION_SQL,
     "late_delivery_records": R.LATE_DELIVERY_RECORDS_SQL,
+    "csv_rejected_files": R.CSV_REJECTED_FILES_SQL,
 }
 
 
