@@ -9,9 +9,10 @@ each record its number within its file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petstar.operators.joins import lookup_join
 from petstar.schemas import FLAT_COLUMNS, FLAT_FIELDS
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.delivery import typed_value
@@ -51,8 +52,10 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     # Reading twice must give the same positions and corrupt flags: pin one reading.
     ensure_checkpoint_dir(spark)
     tagged = tagged.checkpoint(eager=True)
-    first = F.min("_pos").over(Window.partitionBy("file_name"))
-    numbered = tagged.withColumn("record_no", (F.col("_pos") - first + 1).cast("int"))
+    # Each file's first position, one row per file, meets the records without a per-file shuffle.
+    firsts = tagged.groupBy("file_name").agg(F.min("_pos").alias("_first"))
+    positioned = lookup_join(tagged, firsts, [("file_name", "file_name")], ["_first"])
+    numbered = positioned.withColumn("record_no", (F.col("_pos") - F.col("_first") + 1).cast("int"))
     typed = [typed_value(F.col(name), kind).alias(name) for name, kind in FLAT_FIELDS]
     failed = [
         F.when(F.col(name).isNotNull() & typed_value(F.col(name), kind).isNull(), F.lit(name))

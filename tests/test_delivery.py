@@ -84,6 +84,30 @@ def test_parse_matches_python_csv_over_whole_delivery(spark, data_dir):
                     assert value == Decimal(text.strip()).quantize(Decimal("0.01"), ROUND_HALF_UP), (key, name)
 
 
+@pytest.mark.parametrize("block", [1, 2, 3, 5])
+def test_records_same_across_line_blocks(spark, block):
+    # Made-up records: quoted fields with several line breaks, so records cross block edges.
+    records = [
+        good_record(1, product_description='"one\ntwo\nthree\nfour"'),
+        good_record(2),
+        good_record(3, customer_first_name='"a ""q"" b"', product_description='"x\ny"'),
+        good_record(4, product_description='"\n\n"'),
+        good_record(5),
+        good_record(6, product_description='"open\nquote'),
+    ]
+    text = physical_lines(records)
+    lines = lines_of(spark, {"a.csv": text, "b.csv": text[:8]})
+    expected = {
+        (r.file_name, r.record_no, r.record) for r in D.assemble_records(lines, block=1 << 16).collect()
+    }
+    got = {(r.file_name, r.record_no, r.record) for r in D.assemble_records(lines, block=block).collect()}
+    assert got == expected
+    whole = list(csv.reader(io.StringIO("\n".join(text[1:]))))
+    a_records = sorted((n, rec) for f, n, rec in got if f == "a.csv")
+    assert [next(csv.reader(io.StringIO(rec))) for _, rec in a_records[:5]] == whole[:5]
+    assert [n for n, _ in a_records] == list(range(1, len(a_records) + 1))
+
+
 def test_parse_odd_records(spark):
     records = [
         good_record(1, customer_first_name='"Ann, ""the"" cat"', product_description='"two\nlines"'),
