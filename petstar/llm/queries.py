@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.llm import byte_bpe
+from petstar.llm import byte_bpe, simhash
 from petstar.sources.tables import read_table
 
 TOKENIZER_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -16,3 +16,8 @@ def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     """Token count and digests of the token ids and of the decoded bytes, per document."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_RANKS)
     return byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), ranks, digests=True)
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document: 3-word shingles, at most two differing bits."""
+    return simhash.duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
