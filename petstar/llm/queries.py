@@ -6,11 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.llm import byte_bpe, simhash
+from petstar.llm import byte_bpe, simhash, url_filter
 from petstar.sources.tables import read_table
 
 TOKENIZER_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# Which parts of the crawl may be used: a host with its subdomains, and a path prefix.
+URL_RULES = "SELECT * FROM VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow') AS rules(rule, verdict)"
+
 
 def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the token ids and of the decoded bytes, per document."""
@@ -21,3 +24,8 @@ def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most two differing bits."""
     return simhash.duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each crawled page's URL may be used, and by which rule."""
+    return url_filter.judge_urls(read_table(spark, source_dir, "pages"), spark.sql(URL_RULES))
