@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.llm import byte_bpe, simhash, url_filter
+from petstar.llm import byte_bpe, host_quality, simhash, url_filter
 from petstar.sources.tables import read_table
 
 TOKENIZER_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -29,3 +29,8 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each crawled page's URL may be used, and by which rule."""
     return url_filter.judge_urls(read_table(spark, source_dir, "pages"), spark.sql(URL_RULES))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text measures of every document and whether its text and its host let it stay."""
+    return host_quality.document_verdicts(read_table(spark, source_dir, "documents"))
