@@ -67,7 +67,9 @@ def measured(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
         F.coalesce(F.aggregate(covered, F.lit(0), lambda total, n: total + n), F.lit(0)).cast("bigint").alias("n_repeat_words"),
     )
-    return step.select("row", measures.alias("_measures")).select("row.*", "_measures")
+    # Filters on the measures stay above the generated column; pushed below it, they would be
+    # written out in terms of the text and measure it over and over.
+    return step.select("row", F.explode(F.array(measures)).alias("_measures")).select("row.*", "_measures")
 
 
 def _broken() -> Column:

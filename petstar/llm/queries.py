@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.llm import byte_bpe, host_quality, simhash, url_filter
+from petstar.llm import byte_bpe, host_quality, license_scan, simhash, url_filter
 from petstar.sources.tables import read_table
 
 TOKENIZER_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -34,3 +34,9 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Text measures of every document and whether its text and its host let it stay."""
     return host_quality.document_verdicts(read_table(spark, source_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences named in every document and where."""
+    docs = read_table(spark, source_dir, "documents")
+    return license_scan.document_licenses(docs, spark.sql(license_scan.PHRASES), spark.sql(license_scan.NOTICES))
