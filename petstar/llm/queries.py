@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, host_quality, license_scan, simhash, url_filter
+from petstar.llm import byte_bpe, host_quality, license_scan, secret_ledger, simhash, url_filter
+from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
 
 TOKENIZER_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -15,6 +18,18 @@ TOKENIZER_RANKS = "byte_bpe_multi_50k.tiktoken"
 URL_RULES = "SELECT * FROM VALUES ('net/', 'block'), ('example.net/en/', 'allow'), ('example.com/de/', 'block'), ('org/fr/', 'allow') AS rules(rule, verdict)"
 
 
+def span_columns(kinds: list[str]) -> list[Column]:
+    """Columns made of `spans` (`kind`, `start`, `stop`, in order): a count for each of `kinds`,
+    a digest of their spans, and the list of all spans as text."""
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    named = F.filter("spans", lambda s: s["kind"].isin(kinds))
+    return [*counts, F.sha2(written(named), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")]
+
+
 def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the token ids and of the decoded bytes, per document."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_RANKS)
@@ -40,3 +55,10 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences named in every document and where."""
     docs = read_table(spark, source_dir, "documents")
     return license_scan.document_licenses(docs, spark.sql(license_scan.PHRASES), spark.sql(license_scan.NOTICES))
+
+
+def secret_findings(spark: SparkSession, source_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    """Secrets in every document. A ledger kept from run to run spares scanning known texts; by default a new one is begun."""
+    ledger_dir = ledger_dir or f"{ensure_checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    found = secret_ledger.document_secrets(read_table(spark, source_dir, "documents"), ledger_dir)
+    return found.select("doc_id", *span_columns(["assign", "access", "hex"]))
