@@ -25,7 +25,10 @@ def span_columns(kinds: list[str]) -> list[Column]:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in kinds]
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in kinds]
     named = F.filter("spans", lambda s: s["kind"].isin(kinds))
     return [*counts, F.sha2(written(named), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")]
 
