@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, host_quality, license_scan, secret_ledger, simhash, url_filter
+from petstar.llm import byte_bpe, host_quality, license_scan, phrase_index, secret_ledger, simhash, url_filter
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
 
@@ -33,6 +33,25 @@ def span_columns(kinds: list[str]) -> list[Column]:
     return [*counts, F.sha2(written(named), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")]
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that does not exist yet, in the folder that all machines of the cluster share."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of ten words of benchmark items, and in which items."""
+    docs, items = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    found = phrase_index.contamination(docs, items, new_folder(spark, "phrase-index"), window=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the token ids and of the decoded bytes, per document."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_RANKS)
@@ -62,6 +81,6 @@ def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, source_dir: str, ledger_dir: str | None = None) -> DataFrame:
     """Secrets in every document. A ledger kept from run to run spares scanning known texts; by default a new one is begun."""
-    ledger_dir = ledger_dir or f"{ensure_checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex}"
+    ledger_dir = ledger_dir or new_folder(spark, "secret-ledger")
     found = secret_ledger.document_secrets(read_table(spark, source_dir, "documents"), ledger_dir)
     return found.select("doc_id", *span_columns(["assign", "access", "hex"]))
