@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, host_quality, license_scan, phrase_index, secret_ledger, simhash, url_filter
+from petstar.llm import byte_bpe, host_quality, license_scan, phrase_index, secret_ledger, simhash, toxicity, url_filter
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
 
@@ -58,6 +58,17 @@ def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     return byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), ranks, digests=True)
 
 
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned from two thirds of the labelled ones; the others are held out for measuring."""
+
+    def held_out(doc_id: Column) -> Column:
+        return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+    labels = read_table(spark, source_dir, "labels")
+    found = toxicity.score_documents(read_table(spark, source_dir, "documents"), labels.filter(~held_out(F.col("doc_id"))))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: 3-word shingles, at most two differing bits."""
     return simhash.duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
