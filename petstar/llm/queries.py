@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, host_quality, license_scan, phrase_index, secret_ledger, simhash, toxicity, url_filter
+from petstar.llm import byte_bpe, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, toxicity, url_filter
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
 
@@ -95,3 +95,17 @@ def secret_findings(spark: SparkSession, source_dir: str, ledger_dir: str | None
     ledger_dir = ledger_dir or new_folder(spark, "secret-ledger")
     found = secret_ledger.document_secrets(read_table(spark, source_dir, "documents"), ledger_dir)
     return found.select("doc_id", *span_columns(["assign", "access", "hex"]))
+
+
+def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A place in one of 16 shards for every document: as many rows in each, equal texts together where they fit."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, source_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.md5(text.cast("binary")).alias("text_key"),
+    )
+    placed = shards.balanced_shards(docs, F.col("text_key"), shards=16)
+    grown = F.lit(None).cast("int").alias("grown_shard")  # adding a shard moves rows between all of them
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
