@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, toxicity, url_filter
+from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, toxicity, url_filter
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
 
@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ranks_path(tokenizer_dir: str | None = None) -> str:
+    """The vocabulary file in `tokenizer_dir`, by default the folder named in `TOKENIZER_DIR`."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_RANKS)
+
+
 def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document stand in passages of ten words of benchmark items, and in which items."""
     docs, items = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
@@ -54,8 +59,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of the token ids and of the decoded bytes, per document."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_RANKS)
-    return byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), ranks, digests=True)
+    return byte_bpe.encode_documents(read_table(spark, source_dir, "documents"), ranks_path(tokenizer_dir), digests=True)
 
 
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,6 +78,12 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash.duplicate_groups(read_table(spark, source_dir, "documents"), shingle_words=3, max_bits=2)
 
 
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that would give it away."""
+    found = disclosure.personal_spans(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", *span_columns([kind.name for kind in disclosure.KINDS]))
+
+
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each crawled page's URL may be used, and by which rule."""
     return url_filter.judge_urls(read_table(spark, source_dir, "pages"), spark.sql(URL_RULES))
