@@ -5,12 +5,14 @@ one landing file may hold several export files, and an export file's lines may a
 several micro-batches. Every micro-batch first stages its lines in a Parquet table,
 partitioned by the micro-batch id, and then loads the export files that are complete.
 
-An export file counts as complete once `settle_batches` further micro-batches have passed
-without new lines for it, or when the ingest is flushed at the end of the input
-(`flush_delivery_ingest`). A small arrivals index (one row per file and micro-batch) decides
-this, so a micro-batch never scans the staged lines of files that are not ready. Complete files go through the same load as the batch job:
-parsing, whole-file rejection, skipping of committed files, dynamic partition overwrite, and
-start and finish rows in the load log.
+A file's own lines don't tell when it is complete, so the caller says so: `finished` names the
+files whose lines have all landed, and the flush at the end of the input (`flush_delivery_ingest`)
+takes what is left. Until then a file only waits in the staging table, for however long its lines
+take. A small arrivals index (one row per file and micro-batch) finds its lines again, so a
+micro-batch never scans staged lines of other files. Complete files go through the same load as
+the batch job: parsing, whole-file rejection, skipping of committed files, dynamic partition
+overwrite, and start and finish rows in the load log. Files that loaded nothing (rejected ones,
+or a header alone) are noted as handled and not parsed again.
 
 Restarts: the stream's checkpoint records which landing files were processed; a replayed
 micro-batch rewrites its own staging partition with the same lines, and the load log makes
@@ -21,16 +23,18 @@ place, never duplicated).
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petstar import load as LD
-from petstar.session import path_exists
+from petstar.session import ensure_checkpoint_dir, path_exists
 
 STAGED = "staged_lines"
 ARRIVALS = "arrivals"
+HANDLED = "handled_files"
 
 
 def _staged_dir(target_dir: str) -> str:
@@ -51,26 +55,25 @@ def _overwrite_batch(df: DataFrame, batch_id: int, path: str) -> None:
     )
 
 
-def _uncommitted_lines(spark: SparkSession, target_dir: str, prior_log: DataFrame, up_to_batch: int | None,
-                       settle_batches: int) -> DataFrame:
-    """Staged lines of export files that are complete and not yet committed, one copy per line.
-
-    Completeness is decided on the small arrivals index (one row per file and micro-batch);
-    the lines are then read only from the staging partitions that hold those files.
-    """
-    arrivals = spark.read.parquet(_arrivals_dir(target_dir))
-    if up_to_batch is not None:
-        arrivals = arrivals.filter(F.col("arrival_batch") <= up_to_batch)
+def _open_files(spark: SparkSession, target_dir: str, prior_log: DataFrame) -> DataFrame:
+    """`file_name` and `arrival_batch` of staged files that are neither committed nor handled."""
+    arrivals = spark.read.schema("file_name string, arrival_batch bigint").parquet(os.path.join(target_dir, ARRIVALS))
     log = LD.read_log(spark, prior_log, os.path.join(target_dir, "load_log"))
-    committed = log.filter(F.col("finished_at").isNotNull()).select("file_name").distinct()
-    open_arrivals = arrivals.join(committed, "file_name", "left_anti")
-    if up_to_batch is not None:
-        last = open_arrivals.groupBy("file_name").agg(F.max("arrival_batch").alias("_last"))
-        settled = last.filter(F.col("_last") <= up_to_batch - settle_batches).select("file_name")
-        open_arrivals = open_arrivals.join(settled, "file_name", "left_semi")
-    staged = spark.read.parquet(_staged_dir(target_dir))
-    lines = staged.join(open_arrivals, ["file_name", "arrival_batch"], "left_semi")
-    return lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
+    done = log.filter(F.col("finished_at").isNotNull()).select("file_name")
+    handled = os.path.join(target_dir, HANDLED)
+    if path_exists(spark, handled):
+        done = done.union(spark.read.schema("file_name string").parquet(handled))
+    return arrivals.join(done.distinct(), "file_name", "left_anti")
+
+
+def _load_files(spark: SparkSession, files: DataFrame, prior_log: DataFrame, manifest: DataFrame, target_dir: str) -> None:
+    """Load the staged `files` (`file_name`, `arrival_batch`), one copy per line, and note them as handled."""
+    staged = spark.read.schema("file_name string, line_no bigint, line string, arrival_batch bigint").parquet(os.path.join(target_dir, STAGED))
+    lines = staged.join(files, ["file_name", "arrival_batch"], "left_semi")
+    # The list is fixed before the load, whose log would change what is still open.
+    names = files.select("file_name").distinct().checkpoint()
+    LD.load_delivery(spark, lines.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"]), prior_log, manifest, target_dir)
+    names.write.mode("append").parquet(os.path.join(target_dir, HANDLED))
 
 
 def start_delivery_ingest(
@@ -80,19 +83,26 @@ def start_delivery_ingest(
     manifest: DataFrame,
     target_dir: str,
     checkpoint_dir: str,
-    settle_batches: int = 1,
+    finished: Callable[[], DataFrame] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the ingest of `lines_stream` into `target_dir`; returns the running query."""
+    """Start the ingest of `lines_stream` into `target_dir`; returns the running query.
+
+    `finished` is called in every micro-batch for the names (`file_name`) of export files that
+    have landed completely, such as those a sender has marked. Without it files are loaded by
+    the flush alone.
+    """
+    ensure_checkpoint_dir(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("file_name", "line_no", "line")
         _overwrite_batch(lines, batch_id, _staged_dir(target_dir))
-        _overwrite_batch(spark.read.parquet(_staged_dir(target_dir)).filter(F.col("arrival_batch") == batch_id)
-                         .select("file_name").distinct(), batch_id, _arrivals_dir(target_dir))
-        ready = _uncommitted_lines(spark, target_dir, prior_log, batch_id, settle_batches)
-        LD.load_delivery(spark, ready, prior_log, manifest, target_dir)
+        _overwrite_batch(lines.select("file_name").distinct(), batch_id, _arrivals_dir(target_dir))
+        if finished is not None:
+            ready = _open_files(spark, target_dir, prior_log).join(finished().select("file_name").distinct(), "file_name", "left_semi")
+            if not ready.isEmpty():
+                _load_files(spark, ready, prior_log, manifest, target_dir)
 
     writer = lines_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
     if processing_time is not None:
@@ -103,9 +113,10 @@ def start_delivery_ingest(
 
 
 def flush_delivery_ingest(spark: SparkSession, prior_log: DataFrame, manifest: DataFrame, target_dir: str) -> None:
-    """At the end of the input: load every staged export file that is not committed yet."""
+    """At the end of the input: load every staged export file that is still open."""
     if path_exists(spark, _arrivals_dir(target_dir)):
-        LD.load_delivery(spark, _uncommitted_lines(spark, target_dir, prior_log, None, 0), prior_log, manifest, target_dir)
+        ensure_checkpoint_dir(spark)
+        _load_files(spark, _open_files(spark, target_dir, prior_log), prior_log, manifest, target_dir)
 
 
 def ingested_records(spark: SparkSession, target_dir: str) -> DataFrame:
