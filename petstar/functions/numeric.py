@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 
 def decimal_avg(total: Column, count: Column, scale: int = 2) -> Column:
-    """Average from an exact decimal sum and a count, rounded half-up, as decimal(15,scale).
+    """Average from an exact decimal sum and a count, rounded half away from zero, as decimal(15,scale).
 
-    Dividing the exact sum keeps the rounding exact, where `round(avg(x), 2)` would first round
-    to six places. Null when the count is zero.
+    Worked out in whole units of the last place, so no earlier rounding gets in the way. Null when
+    the count is zero.
     """
-    quotient = F.try_divide(total.cast("decimal(38,2)"), F.nullif(count, F.lit(0)))
-    return F.round(quotient, scale).cast(f"decimal(15,{scale})")
+    # Twice the sum over twice the count, plus one half, cut off to a whole number.
+    units = F.abs(total.cast("decimal(28,2)") * F.lit(2 * 10**scale)).cast("decimal(36,0)")
+    number = F.nullif(count, F.lit(0)).cast("decimal(19,0)")
+    whole = F.call_function("div", units + number, number * 2)
+    return (F.signum(total).cast("int") * whole * F.lit(f"1e-{scale}").cast(f"decimal({scale + 1},{scale})")).cast(f"decimal(15,{scale})")
 
 
 def safe_corr(x: Column, y: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.dates import parse_us_date
+from petstar.plans.quality import normalized_email
 from petstar.session import ensure_checkpoint_dir
 
 
@@ -147,23 +148,20 @@ def customer_identity_clusters(flat: DataFrame) -> DataFrame:
     longest chain of links; there is no cap, so every component is complete); each round is
     checkpointed so lineage stays short. Every step is a grouped aggregate or an equi-join on link keys.
     """
-    def norm(c: str):
-        return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
-
     records = (
         flat.filter(F.col("customer_email").isNotNull())
         .select("customer_first_name", "customer_last_name", "customer_email", "customer_postal_code")
         .distinct()
     )
     name_key = F.when(
-        norm("customer_first_name").isNotNull() & norm("customer_last_name").isNotNull() & norm("customer_postal_code").isNotNull(),
-        F.concat_ws("\u0001", norm("customer_first_name"), norm("customer_last_name"), norm("customer_postal_code")),
+        normalized_email("customer_first_name").isNotNull() & normalized_email("customer_last_name").isNotNull() & normalized_email("customer_postal_code").isNotNull(),
+        F.concat_ws("\u0001", normalized_email("customer_first_name"), normalized_email("customer_last_name"), normalized_email("customer_postal_code")),
     )
     spark = flat.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = records.select(
         "*",
-        norm("customer_email").alias("_ekey"),
+        normalized_email("customer_email").alias("_ekey"),
         name_key.alias("_nkey"),
     ).withColumn("_label", F.col("_ekey")).checkpoint(eager=True)
     while True:

@@ -77,8 +77,11 @@ def price_mismatch_rows(flat: DataFrame) -> DataFrame:
 
 
 def normalized_email(column: str = "customer_email"):
-    """Email with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(F.col(column), r"^\s+|\s+$", ""))
+    """Email with surrounding white space removed and every letter lower-cased by itself."""
+    trimmed = F.regexp_replace(F.col(column), r"^\s+|\s+$", "")
+    # `lower` would turn a dotted capital I into two characters, and a capital sigma at the end
+    # of a word into another letter than elsewhere.
+    return F.lower(F.translate(trimmed, "\u0130\u03a3", "i\u03c3"))
 
 
 def email_variant_collisions(flat: DataFrame) -> DataFrame:
