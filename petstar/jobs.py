@@ -7,7 +7,6 @@ and marts are built and written once per session and source, then shared by the
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +18,11 @@ from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import customers as CU
 from petstar.plans import delivery as PD
-from petstar.plans import incremental as INC
 from petstar.plans import models as MD
 from petstar.plans import quality as Q
 from petstar.plans import star as S
 from petstar.plans import views as V
-from petstar.session import source_lake
+from petstar.session import new_output, source_lake
 from petstar.schemas import FLAT_SCHEMA
 from petstar.sources import delivery as DV
 from petstar.sources import jdbc as JD
@@ -273,7 +271,7 @@ def fact_year_partitioned_write(spark: SparkSession, source_dir: str) -> DataFra
     """Write the fact partitioned by sale year (null dates in their own partition); rows per partition."""
     fact = lake.star_of(spark, source_dir)["fact_sales"]
     year = F.floor(F.col("date_key") / 10000).cast("int")
-    path = os.path.join(source_lake(spark, source_dir), "fact_sales_by_year")
+    path = new_output(spark, source_dir, "fact_sales_by_year")
     written = lake.write_table(fact.withColumn("year", year), path, partition_by=["year"])
     return written.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
 
@@ -313,7 +311,7 @@ def flat_exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def flat_deduplicated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the flat table without exact repeats and return the written table."""
-    path = os.path.join(source_lake(spark, source_dir), "flat_deduplicated")
+    path = new_output(spark, source_dir, "flat_deduplicated")
     return lake.write_table(Q.flat_deduplicated(read_flat(spark, source_dir)), path)
 
 
@@ -324,9 +322,8 @@ def flat_null_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def sale_date_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write quarantined rows and the clean remainder as two tables; return the quarantined rows."""
     flat = read_flat(spark, source_dir)
-    base = source_lake(spark, source_dir)
-    lake.write_table(Q.sale_date_clean(flat), os.path.join(base, "flat_clean_dates"))
-    return lake.write_table(Q.sale_date_quarantine(flat), os.path.join(base, "flat_quarantine"))
+    lake.write_table(Q.sale_date_clean(flat), new_output(spark, source_dir, "flat_clean_dates"))
+    return lake.write_table(Q.sale_date_quarantine(flat), new_output(spark, source_dir, "flat_quarantine"))
 
 
 def price_mismatch_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,7 +356,7 @@ def customer_attribute_changes(spark: SparkSession, source_dir: str) -> DataFram
 def customer_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the merged customer dimension and return it with each row's action."""
     merged = CU.customer_dim_upsert(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
-    return lake.write_table(merged, os.path.join(source_lake(spark, source_dir), "customer_dim_merged"))
+    return lake.write_table(merged, new_output(spark, source_dir, "customer_dim_merged"))
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,18 +393,17 @@ def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 # CSV delivery ------------------------------------------------------------------------
 
 
-def _delivery_dir(spark: SparkSession, source_dir: str) -> str:
-    return os.path.join(source_lake(spark, source_dir), "delivery")
+def run_delivery_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> LD.LoadResult:
+    """Load the delivery of `source_dir` into `target_dir`, by default the standing folder for this source.
 
-
-def run_delivery_load(spark: SparkSession, source_dir: str) -> LD.LoadResult:
-    """Load the delivery of `source_dir` (idempotent: committed files are skipped on a rerun)."""
+    Files that an earlier run has committed there are skipped. One load at a time may write to a folder.
+    """
     return LD.load_delivery(
         spark,
         read_table(spark, source_dir, "sales_csv_lines"),
         read_table(spark, source_dir, "loaded_files"),
         read_table(spark, source_dir, "delivery_manifest"),
-        _delivery_dir(spark, source_dir),
+        target_dir or os.path.join(source_lake(spark, source_dir), "delivery"),
     )
 
 
@@ -416,11 +412,10 @@ def _parsed_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the delivery and return the flat-table rows of every accepted file that earlier
-    runs had not committed: file_name, record_no and the 50 flat columns."""
-    result = run_delivery_load(spark, source_dir)
-    accepted = DV.accepted_records(result.parsed, read_table(spark, source_dir, "loaded_files"))
-    return LD.loaded_records(spark, _delivery_dir(spark, source_dir), accepted.select("file_name").distinct())
+    """Load the delivery into a new table and return the rows of every accepted file that the
+    runs in `loaded_files` had not committed: file_name, record_no and the 50 flat columns."""
+    target = new_output(spark, source_dir, "delivery_load")
+    return LD.loaded_records(spark, target, run_delivery_load(spark, source_dir, target).loaded_files)
 
 
 def csv_import_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -459,30 +454,15 @@ def product_pair_affinity(spark: SparkSession, source_dir: str, min_baskets: int
 
 
 def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Append the accepted delivery records to the star built from the flat table.
-
-    The updated dimensions, the new fact rows and the list of appended records are written
-    under the lake's `star_increment` folder; the new fact rows are returned.
-    """
-    star = lake.star_of(spark, source_dir)
-    out = os.path.join(source_lake(spark, source_dir), "star_increment")
-    # The new records feed six dimension and fact plans: parse them once into a table.
-    accepted = lake.write_table(
-        DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files")),
-        os.path.join(out, "new_records"),
-    )
-    inc = INC.append_delivery(star, accepted)
-    outputs = {**inc.dimensions, "appended_records": inc.lineage, "fact_sales_new": inc.new_facts}
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        written = {name: pool.submit(lake.write_table, df, os.path.join(out, name)) for name, df in outputs.items()}
-        results = {name: future.result() for name, future in written.items()}
-    return results["fact_sales_new"]
+    """Append the accepted delivery records to the star and return the new fact rows; none the second time."""
+    records = DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files"))
+    return lake.grow_star(spark, source_dir, records)
 
 
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the versioned customer history and return it."""
     history = CU.customer_history_scd2(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
-    return lake.write_table(history, os.path.join(source_lake(spark, source_dir), "customer_history"))
+    return lake.write_table(history, new_output(spark, source_dir, "customer_history"))
 
 
 # External databases (need a reachable JDBC database) ---------------------------------

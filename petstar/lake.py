@@ -2,7 +2,9 @@
 
 The star and marts are written as Parquet tables under the lake folder and read back,
 so every later query starts from compact columnar files with file-size statistics, and
-a lost executor never forces a recompute of the joins that produced them.
+a lost executor never forces a recompute of the joins that produced them. Every build writes
+to a folder of its own, so runs side by side don't disturb each other, and tables that are
+still being read stay as they are.
 """
 
 from __future__ import annotations
@@ -13,31 +15,29 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from petstar.plans import marts as M
 from petstar.operators.joins import size_bound
+from petstar.plans import incremental as INC
+from petstar.plans import marts as M
 from petstar.plans import star as S
 from petstar.schemas import MART_TABLES, STAR_TABLES
-from petstar.session import source_lake
+from petstar.session import modified_at, new_output
 from petstar.sources.tables import read_flat
 
 _LOCK = threading.RLock()
-_BUILT: dict[tuple[str, str, str], dict[str, DataFrame]] = {}
+_BUILT: dict[tuple, dict[str, DataFrame]] = {}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite the Parquet table at `path` with `df` and return it read back."""
-    writer = df.write.mode("overwrite")
+    """Write `df` as a new Parquet table at `path` and return it read back."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None) -> dict[str, DataFrame]:
-    """Build the six dimensions and the fact from `flat`, write them under `out_dir`, return them read back.
-
-    Rerunning replaces every table (overwrite), so counts and keys stay the same.
-    """
+    """Build the six dimensions and the fact from `flat`, write them under the new folder `out_dir`, return them read back."""
     builders = {
         "dim_customer": S.dim_customer,
         "dim_seller": S.dim_seller,
@@ -74,7 +74,7 @@ def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None
 
 
 def build_marts(star: dict[str, DataFrame], out_dir: str, broadcast_limit: int | None = None) -> dict[str, DataFrame]:
-    """Build rep1..rep6 from the star, write them under `out_dir`, return them read back."""
+    """Build rep1..rep6 from the star, write them under the new folder `out_dir`, return them read back."""
     fact = star["fact_sales"]
     plans = {
         "rep1": M.mart_product_sales(fact, star["dim_product"], broadcast_limit),
@@ -89,8 +89,14 @@ def build_marts(star: dict[str, DataFrame], out_dir: str, broadcast_limit: int |
         return {name: futures[name].result() for name in MART_TABLES}
 
 
+def _key(spark: SparkSession, source_dir: str, kind: str) -> tuple:
+    """Names a build of this session; another one is made when the source table has changed."""
+    flat = os.path.join(source_dir, "pet_sales_flat.parquet")
+    return spark.sparkContext.applicationId, source_dir, modified_at(spark, flat), kind
+
+
 def _memo(spark: SparkSession, source_dir: str, kind: str, build) -> dict[str, DataFrame]:
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), kind)
+    key = _key(spark, source_dir, kind)
     with _LOCK:
         if key not in _BUILT:
             _BUILT[key] = build()
@@ -98,13 +104,39 @@ def _memo(spark: SparkSession, source_dir: str, kind: str, build) -> dict[str, D
 
 
 def rebuild_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Build and write the star of `source_dir` again, replacing the tables and the session's copy."""
-    out = os.path.join(source_lake(spark, source_dir), "star")
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir), "star")
+    """Build and write the star of `source_dir` again; later jobs of the session use the new tables."""
+    built = build_star(read_flat(spark, source_dir), new_output(spark, source_dir, "star"))
     with _LOCK:
-        _BUILT[key] = build_star(read_flat(spark, source_dir), out)
-        _BUILT.pop(key[:2] + ("marts",), None)
-        return _BUILT[key]
+        for kind in ("marts", "grown"):
+            _BUILT.pop(_key(spark, source_dir, kind), None)
+        _BUILT[_key(spark, source_dir, "star")] = built
+    return built
+
+
+def grow_star(spark: SparkSession, source_dir: str, records: DataFrame) -> DataFrame:
+    """Add delivery `records` to the star of `source_dir` and return the new fact rows.
+
+    The session's grown star keeps what earlier calls added, and a record that it holds already
+    is skipped. The star built from the flat table alone stays as it is.
+    """
+    out = new_output(spark, source_dir, "star_increment")
+    with _LOCK:
+        held = _memo(spark, source_dir, "grown", lambda: dict(star_of(spark, source_dir)))
+        # The new records feed six dimension and fact plans: write them once.
+        staged = write_table(records, os.path.join(out, "new_records"))
+        grown = INC.append_delivery(held, staged, held.get("appended_records"))
+        outputs = {**grown.dimensions, "appended_records": grown.lineage, "fact_sales": grown.new_facts}
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            futures = {name: pool.submit(write_table, df, os.path.join(out, name)) for name, df in outputs.items()}
+            written = {name: future.result() for name, future in futures.items()}
+        new_facts = written["fact_sales"]
+        _BUILT[_key(spark, source_dir, "grown")] = {**written, "fact_sales": held["fact_sales"].unionByName(new_facts)}
+    return new_facts
+
+
+def grown_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The star of `source_dir` with everything that `grow_star` has added in this session."""
+    return _memo(spark, source_dir, "grown", lambda: dict(star_of(spark, source_dir)))
 
 
 def publish_marts(spark: SparkSession, source_dir: str, database: str = "reports") -> dict[str, DataFrame]:
@@ -113,21 +145,24 @@ def publish_marts(spark: SparkSession, source_dir: str, database: str = "reports
     Re-publishing drops and re-creates each table entry; the data files are those just written.
     """
     marts = marts_of(spark, source_dir)
-    out = os.path.join(source_lake(spark, source_dir), "reports")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name in MART_TABLES:
+    for name, mart in marts.items():
+        folder = _folder(mart)
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=os.path.join(out, name), source="parquet")
+        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=mart.schema)
     return marts
 
 
+def _folder(table: DataFrame) -> str:
+    """The folder that `write_table` has written `table` to."""
+    return table._jdf.queryExecution().analyzed().relation().location().rootPaths().head().toString()
+
+
 def star_of(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Star tables of `source_dir`, built and written on first use in this session."""
-    out = os.path.join(source_lake(spark, source_dir), "star")
-    return _memo(spark, source_dir, "star", lambda: build_star(read_flat(spark, source_dir), out))
+    return _memo(spark, source_dir, "star", lambda: build_star(read_flat(spark, source_dir), new_output(spark, source_dir, "star")))
 
 
 def marts_of(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     """Marts rep1..rep6 of `source_dir`, built and written on first use in this session."""
-    out = os.path.join(source_lake(spark, source_dir), "reports")
-    return _memo(spark, source_dir, "marts", lambda: build_marts(star_of(spark, source_dir), out))
+    return _memo(spark, source_dir, "marts", lambda: build_marts(star_of(spark, source_dir), new_output(spark, source_dir, "reports")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +50,18 @@ def source_lake(spark: SparkSession, source_dir: str) -> str:
     return os.path.join(lake_root(spark), digest)
 
 
+def new_output(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A folder that no other run writes to, for tables derived from `source_dir`."""
+    return os.path.join(source_lake(spark, source_dir), name, uuid.uuid4().hex)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When `path` was last written, in milliseconds."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hadoop_path).getModificationTime()
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_LIMIT_CONF, None)
     return int(value) if value is not None else DEFAULT_BROADCAST_LIMIT
