@@ -120,7 +120,20 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     # Copies of a document repeat its surroundings and make no case of their own.
     pairs = valued.select("_value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(words(F.col("near")))).alias("term"))
     often = pairs.groupBy("_value", "term", "context").agg(F.count(F.lit(1)).alias("n")).groupBy("_value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-    cases = often.filter(F.col("contexts") >= MIN_CONTEXTS).drop("contexts").checkpoint()
+    holders = valued.select("doc_id", "_hash", "_value").distinct().groupBy(F.col("_value").alias("_v")).agg(F.count(F.lit(1)).alias("holders"))
+    beside = F.array_distinct(F.flatten(F.transform("hits", lambda h: words(h["near"]))))
+    least = found.select(F.explode(beside).alias("_t")).groupBy("_t").agg(F.count(F.lit(1)).alias("least"))
+    total = found.count()
+
+    def disclosure(documents: str) -> Column:
+        """1 less what is left to know about the value once the term is seen, out of what there was to know."""
+        left = F.log(F.least(F.lit(1.0), F.col("together") / F.col(documents)))
+        return 1 - left / F.log(F.least(F.lit(0.5), F.col("holders") / F.lit(total)))
+
+    # A term that stands beside many different values is in at least as many documents, which
+    # rules out most common words before they are counted throughout the corpus.
+    cases = often.filter(F.col("contexts") >= MIN_CONTEXTS).join(holders, F.col("_value") == F.col("_v")).join(least, F.col("term") == F.col("_t"))
+    cases = cases.filter(disclosure("least") >= GENERALISE_FROM).select("_value", "term", "together", "holders").checkpoint()
     terms = cases.select(F.col("term").alias("_term")).distinct()
     bound = size_bound(terms)
     if not bound:
@@ -129,12 +142,8 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     if bound <= broadcast_limit(docs.sparkSession):
         terms = F.broadcast(terms)
     usage = spoken.join(terms, F.col("term") == F.col("_term"), "left_semi").groupBy(F.col("term").alias("_term")).agg(F.count(F.lit(1)).alias("documents"))
-    holders = valued.select("doc_id", "_hash", "_value").distinct().groupBy(F.col("_value").alias("_v")).agg(F.count(F.lit(1)).alias("holders"))
-    joined = cases.join(usage, F.col("term") == F.col("_term")).join(holders, F.col("_value") == F.col("_v"))
-    total = found.count()
-    # What is left to know about the value once the term is seen, out of what there was to know.
-    left = F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents"))) / F.log(F.least(F.lit(0.5), F.col("holders") / F.lit(total)))
-    return joined.withColumn("disclosure", 1 - left).filter(F.col("disclosure") >= GENERALISE_FROM).select("_value", "term", "disclosure")
+    told = cases.join(usage, F.col("term") == F.col("_term")).withColumn("disclosure", disclosure("documents"))
+    return told.filter(F.col("disclosure") >= GENERALISE_FROM).select("_value", "term", "disclosure")
 
 
 def _exposed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -177,8 +186,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
         places = F.transform(occurrences(F.col("text"), F.col(pattern)), lambda s: F.struct(s["start"], F.lit(len(KINDS)).alias("rank"), s["stop"], F.lit("term").alias("kind"), s["value"], s["near"]))
         return F.coalesce(places.cast(term), F.array().cast(term))
 
-    texts = docs.select("doc_id", "text").distinct()
-    extra = texts.join(_small(exposed), _same_row(texts, F.xxhash64("text"), exposed)).select("_id", "_text", F.concat(of("_general"), of("_removed")).alias("terms")).checkpoint()
+    texts = docs.select("doc_id", "text")
+    placed = texts.join(_small(exposed), _same_row(texts, F.xxhash64("text"), exposed)).select("_id", "_text", F.concat(of("_general"), of("_removed")).alias("terms"))
+    extra = placed.dropDuplicates(["_id", "_text"]).checkpoint()
     all_hits = F.array_sort(F.concat("hits", F.coalesce("terms", F.array().cast(term))))
     joined = found.join(_small(extra), _same_row(found, F.col("_hash"), extra), "left")
     return joined.select("doc_id", F.transform(all_hits, lambda h: F.struct(h["kind"], h["start"], h["stop"])).alias("spans"))
