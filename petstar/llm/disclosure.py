@@ -134,15 +134,12 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     # rules out most common words before they are counted throughout the corpus.
     cases = often.filter(F.col("contexts") >= MIN_CONTEXTS).join(holders, F.col("_value") == F.col("_v")).join(least, F.col("term") == F.col("_t"))
     cases = cases.filter(disclosure("least") >= GENERALISE_FROM).select("_value", "term", "together", "holders").checkpoint()
-    terms = cases.select(F.col("term").alias("_term")).distinct()
-    bound = size_bound(terms)
-    if not bound:
+    if cases.isEmpty():
         return cases.select("_value", "term", F.lit(0.0).alias("disclosure"))
-    spoken = docs.select(F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-    if bound <= broadcast_limit(docs.sparkSession):
-        terms = F.broadcast(terms)
-    usage = spoken.join(terms, F.col("term") == F.col("_term"), "left_semi").groupBy(F.col("term").alias("_term")).agg(F.count(F.lit(1)).alias("documents"))
-    told = cases.join(usage, F.col("term") == F.col("_term")).withColumn("disclosure", disclosure("documents"))
+    # Counted before the join, so that a common word is one row there and not one for each document.
+    spoken = docs.select(F.explode(F.transform(F.array_distinct(words(F.col("text"))), lambda word: F.xxhash64(word))).alias("_term"))
+    usage = spoken.groupBy("_term").agg(F.count(F.lit(1)).alias("documents"))
+    told = cases.join(usage, F.xxhash64("term") == F.col("_term")).withColumn("disclosure", disclosure("documents"))
     return told.filter(F.col("disclosure") >= GENERALISE_FROM).select("_value", "term", "disclosure")
 
 
