@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Remembered pieces and token pairs per Python worker; beyond it the memory starts afresh.
-MEMO_ENTRIES = 800_000
+MEMO_ENTRIES = 250_000
 # Pieces longer than this many characters are unlikely to recur and are not remembered.
 MEMO_PIECE_CHARS = 40
 
