@@ -14,9 +14,12 @@ import base64
 import hashlib
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -27,6 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_ENTRIES = 250_000
 # Pieces longer than this many characters are unlikely to recur and are not remembered.
 MEMO_PIECE_CHARS = 40
+# Text bytes whose token ids are held at a time.
+PART_BYTES = 4 * 1024 * 1024
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -137,6 +142,15 @@ def _codec(key: str, ranks: dict[bytes, int], pattern: str) -> ByteBpe:
     return _CODECS[key]
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts of about `PART_BYTES` of text; a longer text is a part of its own."""
+    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+    for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]):
+        if start < stop:
+            yield batch.slice(start, stop - start)
+
+
 def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, digests: bool = False) -> DataFrame:
     """Encode every whole text of `docs` and check that decoding gives the text back.
 
@@ -152,28 +166,25 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(key, shared.value, pattern)
-        for batch in batches:
-            counts, first, second = [], [], []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                packed = codec.encode_packed(text)
-                decoded = codec.decode_packed(packed)
-                if decoded != text.encode():
+        for part in (part for batch in batches for part in _parts(batch)):
+            packed, decoded_sha256 = [], []
+            for text in part.column("text"):
+                data = (text.as_py() or "").encode()
+                packed.append(codec.encode_packed(data.decode()))
+                decoded = codec.decode_packed(packed[-1])
+                if decoded != data:
                     raise ValueError("decoded bytes differ from the text")
-                counts.append(len(packed) // 4)
                 if digests:
-                    first.append(hashlib.sha256(packed).hexdigest())
-                    second.append(hashlib.sha256(decoded).hexdigest())
-                else:
-                    first.append(array("i", packed).tolist())
-            columns = [batch.column("doc_id"), pa.array(counts, pa.int64())]
+                    decoded_sha256.append(hashlib.sha256(decoded).hexdigest())
+            counts = np.array([len(ids) // 4 for ids in packed], np.int64)
+            columns = {"doc_id": part.column("doc_id"), "n_tokens": pa.array(counts)}
             if digests:
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(first, pa.string()), pa.array(second, pa.string())],
-                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-                )
+                columns["ids_sha256"] = pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+                columns["decoded_sha256"] = pa.array(decoded_sha256, pa.string())
             else:
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(first, pa.list_(pa.int32()))], ["doc_id", "n_tokens", "ids"])
+                ids = pa.array(np.frombuffer(b"".join(packed), "<i4"))
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), ids)
+            yield pa.RecordBatch.from_pydict(columns)
 
     kept = docs.select("doc_id", "text")
     id_type = kept.schema["doc_id"].dataType.simpleString()
