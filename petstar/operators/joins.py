@@ -11,6 +11,8 @@ from petstar.session import broadcast_limit
 
 # A natural key holding more than this share of the probe rows is treated as hot.
 HOT_KEY_SHARE = 0.001
+# Tasks over which the probe rows of a hot key, or without a complete key, are spread.
+HOT_KEY_PARTS = 64
 # Fixed per-row overhead added to the measured key bytes when sizing a broadcast.
 ROW_OVERHEAD_BYTES = 48
 
@@ -34,16 +36,18 @@ def lookup_join(
     keep: list[str],
     limit: int | None = None,
     lookup_bytes: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """`probe LEFT JOIN lookup ON probe.a = lookup.b AND ...`, adding the `keep` columns of `lookup`.
 
     Plain equality: a null in any probe key never matches. A probe row matching k lookup rows
     appears k times. The lookup side is broadcast only when its measured size is under the
-    budget. Otherwise the probe is split three ways so no task receives a hot key's rows:
-    rows with a null key skip the join entirely, rows of hot keys (each holding more than
-    0.1% of the probe) meet a broadcast of just their lookup rows, and the rest shuffle-join.
+    budget. Otherwise both sides are shuffled by key and a salt: the probe rows of a hot key
+    (more than 0.1% of the rows) are dealt over `HOT_KEY_PARTS` salts and meet a copy of their
+    lookup rows in each, and rows with a null key are dealt out the same way.
     `lookup_bytes`, when the caller measured it already (`size_bound` of the lookup's key and
-    kept columns), saves measuring again.
+    kept columns), saves measuring again. Hot keys are counted in `keys_from`, by default the
+    probe; where joins follow one another, the table that they all start from keeps the plan small.
     """
     spark = probe.sparkSession
     limit = broadcast_limit(spark) if limit is None else limit
@@ -58,28 +62,22 @@ def lookup_join(
         return probe.join(F.broadcast(renamed), cond, "left").select(*out_cols)
 
     probe_keys = [a for a, _ in pairs]
-    complete = reduce(lambda x, y: x & y, [F.col(a).isNotNull() for a in probe_keys])
-    nulls = probe.filter(~complete).select(*probe.columns, *[F.lit(None).cast(narrow.schema[c].dataType).alias(c) for c in keep])
-    keyed = probe.filter(complete)
+    keys = (probe if keys_from is None else keys_from).select(*probe_keys).dropna()
+    threshold = max(int(keys.count() * HOT_KEY_SHARE), 1)
+    # At most 1 / HOT_KEY_SHARE keys are hot, so `hot` can be broadcast whatever the data size.
+    counted = keys.groupBy(*probe_keys).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > threshold)
+    hot = F.broadcast(counted.select(*[F.col(a).alias(f"_hot_{a}") for a in probe_keys], F.lit(True).alias("_hot")))
 
-    total = keyed.count()
-    threshold = max(int(total * HOT_KEY_SHARE), 1)
-    hot = (
-        keyed.groupBy(*probe_keys).count().filter(F.col("count") > threshold).drop("count")
+    probe_hot = reduce(lambda x, y: x & y, [F.col(a) == F.col(f"_hot_{a}") for a in probe_keys])
+    incomplete = reduce(lambda x, y: x | y, [F.col(a).isNull() for a in probe_keys])
+    # The salt comes from the row itself, so a task that runs again deals its rows out alike.
+    dealt = F.pmod(F.xxhash64(*probe.columns), F.lit(HOT_KEY_PARTS)).cast("int")
+    salted = probe.join(hot, probe_hot, "left").select(
+        *probe.columns, F.when(F.col("_hot") | incomplete, dealt).otherwise(0).alias("_salt")
     )
-    # At most 1 / HOT_KEY_SHARE hot keys exist, so `hot` is bounded whatever the data size.
-    hot_cond = reduce(lambda x, y: x & y, [F.col(a) == F.col(f"_hot_{a}") for a in probe_keys])
-    hot_named = hot.select(*[F.col(a).alias(f"_hot_{a}") for a in probe_keys])
-    hot_lookup = renamed.join(
-        F.broadcast(hot_named),
-        reduce(lambda x, y: x & y, [F.col(f"_lk_{b}") == F.col(f"_hot_{a}") for a, b in pairs]),
-        "left_semi",
+    lookup_hot = reduce(lambda x, y: x & y, [F.col(f"_lk_{b}") == F.col(f"_hot_{a}") for a, b in pairs])
+    last = F.when(F.col("_hot"), HOT_KEY_PARTS - 1).otherwise(0)
+    copied = renamed.join(hot, lookup_hot, "left").select(
+        *renamed.columns, F.explode(F.sequence(F.lit(0), last)).alias("_lk_salt")
     )
-    if size_bound(hot_lookup) > limit:
-        # Hot keys with too many lookup rows: leave the split to adaptive skew-join handling.
-        return probe.join(renamed, cond, "left").select(*out_cols)
-    hot_rows = keyed.join(F.broadcast(hot_named), hot_cond, "left_semi")
-    cold_rows = keyed.join(F.broadcast(hot_named), hot_cond, "left_anti")
-    hot_joined = hot_rows.join(F.broadcast(hot_lookup), cond, "left").select(*out_cols)
-    cold_joined = cold_rows.join(renamed, cond, "left").select(*out_cols)
-    return nulls.unionByName(hot_joined).unionByName(cold_joined)
+    return salted.join(copied, cond & (F.col("_salt") == F.col("_lk_salt")), "left").select(*out_cols)

@@ -246,7 +246,7 @@ def fact_sales(
     joined = probe
     for name, dim in dims.items():
         pairs, _, fact_key = FACT_LOOKUPS[name]
-        joined = lookup_join(joined, fact_lookup(name, dim), pairs, [fact_key], broadcast_limit, sizes.get(name))
+        joined = lookup_join(joined, fact_lookup(name, dim), pairs, [fact_key], broadcast_limit, sizes.get(name), keys_from=flat)
     return joined.select(
         F.monotonically_increasing_id().alias("sales_key"),
         "customer_key",

@@ -82,7 +82,7 @@ def test_marts_reconcile_with_fact(spark, data_dir, scale):
 
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_fact_without_broadcast_matches_reference(spark, data_dir, scratch, limit):
-    """Lookups too large to broadcast: hot keys split off (limit 10 kB) or a plain shuffle join (0)."""
+    """Some lookups (limit 10 kB) or all of them (0) are too large to broadcast and joined by key and salt."""
     from petstar import lake
     from petstar.sources.tables import read_flat
 
@@ -90,3 +90,17 @@ def test_fact_without_broadcast_matches_reference(spark, data_dir, scratch, limi
     star = lake.build_star(read_flat(spark, source), os.path.join(scratch, f"star_limit_{limit}"), broadcast_limit=limit)
     assert_same(star["fact_sales"].drop("sales_key"), duck(source), R.with_star(
         "SELECT customer_key, seller_key, product_key, store_key, supplier_key, date_key, quantity, total_price FROM fact_sales"))
+
+
+def test_shuffled_lookups_add_a_fixed_number_of_scans(spark, data_dir):
+    """Each further lookup above the broadcast budget reads the probe's source as often as the one before."""
+    from petstar.operators.joins import lookup_join
+
+    rows = spark.read.parquet(os.path.join(data_dir, "sf0.001", "pet_sales_flat.parquet")).select("customer_email", "seller_email")
+    lookup = spark.createDataFrame([("nobody@here.example", 1)], "email string, key int")
+    joined, scans = rows, []
+    for n in range(4):
+        joined = lookup_join(joined, lookup.withColumnRenamed("key", f"key_{n}"), [("customer_email", "email")], [f"key_{n}"], 0, keys_from=rows)
+        scans.append(joined._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+    assert len({b - a for a, b in zip(scans, scans[1:])}) == 1
+    assert joined.count() == rows.count()
