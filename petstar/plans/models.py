@@ -42,8 +42,9 @@ def monthly_revenue_forecast(flat: DataFrame, horizon: int = 3) -> DataFrame:
 
     History = monthly revenue per store country over parsed sale dates. The trend is an
     ordinary least-squares line over the month index, fitted with grouped moment aggregates
-    (one row per country and month in, one row per country out). Months without sales count as
-    zero revenue between a country's first and last month.
+    (one row per country and month in, one row per country out). Every history ends with the
+    latest month of the whole table, and months without sales count as zero revenue, so a
+    country that has stopped selling is forecast for the same months as the others.
     """
     monthly = (
         flat.select(
@@ -57,12 +58,14 @@ def monthly_revenue_forecast(flat: DataFrame, horizon: int = 3) -> DataFrame:
     )
     idx = (F.year("month") * 12 + F.month("month") - 1).cast("double")
     points = monthly.select("store_country", idx.alias("t"), F.coalesce("revenue", F.lit(0.0)).alias("y"))
-    # Zero-revenue months inside a country's span enter as points with y = 0.
-    span = points.groupBy("store_country").agg(F.min("t").alias("t0"), F.max("t").alias("t1"))
-    moments = points.groupBy("store_country").agg(
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty")
+    latest = points.agg(F.max("t")).first()[0]
+    # Months without sales enter as points with y = 0, which add nothing to these sums.
+    fit = points.groupBy("store_country").agg(
+        F.min("t").alias("t0"),
+        F.lit(latest).cast("double").alias("t1"),
+        F.sum("y").alias("sy"),
+        F.sum(F.col("t") * F.col("y")).alias("sty"),
     )
-    fit = span.join(moments, "store_country", "left")
     n = F.col("t1") - F.col("t0") + 1
     # Sums of t and t^2 over the full span t0..t1 in closed form.
     st = n * (F.col("t0") + F.col("t1")) / 2
@@ -88,7 +91,8 @@ def monthly_revenue_forecast(flat: DataFrame, horizon: int = 3) -> DataFrame:
 def customer_segments_kmeans(flat: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster customers (non-null email) by log spend, sale days, recency and pet type with k-means.
 
-    Features are standardised; pet type is one-hot encoded. Spark ML's k-means runs
+    Features are standardised; pet type, the one of most sale days, is one-hot encoded. Spend may
+    be negative (returns): its logarithm keeps the sign. Spark ML's k-means runs
     distributed (k-means|| initialisation, per-partition partial sums each iteration).
     """
     from pyspark.ml import Pipeline
@@ -109,7 +113,7 @@ def customer_segments_kmeans(flat: DataFrame, k: int = 4, seed: int = 7) -> Data
         F.coalesce(F.sum("_spent"), F.lit(0)).cast("double").alias("spend"),
         F.count("day").cast("double").alias("frequency"),
         F.max("day").alias("_last"),
-        F.max("_pet").alias("pet_type"),
+        F.mode("_pet", True).alias("pet_type"),
     )
     as_of = F.lit(latest) if latest is not None else F.current_date()
     feats = customers.select(
@@ -118,7 +122,7 @@ def customer_segments_kmeans(flat: DataFrame, k: int = 4, seed: int = 7) -> Data
         "frequency",
         F.coalesce(F.datediff(as_of, "_last"), F.lit(9999)).cast("double").alias("recency_days"),
         F.coalesce("pet_type", F.lit("unknown")).alias("pet_type"),
-        F.log1p("spend").alias("log_spend"),
+        (F.signum("spend") * F.log1p(F.abs("spend"))).alias("log_spend"),
     )
     ensure_checkpoint_dir(flat.sparkSession)
     feats = feats.checkpoint(eager=True)

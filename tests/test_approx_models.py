@@ -9,6 +9,7 @@ import os
 import pytest
 
 from petstar import jobs
+from petstar.plans import models as MD
 from petstar.plans import reference_sql as R
 from tests.compare import assert_same, duck
 
@@ -126,8 +127,9 @@ def test_forecast_matches_least_squares(spark, data_dir):
     for country, t, y in rows:
         series.setdefault(country, {})[t] = float(y or 0.0)
     got = {(r.store_country, r.step): r for r in jobs.monthly_revenue_forecast(spark, source).collect()}
+    latest = max(t for points in series.values() for t in points)
     for country, points in series.items():
-        ts = np.arange(min(points), max(points) + 1, dtype=float)
+        ts = np.arange(min(points), latest + 1, dtype=float)
         ys = np.array([points.get(int(t), 0.0) for t in ts])
         if len(ts) > 1:
             slope, intercept = np.polyfit(ts, ys, 1)
@@ -143,3 +145,19 @@ def test_forecast_matches_least_squares(spark, data_dir):
 def test_identity_clusters_match_reference(spark, data_dir):
     source = os.path.join(data_dir, "sf0.01")
     assert_same(jobs.customer_identity_clusters(spark, source), duck(source), R.CUSTOMER_IDENTITY_CLUSTERS_SQL)
+
+
+def test_a_country_that_stopped_selling_is_forecast_for_the_coming_months(spark):
+    sales = [("A", "1/5/2023", 10), ("A", "2/5/2023", 10), ("B", "6/1/2024", 5)]
+    flat = spark.createDataFrame(sales, "store_country string, sale_date string, sale_total_price int")
+    months = {(r.store_country, str(r.forecast_month)) for r in MD.monthly_revenue_forecast(flat, horizon=1).collect()}
+    assert months == {("A", "2024-07-01"), ("B", "2024-07-01")}
+
+
+def test_segments_take_negative_spend_and_tell_customers_apart(spark):
+    sales = [(f"big{i}@x.example", "1/1/2024", 90000 + i, "dog") for i in range(5)]
+    sales += [(f"back{i}@x.example", "1/1/2024", -500 - i, "dog") for i in range(5)]
+    flat = spark.createDataFrame(sales, "customer_email string, sale_date string, sale_total_price int, customer_pet_type string")
+    segment = {r.email: r.segment for r in MD.customer_segments_kmeans(flat, k=2).collect()}
+    assert len(segment) == 10
+    assert {segment[f"big{i}@x.example"] for i in range(5)} != {segment[f"back{i}@x.example"] for i in range(5)}
