@@ -573,7 +573,9 @@ _HISTORY_ATTRS = "first_name, last_name, age, country, postal_code, pet_name, pe
 
 CUSTOMER_HISTORY_SCD2_SQL = f"""
 WITH events AS (
-  SELECT DISTINCT email, CAST(NULL AS DATE) AS day, {_HISTORY_ATTRS}, 'prior' AS src FROM customer_dim_prior
+  SELECT email, CAST(NULL AS DATE) AS day, {_HISTORY_ATTRS}, 'prior' AS src FROM customer_dim_prior
+  QUALIFY row_number() OVER (PARTITION BY email ORDER BY customer_id NULLS LAST, first_name NULLS FIRST, last_name NULLS FIRST,
+    age NULLS FIRST, country NULLS FIRST, postal_code NULLS FIRST, pet_name NULLS FIRST, pet_type NULLS FIRST, pet_breed NULLS FIRST) = 1
   UNION ALL
   SELECT DISTINCT customer_email, {us_date("sale_date")}, customer_first_name, customer_last_name, customer_age,
          customer_country, customer_postal_code, customer_pet_name, customer_pet_type, customer_pet_breed, 'sales'
@@ -598,7 +600,8 @@ versions AS (
          any_value(pet_type) AS pet_type, any_value(pet_breed) AS pet_breed, min(day) AS valid_from, min(src) AS source,
          CAST(count(*) FILTER (WHERE src = 'sales') AS BIGINT) AS sale_days
   FROM versioned GROUP BY email, version)
-SELECT email, version, {_HISTORY_ATTRS}, valid_from,
+SELECT (SELECT CAST(min(p.customer_id) AS BIGINT) FROM customer_dim_prior p WHERE p.email IS NOT DISTINCT FROM versions.email) AS customer_id,
+       email, version, {_HISTORY_ATTRS}, valid_from,
        lead(valid_from) OVER (PARTITION BY email ORDER BY version) AS valid_to,
        lead(version) OVER (PARTITION BY email ORDER BY version) IS NULL AS is_current, source, sale_days
 FROM versions"""
