@@ -136,7 +136,7 @@ def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
 
     A basket is a (customer_key, date_key) pair; its products are its distinct product keys.
     Rows fold to distinct (basket, product) first, so repeated lines of the bulk buyer cost
-    nothing. Each basket's products are cut into ceil(k / PAIR_CHUNK) chunks by a hash of the
+    nothing, and products found in fewer than `min_baskets` baskets are left out before pairing. Each basket's products are cut into ceil(k / PAIR_CHUNK) chunks by a hash of the
     product; every product row is replicated once per chunk of the other side and the two
     sides join on (basket, chunk_a, chunk_b). Each pair of a basket meets exactly once, and a
     basket with many products spreads over many tasks instead of landing in one.
@@ -147,6 +147,8 @@ def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
         .select(*basket, "product_key")
         .distinct()
     )
+    common = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("_baskets")).filter(F.col("_baskets") >= min_baskets)
+    items = items.join(common, "product_key", "left_semi")
     size = F.count(F.lit(1)).over(Window.partitionBy(*basket))
     chunks = items.withColumn("_n", F.ceil(size / F.lit(PAIR_CHUNK)).cast("int")).withColumn(
         "_c", F.pmod(F.xxhash64("product_key"), F.col("_n")).cast("int")
