@@ -194,6 +194,10 @@ def fk_null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.fk_null_audit(lake.star_of(spark, source_dir)["fact_sales"])
 
 
+def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.star_key_audit(lake.star_of(spark, source_dir))
+
+
 def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.control_totals(lake.star_of(spark, source_dir)["fact_sales"])
 

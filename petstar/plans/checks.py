@@ -28,6 +28,43 @@ def fk_null_audit(fact: DataFrame) -> DataFrame:
     )
 
 
+# Columns that must name one row each, with the fact column that refers to them.
+STAR_KEYS = [
+    ("dim_customer", "customer_id", "customer_key"),
+    ("dim_seller", "seller_id", "seller_key"),
+    ("dim_product", "product_id", "product_key"),
+    ("dim_store", "store_key", "store_key"),
+    ("dim_supplier", "supplier_key", "supplier_key"),
+    ("dim_date", "date_key", "date_key"),
+    ("dim_date", "full_date", None),
+    ("fact_sales", "sales_key", None),
+]
+
+
+def star_key_audit(star: dict[str, DataFrame]) -> DataFrame:
+    """Per key column of the star: keys held by several rows, rows without a key, and fact rows whose key no row holds.
+
+    Parquet tables enforce no constraints, so this is where a bad build or append shows. Both
+    sides of a join are folded to one row per key first. `unmatched_fact_rows` is null for a
+    column that the fact does not refer to; null foreign keys are `fk_null_audit`'s matter.
+    """
+    parts = []
+    for table, key, fact_key in STAR_KEYS:
+        held = star[table].groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"))
+        unmatched = F.lit(None)
+        if fact_key:
+            used = star["fact_sales"].groupBy(F.col(fact_key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+            held = held.join(used.filter(F.col("_key").isNotNull()), "_key", "full")
+            unmatched = F.coalesce(F.sum(F.when(F.col("_copies").isNull(), F.col("_rows"))), F.lit(0))
+        counts = held.agg(
+            F.count_if(F.col("_key").isNotNull() & (F.col("_copies") > 1)).alias("repeated_keys"),
+            F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_copies"))), F.lit(0)).alias("null_keys"),
+            unmatched.cast("bigint").alias("unmatched_fact_rows"),
+        )
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), *counts.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def control_totals(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),

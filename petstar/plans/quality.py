@@ -8,12 +8,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.dates import parse_us_date
+from petstar.operators.joins import size_bound
 from petstar.schemas import FLAT_COLUMNS, STRING_COLUMNS
+from petstar.session import broadcast_limit, ensure_checkpoint_dir
 
 
 def flat_exact_duplicates(flat: DataFrame) -> DataFrame:
-    """Distinct rows occurring at least twice (all 50 columns, nulls equal), with their copy count."""
-    return flat.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    """Distinct rows occurring at least twice (all 50 columns, nulls equal), with their copy count.
+
+    Row hashes are counted first, so that only rows whose hash repeats are shuffled whole. Where
+    too many hashes repeat to broadcast them, all rows are; the result is the same.
+    """
+    spark = flat.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = flat.withColumn("_hash", F.xxhash64(*FLAT_COLUMNS))
+    hashes = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
+    repeated = hashes.select("_hash").checkpoint()
+    if size_bound(repeated) <= broadcast_limit(spark):
+        rows = rows.join(F.broadcast(repeated), "_hash", "left_semi")
+    return rows.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
 
 
 def flat_deduplicated(flat: DataFrame) -> DataFrame:

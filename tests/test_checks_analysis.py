@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from petstar import jobs
+from petstar import jobs, lake
+from petstar.plans import checks as C
 from petstar.plans import reference_sql as R
 from tests.compare import assert_same, duck
 
@@ -52,6 +54,24 @@ def test_star_build_is_idempotent(spark, data_dir):
         assert df.select(key).distinct().count() == df.count()
 
 
+def test_key_audit_counts_bad_keys(spark, data_dir):
+    star = dict(lake.star_of(spark, os.path.join(data_dir, "sf0.001")))
+    clean = C.star_key_audit(star).collect()
+    assert len(clean) == 8 and not any(r.repeated_keys or r.null_keys or r.unmatched_fact_rows for r in clean)
+
+    # Made-up faults: a store key given twice, one missing, and sales of a store that no row describes.
+    star["dim_store"] = spark.createDataFrame([(1,), (1,), (2,), (None,)], "store_key int")
+    sales = [(1, 1), (2, 2), (3, 9), (4, 9), (5, None)]
+    other_keys = ["customer_key", "seller_key", "product_key", "supplier_key", "date_key"]
+    star["fact_sales"] = spark.createDataFrame(sales, "sales_key bigint, store_key int").withColumns(
+        {name: F.lit(None).cast("int") for name in other_keys}
+    )
+    found = {(r.table_name, r.key_column): tuple(r)[2:] for r in C.star_key_audit(star).collect()}
+    assert found["dim_store", "store_key"] == (1, 1, 2)
+    assert found["fact_sales", "sales_key"] == (0, 0, None)
+    assert found["dim_date", "date_key"] == (0, 0, 0)
+
+
 def test_marts_views_and_verification(spark, data_dir):
     source = os.path.join(data_dir, "sf0.001")
     marts = {r.mart_name: r.row_count for r in jobs.report_marts_build(spark, source).collect()}
