@@ -743,7 +743,8 @@ CSV_REJECTED_FILES_SQL = f"""WITH {_PARSED_CTES},
 reasons AS (
   SELECT p.file_name, p.record_no,
          CASE WHEN NOT r.well_formed THEN
-                   CASE WHEN len(s.fields) <> 50 THEN CAST(len(s.fields) AS VARCHAR) || ' fields' ELSE 'unbalanced quote' END
+                   CASE WHEN (length(s.record) - length(replace(s.record, '"', ''))) % 2 = 1 THEN 'unbalanced quote'
+                        ELSE CAST(len(s.fields) AS VARCHAR) || ' fields' END
               ELSE 'bad value in ' || concat_ws(', ', {", ".join(
                   f"CASE WHEN r.r_{name} IS NOT NULL AND ({_typed_field('r.r_' + name, kind)}) IS NULL THEN '{name}' END"
                   for name, kind in _FLAT_KINDS if kind != "s")}) END AS reason

@@ -139,6 +139,22 @@ def test_unbalanced_quote_is_bad(spark):
     assert not got[1].bad and got[2].bad
 
 
+def test_stray_quote_rejects_a_file_without_gathering_its_lines(spark):
+    # Made-up file: one stray quote early on, then a thousand sound lines.
+    text = [HEADER, ",".join(good_record(1)), ",".join(good_record(2, store_name='stray"'))]
+    text += [",".join(good_record(i)) for i in range(3, 1003)]
+    lines = lines_of(spark, {"stray.csv": text})
+    assert {r.record_no: r.record is None for r in D.assemble_records(lines, block=64).collect()} == {1: False, 2: True}
+    got = {r.record_no: r for r in D.parse_delivery(lines).collect()}
+    assert not got[1].bad and got[2].bad_reason == "unbalanced quote"
+
+
+def test_reason_names_a_quote_inside_an_unquoted_field(spark):
+    # Made-up value whose quotes balance but don't enclose the whole field.
+    lines = lines_of(spark, {"q.csv": [HEADER, ",".join(good_record(1, store_name='a"x,y"b'))]})
+    assert D.parse_delivery(lines).first().bad_reason == "quote inside an unquoted field"
+
+
 def small_delivery(spark):
     ok = physical_lines([good_record(i) for i in range(1, 4)])
     files = {
