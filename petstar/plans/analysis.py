@@ -119,13 +119,6 @@ def monthly_revenue_running_total(rep3: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows_per_year(fact: DataFrame) -> DataFrame:
-    """Rows per sale-year partition of the fact (null year for rows without a date)."""
-    return fact.groupBy(F.floor(F.col("date_key") / 10000).cast("int").alias("year")).agg(
-        F.count(F.lit(1)).alias("row_count")
-    )
-
-
 # Baskets with more distinct products than this are cut into chunks of about this many
 # products, so that no task pairs more than PAIR_CHUNK x PAIR_CHUNK products of one basket.
 PAIR_CHUNK = 512
