@@ -22,8 +22,8 @@ from petstar.session import broadcast_limit, ensure_checkpoint_dir
 
 # Characters on either side of a protected value whose words may give it away.
 CONTEXT_CHARS = 40
-# Different surroundings in which a term has to stand next to a value before it can count as telling.
-MIN_CONTEXTS = 3
+# Different texts in which a term has to stand next to a value before it can count as telling.
+MIN_TEXTS = 3
 # Share of a value's information from which a term is replaced, and from which it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 GENERAL_TERM = "<term>"
@@ -117,9 +117,9 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """
     hits = found.select("doc_id", "_hash", F.explode("hits").alias("hit"))
     valued = hits.select("doc_id", "_hash", F.xxhash64("hit.kind", F.lower("hit.value")).alias("_value"), "hit.near")
-    # Copies of a document repeat its surroundings and make no case of their own.
-    pairs = valued.select("_value", F.xxhash64("near").alias("context"), F.explode(F.array_distinct(words(F.col("near")))).alias("term"))
-    often = pairs.groupBy("_value", "term", "context").agg(F.count(F.lit(1)).alias("n")).groupBy("_value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
+    # Copies of a document make no case of their own; a signature that different documents share does.
+    pairs = valued.select("_value", "_hash", F.explode(F.array_distinct(words(F.col("near")))).alias("term"))
+    often = pairs.groupBy("_value", "term", "_hash").agg(F.count(F.lit(1)).alias("n")).groupBy("_value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
     holders = valued.select("doc_id", "_hash", "_value").distinct().groupBy(F.col("_value").alias("_v")).agg(F.count(F.lit(1)).alias("holders"))
     beside = F.array_distinct(F.flatten(F.transform("hits", lambda h: words(h["near"]))))
     least = found.select(F.explode(beside).alias("_t")).groupBy("_t").agg(F.count(F.lit(1)).alias("least"))
@@ -132,7 +132,7 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     # A term that stands beside many different values is in at least as many documents, which
     # rules out most common words before they are counted throughout the corpus.
-    cases = often.filter(F.col("contexts") >= MIN_CONTEXTS).join(holders, F.col("_value") == F.col("_v")).join(least, F.col("term") == F.col("_t"))
+    cases = often.filter(F.col("texts") >= MIN_TEXTS).join(holders, F.col("_value") == F.col("_v")).join(least, F.col("term") == F.col("_t"))
     cases = cases.filter(disclosure("least") >= GENERALISE_FROM).select("_value", "term", "together", "holders").checkpoint()
     if cases.isEmpty():
         return cases.select("_value", "term", F.lit(0.0).alias("disclosure"))

@@ -74,3 +74,15 @@ def test_telling_terms_go_with_the_value(spark):
     spans = {r.doc_id: [s.kind for s in r.spans] for r in disclosure.personal_spans(docs).collect()}
     assert spans[0].count("email") == 1 and spans[0].count("term") >= 2 and not spans[7]
     assert disclosure.sanitise(docs.filter(F.lit(False))).count() == 0
+
+
+def test_a_signature_shared_word_for_word_is_telling_and_a_copied_document_is_not(spark):
+    rng = random.Random(5)
+    filler = lambda: " ".join(rng.choice(["we", "met", "at", "noon", "and", "spoke", "about", "rain"]) for _ in range(12))
+    signature = "with the kindest regards from all of us, Quillfeather, jq@town.example, call in at any time of the day or night"
+    copied = f"{filler()} Thistlewick, tw@town.example {filler()}"
+    texts = [f"{filler()} {signature} {filler()}" for _ in range(6)] + [copied] * 6 + [filler() for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert all("<email>" in clean[i] and "Quillfeather" not in clean[i] for i in range(6))
+    assert all("<email>" in clean[i] and "Thistlewick" in clean[i] for i in range(6, 12))
