@@ -1,8 +1,8 @@
 """Personal data in texts, and the words around it that would still give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers. Taking these out is
-not enough where other words point at the same person: a name or a job title that is found next to
-one address again and again. How much a term tells about a protected value is estimated from the
+not enough where other words point at the same person: a name or a job title that is found in texts
+with one address again and again. How much a term tells about a protected value is estimated from the
 whole corpus. It is the pointwise mutual information of the two, as a share of all the information
 that the value carries: 1 if the term only ever stands in documents with the value. Telling terms
 are replaced by a general placeholder, and those that tell nearly everything are removed.
@@ -20,10 +20,10 @@ from petstar.llm.license_scan import words
 from petstar.operators.joins import size_bound
 from petstar.session import broadcast_limit, ensure_checkpoint_dir
 
-# Characters on either side of a protected value whose words may give it away.
-CONTEXT_CHARS = 40
-# Different texts in which a term has to stand next to a value before it can count as telling.
+# Different texts in which a term has to stand together with a value before it can count as telling.
 MIN_TEXTS = 3
+# Words in more than this share of the documents are looked up before they are paired with values.
+COMMON_SHARE = 1 / 2000
 # Share of a value's information from which a term is replaced, and from which it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 GENERAL_TERM = "<term>"
@@ -53,7 +53,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", lambda value: F.when(F.length(_digits(value)).between(14, 19), F.call_function("luhn_check", _digits(value))).otherwise(False)),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(10, 15)),
 )
-HIT = "struct<start:bigint,rank:int,stop:bigint,kind:string,value:string,near:string>"
+HIT = "struct<start:bigint,rank:int,stop:bigint,kind:string,value:string>"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -63,12 +63,12 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def _placed(steps: Column) -> Column:
     """Start and stop of matches given with the length of the `gap` before each; `steps` is not empty."""
-    span = "array<struct<start:bigint,stop:bigint,value:string,near:string>>"
+    span = "array<struct<start:bigint,stop:bigint,value:string>>"
 
     def step(done: Column, s: Column) -> Column:
         start = done["at"] + s["gap"]
         stop = start + F.length(s["value"])
-        found = F.struct(start.alias("start"), stop.alias("stop"), s["value"].alias("value"), s["near"].alias("near"))
+        found = F.struct(start.alias("start"), stop.alias("stop"), s["value"].alias("value"))
         return F.struct(stop.alias("at"), F.concat(done["spans"], F.array(found)).alias("spans"))
 
     def stride(done: Column, first: Column, held: Column) -> Column:
@@ -80,15 +80,12 @@ def _placed(steps: Column) -> Column:
 
 
 def occurrences(text: Column, pattern: Column | str) -> Column:
-    """Matches of `pattern` in `text` from left to right: `start` and `stop` (code points), `value`, and `near` (text around it)."""
+    """Matches of `pattern` in `text` from left to right: `start` and `stop` (code points), and `value`."""
     regex = F.lit(pattern) if isinstance(pattern, str) else pattern
 
     def steps(between: Column) -> Column:
-        found = F.zip_with(between, F.regexp_extract_all(text, regex, F.lit(0)), lambda b, m: F.struct(b.alias("b"), m.alias("m")))
-        near = lambda s, after: F.concat_ws(" ", F.right(s["b"], F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
-        after = F.slice(between, F.lit(2), F.size(between))
-        full = F.zip_with(found, after, lambda s, a: F.struct(F.length(s["b"]).alias("gap"), s["m"].alias("value"), near(s, a).alias("near")))
-        return F.filter(full, lambda s: s["value"].isNotNull())
+        found = F.zip_with(between, F.regexp_extract_all(text, regex, F.lit(0)), lambda b, m: F.struct(F.length(b).alias("gap"), m.alias("value")))
+        return F.filter(found, lambda s: s["value"].isNotNull())
 
     return F.when(F.regexp_like(text, regex), _placed(_with(F.split(text, regex, -1), steps)))
 
@@ -98,16 +95,37 @@ def _hits(text: Column) -> Column:
 
     def of(rank: int, kind: Kind) -> Column:
         real = F.filter(occurrences(text, kind.pattern), lambda s: kind.real(s["value"]))
-        full = F.transform(real, lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["stop"], F.lit(kind.name).alias("kind"), s["value"], s["near"]))
+        full = F.transform(real, lambda s: F.struct(s["start"], F.lit(rank).alias("rank"), s["stop"], F.lit(kind.name).alias("kind"), s["value"]))
         return F.coalesce(full.cast(f"array<{HIT}>"), F.array().cast(f"array<{HIT}>"))
 
     return F.array_sort(F.concat(*[of(rank, kind) for rank, kind in enumerate(KINDS)]))
 
 
+def _masked(value: Column, kind: Kind, mask: str) -> Column:
+    """A text with `mask` in place of the matches of a kind."""
+    masked_match = lambda m: F.when(m.isNull(), F.lit("")).when(kind.real(m), F.lit(mask)).otherwise(m)
+
+    def masked(text: Column) -> Column:
+        parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda b, m: F.array(b, masked_match(m)))
+        return F.when(text.rlike(kind.pattern), F.array_join(F.flatten(parts), "")).otherwise(text)
+
+    return _with(value, masked)
+
+
+def _values() -> Column:
+    """Hashes of the different values among `hits`."""
+    return F.array_distinct(F.transform("hits", lambda h: F.xxhash64(h["kind"], F.lower(h["value"]))))
+
+
 def protected_values(docs: DataFrame) -> DataFrame:
-    """`doc_id`, `_hash` (of the text) and `hits` (the personal data found) of every row of `docs`, written out."""
+    """`doc_id`, `_hash` (of the text), `hits` (the personal data found), `beside` (the different other words of the text, if any is found) and `_row` (a number) of every row of `docs`, written out."""
     ensure_checkpoint_dir(docs.sparkSession)
-    return docs.select("doc_id", F.xxhash64("text").alias("_hash"), _hits(F.coalesce("text", F.lit(""))).alias("hits")).checkpoint()
+    marked = docs.select("doc_id", "text", F.xxhash64("text").alias("_hash"), _hits(F.coalesce("text", F.lit(""))).alias("hits"))
+    rest = F.col("text")
+    for kind in KINDS:
+        rest = _masked(rest, kind, "\n")  # no value goes on after a line break
+    beside = F.when(F.size("hits") > 0, F.array_distinct(words(rest)))
+    return marked.select("doc_id", "_hash", "hits", beside.alias("beside"), F.monotonically_increasing_id().alias("_row")).checkpoint()
 
 
 def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -115,31 +133,33 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     `found` are the `protected_values` of `docs`.
     """
-    hits = found.select("doc_id", "_hash", F.explode("hits").alias("hit"))
-    valued = hits.select("doc_id", "_hash", F.xxhash64("hit.kind", F.lower("hit.value")).alias("_value"), "hit.near")
     # Copies of a document make no case of their own; a signature that different documents share does.
-    pairs = valued.select("_value", "_hash", F.explode(F.array_distinct(words(F.col("near")))).alias("term"))
-    often = pairs.groupBy("_value", "term", "_hash").agg(F.count(F.lit(1)).alias("n")).groupBy("_value", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
-    holders = valued.select("doc_id", "_hash", "_value").distinct().groupBy(F.col("_value").alias("_v")).agg(F.count(F.lit(1)).alias("holders"))
-    beside = F.array_distinct(F.flatten(F.transform("hits", lambda h: words(h["near"]))))
-    least = found.select(F.explode(beside).alias("_t")).groupBy("_t").agg(F.count(F.lit(1)).alias("least"))
+    copies = found.filter(F.size("hits") > 0).groupBy("_hash").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("copies"))
+    texts = found.join(copies.drop("_hash"), F.col("_row") == F.col("_first")).select("_row", "copies", _values().alias("values"), "beside").checkpoint()
+    valued = texts.select("_row", "copies", F.explode("values").alias("_value"))
     total = found.count()
-
-    def disclosure(documents: str) -> Column:
-        """1 less what is left to know about the value once the term is seen, out of what there was to know."""
-        left = F.log(F.least(F.lit(1.0), F.col("together") / F.col(documents)))
-        return 1 - left / F.log(F.least(F.lit(0.5), F.col("holders") / F.lit(total)))
-
-    # A term that stands beside many different values is in at least as many documents, which
-    # rules out most common words before they are counted throughout the corpus.
-    cases = often.filter(F.col("texts") >= MIN_TEXTS).join(holders, F.col("_value") == F.col("_v")).join(least, F.col("term") == F.col("_t"))
-    cases = cases.filter(disclosure("least") >= GENERALISE_FROM).select("_value", "term", "together", "holders").checkpoint()
-    if cases.isEmpty():
-        return cases.select("_value", "term", F.lit(0.0).alias("disclosure"))
-    # Counted before the join, so that a common word is one row there and not one for each document.
+    known = F.least(F.lit(0.5), F.col("holders") / F.lit(total))
+    # A term in more documents than this falls short even if it stands in all that hold the value.
+    most = F.ceil(F.col("holders") * F.pow(known, F.lit(GENERALISE_FROM - 1)))
+    repeated = valued.groupBy("_value").agg(F.sum("copies").alias("holders"), F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
+    repeated = repeated.select(F.col("_value").alias("_v"), F.struct("_value", "holders", most.alias("most")).alias("value")).checkpoint()
+    if repeated.isEmpty():
+        return repeated.select(F.col("_v").alias("_value"), F.lit("").alias("term"), F.lit(0.0).alias("disclosure"))
+
+    # Counted before any join, so that a common word is one row there and not one for each document.
     spoken = docs.select(F.explode(F.transform(F.array_distinct(words(F.col("text"))), lambda word: F.xxhash64(word))).alias("_term"))
-    usage = spoken.groupBy("_term").agg(F.count(F.lit(1)).alias("documents"))
-    told = cases.join(usage, F.xxhash64("term") == F.col("_term")).withColumn("disclosure", disclosure("documents"))
+    usage = spoken.groupBy("_term").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= MIN_TEXTS).checkpoint()
+    common = usage.filter(F.col("documents") > COMMON_SHARE * total)
+
+    held = valued.join(_small(repeated), F.col("_value") == F.col("_v")).groupBy(F.col("_row").alias("_r")).agg(F.collect_list("value").alias("held"))
+    beside = texts.join(held, F.col("_row") == F.col("_r")).select("copies", "held", F.explode("beside").alias("term"))
+    beside = beside.join(_small(common), F.xxhash64("term") == F.col("_term"), "left")
+    possible = F.filter("held", lambda value: value["most"] >= F.coalesce("documents", F.lit(0)))
+    pairs = beside.select("copies", "term", F.explode(possible).alias("value")).groupBy("value._value", "value.holders", "term")
+    often = pairs.agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
+    # 1 less what is left to know about the value once the term is seen, out of what there was to know.
+    left = F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents")))
+    told = often.join(usage, F.xxhash64("term") == F.col("_term")).withColumn("disclosure", 1 - left / F.log(known))
     return told.filter(F.col("disclosure") >= GENERALISE_FROM).select("_value", "term", "disclosure")
 
 
@@ -147,14 +167,14 @@ def _exposed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The protected values of `docs`, and `_id`, `_text`, `_general` and `_removed` (patterns of terms, or null) of the documents with telling terms."""
     found = protected_values(docs)
     telling = telling_terms(docs, found).withColumnRenamed("_value", "_v")
-    values = F.array_distinct(F.transform("hits", lambda h: F.xxhash64(h["kind"], F.lower(h["value"]))))
-    held = found.select("doc_id", "_hash", F.explode(values).alias("_value")).join(telling, F.col("_value") == F.col("_v"))
+    held = found.select("doc_id", "_hash", F.explode(_values()).alias("_value")).join(telling, F.col("_value") == F.col("_v"))
     strongest = held.groupBy("doc_id", "_hash", "term").agg(F.max("disclosure").alias("disclosure"))
     letter = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
+    placeholder = f"(?<=<)(?:{'|'.join(kind.name for kind in KINDS)}|{GENERAL_TERM[1:-1]})>"
 
     def pattern(chosen: Column) -> Column:
         terms = F.collect_set(F.when(chosen, F.col("term")))
-        return F.when(F.size(terms) > 0, F.concat(F.lit(f"(?iu)(?<!{letter})(?:"), F.array_join(F.sort_array(terms, False), "|"), F.lit(f")(?!{letter})")))
+        return F.when(F.size(terms) > 0, F.concat(F.lit(f"(?iu)(?<!{letter})(?!{placeholder})(?:"), F.array_join(F.sort_array(terms, False), "|"), F.lit(f")(?!{letter})")))
 
     removed = F.col("disclosure") >= REMOVE_FROM
     grouped = strongest.groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_text")).agg(pattern(~removed).alias("_general"), pattern(removed).alias("_removed")).checkpoint()
@@ -180,7 +200,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     term = f"array<{HIT}>"
 
     def of(pattern: str) -> Column:
-        places = F.transform(occurrences(F.col("text"), F.col(pattern)), lambda s: F.struct(s["start"], F.lit(len(KINDS)).alias("rank"), s["stop"], F.lit("term").alias("kind"), s["value"], s["near"]))
+        places = F.transform(occurrences(F.col("text"), F.col(pattern)), lambda s: F.struct(s["start"], F.lit(len(KINDS)).alias("rank"), s["stop"], F.lit("term").alias("kind"), s["value"]))
         return F.coalesce(places.cast(term), F.array().cast(term))
 
     texts = docs.select("doc_id", "text")
@@ -191,17 +211,6 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     return joined.select("doc_id", F.transform(all_hits, lambda h: F.struct(h["kind"], h["start"], h["stop"])).alias("spans"))
 
 
-def _masked(value: Column, kind: Kind) -> Column:
-    """A text with the kind's name in place of its matches."""
-    mask = lambda m: F.when(m.isNull(), F.lit("")).when(kind.real(m), F.lit(f"<{kind.name}>")).otherwise(m)
-
-    def masked(text: Column) -> Column:
-        parts = F.zip_with(F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda b, m: F.array(b, mask(m)))
-        return F.when(text.rlike(kind.pattern), F.array_join(F.flatten(parts), "")).otherwise(text)
-
-    return _with(value, masked)
-
-
 def sanitise(docs: DataFrame) -> DataFrame:
     """`docs` with personal data in `text` replaced by its kind, and telling terms replaced or removed.
 
@@ -212,7 +221,7 @@ def sanitise(docs: DataFrame) -> DataFrame:
     joined = docs.join(_small(exposed), _same_row(docs, F.xxhash64(docs["text"]), exposed), "left")
     text = docs["text"]
     for kind in KINDS:
-        text = _masked(text, kind)
+        text = _masked(text, kind, f"<{kind.name}>")
     text = _with(text, lambda t: F.when(exposed["_general"].isNull(), t).otherwise(F.regexp_replace(t, exposed["_general"], F.lit(GENERAL_TERM))))
     text = _with(text, lambda t: F.when(exposed["_removed"].isNull(), t).otherwise(F.regexp_replace(t, exposed["_removed"], F.lit(""))))
     return joined.select(*[text.alias(name) if name == "text" else docs[name] for name in docs.columns])

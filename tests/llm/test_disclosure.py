@@ -86,3 +86,13 @@ def test_a_signature_shared_word_for_word_is_telling_and_a_copied_document_is_no
     clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
     assert all("<email>" in clean[i] and "Quillfeather" not in clean[i] for i in range(6))
     assert all("<email>" in clean[i] and "Thistlewick" in clean[i] for i in range(6, 12))
+
+
+def test_terms_far_from_the_value_are_telling(spark):
+    rng = random.Random(6)
+    filler = lambda n: " ".join(rng.choice(["we", "met", "at", "noon", "and", "spoke", "about", "rain"]) for _ in range(n))
+    texts = [f"Quillfeather {filler(30 * i + 1)} email jq@town.example {filler(12)}" for i in range(6)] + [filler(40) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    for i, text in enumerate(texts):
+        assert clean[i] == text.replace("Quillfeather", "").replace("email", "").replace("jq@town.example", "<email>")
