@@ -137,11 +137,13 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """`docs` without near-duplicates: of each group the document with the smallest id stays, once.
+    """`docs` without near-duplicates: exactly one row of each group stays, that with the smallest id.
 
-    All columns are kept. Rows with a null id cannot be told apart and all stay.
+    All columns are kept. Ids may be missing or repeated: rows without one come last, and of
+    different texts with the same id the one with the smaller hash comes first.
     """
-    groups = duplicate_groups(docs, shingle_words, max_bits)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    kept = docs.join(first, docs["doc_id"] == F.col("_kept_id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter(docs["doc_id"].isNull()))
+    text = F.xxhash64(docs["text"])
+    named = docs.select(F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), text.alias("hash")).alias("doc_id"), "text")
+    first = duplicate_groups(named, shingle_words, max_bits).select(F.col("component_id.id").alias("_kept_id"), F.col("component_id.hash").alias("_kept_hash")).distinct()
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_kept_id")) & (text == F.col("_kept_hash")), "left_semi")
+    return kept.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")

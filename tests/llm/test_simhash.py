@@ -81,6 +81,13 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = simhash.keep_one_of_each(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 2, 8]
+    assert sorted((r.doc_id or 0) for r in kept.collect()) == [2, 8]
     assert simhash.keep_one_of_each(docs.filter(F.lit(False))).count() == 0
     assert simhash.duplicate_groups(docs.filter(F.lit(False))).count() == 0
+
+
+def test_repeated_and_missing_ids_neither_lose_nor_keep_copies(spark):
+    texts = ["red fish swim in the pond", "a train leaves at nine", "bread needs flour and salt", "snow fell on the hill"]
+    rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (None, None), (None, "")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame([(i, t, "r", "f", 1) for i, t in rows], SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, texts[0]), (1, texts[1]), (0, texts[2]), (0, texts[3]), (0, "")])
