@@ -90,11 +90,11 @@ def _base_failed() -> Column:
 def bad_hosts(documents: DataFrame, host: str = "source", max_rate: float = MAX_HOST_RATE) -> DataFrame:
     """`_host` and `_bad_for` (rule names) of hosts expected to break a rule in more than `max_rate` of their documents.
 
-    Documents below the common limits go anyway and do not count. The prior's mean is the failure rate over all documents and its weight comes from how far
+    All documents count, also those below the common limits. The prior's mean is the failure rate over all documents and its weight comes from how far
     the hosts' rates spread around it (method of moments, hosts weighted by their documents). Documents with a null host are one host.
     """
     flags = [F.sum(F.array_contains("_broken", name).cast("int")).alias(name) for name in HOST_RULES]
-    hosts = documents.filter(~_base_failed()).select(F.col(host).alias("_host"), _broken().alias("_broken")).groupBy("_host").agg(F.count(F.lit(1)).alias("docs"), *flags)
+    hosts = documents.select(F.col(host).alias("_host"), _broken().alias("_broken")).groupBy("_host").agg(F.count(F.lit(1)).alias("docs"), *flags)
     long = hosts.select("_host", "docs", F.explode(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("failed")) for n in HOST_RULES])).alias("r"))
     long = long.select("_host", "docs", "r.rule", "r.failed", (F.col("r.failed") / F.col("docs")).alias("rate"))
     totals = (F.sum("failed") / F.sum("docs")).alias("mean"), (F.sum(F.col("failed") * F.col("rate")) / F.sum("docs")).alias("square")

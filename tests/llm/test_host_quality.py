@@ -56,3 +56,11 @@ def test_bad_host_loses_only_documents_that_break_its_rule(spark):
     assert left["fine", 1] == 5 and left["fine", 0] == 95 and left[None, 1] == 1 and left["tiny", 1] == 1
     assert host_quality.document_verdicts(docs, max_rate=0.5).filter("kept").count() == sum(left.values())
     assert host_quality.keep_good(docs.filter(F.lit(False))).count() == 0
+
+
+def test_short_pages_count_against_their_host(spark):
+    rng = random.Random(5)
+    rows = [(i, "some words # | # |", "junk", 1, "r") for i in range(90)] + [(90 + i, page(rng, i == 0), "junk", int(i == 0), "r") for i in range(10)]
+    rows += [(100 + i, page(rng, i == 0), "fine", int(i == 0), "r") for i in range(100)]
+    kept = Counter((r.source, r.words) for r in host_quality.keep_good(spark.createDataFrame(rows, SCHEMA), max_rate=0.5).collect())
+    assert kept == {("junk", 0): 9, ("fine", 0): 99, ("fine", 1): 1}
