@@ -39,8 +39,11 @@ PIECE_DOCUMENTS = 3
 PIECE_SHARE = 0.02
 PIECE_RATIO = 12
 THRESHOLDS = range(3, 10)
-# Longer words are compared by so many characters of their beginning and of their end.
-WORD_CHARS = 64
+# In a longer word, such as a text without spaces, a telling piece can begin anywhere: a window of
+# WINDOW_CHARS is compared at every character, and each PLACE_CHARS characters count as one word.
+WORD_CHARS = 128
+WINDOW_CHARS = 16
+PLACE_CHARS = 8
 MEMO_WORDS = 1_000_000
 
 _words = re.compile(r"\w+").findall
@@ -75,16 +78,27 @@ class Scorer:
                 self._compress = _compressor(self.ordinary), _compressor(self.toxic)
             if len(self._gain) >= MEMO_WORDS:
                 self._gain.clear()
-            held = word if len(word) <= 2 * WORD_CHARS else word[:WORD_CHARS] + word[-WORD_CHARS:]
-            window = LEAD + f" {held} ".encode()
+            window = LEAD + f" {word} ".encode()
             ordinary, toxic = self._compress
             known = self._gain[word] = len(ordinary(window)) - len(toxic(window))
         return known
 
+    def hits(self, counted: Counter[str], threshold: int) -> tuple[int, int]:
+        """How many words gain `threshold` or more, and how many there are."""
+        hits = total = 0
+        for word, n in counted.items():
+            if len(word) <= WORD_CHARS:
+                hits += n * (self.gain(word) >= threshold)
+                total += n
+            else:
+                places = {at // PLACE_CHARS for at in range(len(word)) if self.gain(word[at : at + WINDOW_CHARS]) >= threshold}
+                hits += n * len(places)
+                total += n * math.ceil(len(word) / PLACE_CHARS)
+        return hits, total
+
     def score(self, counted: Counter[str]) -> float:
         """0 to 1; higher: likelier toxic."""
-        hits = sum(n for word, n in counted.items() if self.gain(word) >= self.threshold)
-        return self.judge(hits, counted.total())
+        return self.judge(*self.hits(counted, self.threshold))
 
     def judge(self, hits: int, total: int) -> float:
         """Chance that a text of `total` words with `hits` of them is toxic, hits taken to fall independently."""
@@ -144,7 +158,7 @@ def train(texts: list[tuple[str | None, int]], share: float) -> Scorer:
 
     best = math.inf
     for threshold in THRESHOLDS:
-        hits = {label: [(sum(n for w, n in c.items() if found.gain(w) >= threshold), c.total()) for c in part] for label, part in kept.items()}
+        hits = {label: [found.hits(c, threshold) for c in part] for label, part in kept.items()}
         # Each text counts once for the rate, so that no long one decides it.
         toxic_rate, ordinary_rate = ((sum(h / max(n, 1) for h, n in hits[label]) + 0.001) / (len(hits[label]) + 1) for label in (1, 0))
         if toxic_rate <= ordinary_rate:

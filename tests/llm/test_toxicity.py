@@ -40,3 +40,11 @@ def test_nothing_to_learn_from(spark):
     assert toxicity.score_documents(docs.filter(F.lit(False)), none).count() == 0
     one_kind = spark.createDataFrame([(1, 0)], "doc_id bigint, toxic int")
     assert all(r.score < 0.5 for r in toxicity.score_documents(docs, one_kind).collect())
+
+
+def test_the_middle_of_a_very_long_word_is_scored():
+    rng = random.Random(3)
+    scorer = toxicity.train([(made_up(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(400)], 0.25)
+    plain = "0123456789" * 20
+    assert scorer.score(toxicity.words(plain + plain)) < 0.5
+    assert scorer.score(toxicity.words(plain + "zorkbrainvilewort" + plain)) >= 0.7
