@@ -8,7 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, toxicity, url_filter
+from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, toxicity, url_filter, vector_codes
+from petstar.operators.joins import lookup_join
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
 
@@ -119,3 +120,16 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = shards.balanced_shards(docs, F.col("text_key"), shards=16)
     grown = F.lit(None).cast("int").alias("grown_shard")  # adding a shard moves rows between all of them
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+
+
+def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A code of four parts for every vector, its error, and the errors summed over each label."""
+    vectors = read_table(spark, source_dir, "embeddings")
+    ensure_checkpoint_dir(spark)
+    books = vector_codes.learn_codebooks(vectors)
+    # A lookup by key never matches nulls, so a missing label is marked in a column of its own.
+    absent, filled = F.col("label").isNull().alias("_absent"), F.coalesce(F.col("label").cast("string"), F.lit("")).alias("_label")
+    coded = vector_codes.encode_vectors(vectors, books).select("vec_id", "code", "error", absent, filled).checkpoint()
+    by_label = coded.groupBy("_absent", "_label").agg(F.sum("error").alias("label_error"))
+    found = lookup_join(coded, by_label, [("_absent", "_absent"), ("_label", "_label")], ["label_error"])
+    return found.select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_sha256(books)).alias("codebooks_sha256"))
