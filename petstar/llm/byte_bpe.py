@@ -142,7 +142,7 @@ def _codec(key: str, ranks: dict[bytes, int], pattern: str) -> ByteBpe:
     return _CODECS[key]
 
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """`batch` in parts of about `PART_BYTES` of text; a longer text is a part of its own."""
     sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
@@ -166,7 +166,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATT
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(key, shared.value, pattern)
-        for part in (part for batch in batches for part in _parts(batch)):
+        for part in (part for batch in batches for part in text_parts(batch)):
             packed, decoded_sha256 = [], []
             for text in part.column("text"):
                 data = (text.as_py() or "").encode()

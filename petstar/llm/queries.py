@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, toxicity, url_filter, vector_codes
+from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, token_alignment, toxicity, url_filter, vector_codes
 from petstar.operators.joins import lookup_join
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
@@ -122,6 +122,11 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
 
 
+def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers lie over each other in every document, and how usual their links are in the corpus."""
+    return token_alignment.align_documents(read_table(spark, source_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+
+
 def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """A code of four parts for every vector, its error, and the errors summed over each label."""
     vectors = read_table(spark, source_dir, "embeddings")
