@@ -142,10 +142,10 @@ def _codec(key: str, ranks: dict[bytes, int], pattern: str) -> ByteBpe:
     return _CODECS[key]
 
 
-def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """`batch` in parts of about `PART_BYTES` of text; a longer text is a part of its own."""
-    sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PART_BYTES)) + 1
+def text_parts(batch: pa.RecordBatch, column: str = "text", part_bytes: int | None = None) -> Iterator[pa.RecordBatch]:
+    """`batch` in parts of about `part_bytes` (by default `PART_BYTES`) of `column`; a longer text is a part of its own."""
+    sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // (part_bytes or PART_BYTES))) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]):
         if start < stop:
             yield batch.slice(start, stop - start)

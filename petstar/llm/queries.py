@@ -124,7 +124,7 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers lie over each other in every document, and how usual their links are in the corpus."""
-    return token_alignment.align_documents(read_table(spark, source_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    return token_alignment.align_documents(read_table(spark, source_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"], new_folder(spark, "token-ids"))
 
 
 def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:

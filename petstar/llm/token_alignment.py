@@ -5,49 +5,40 @@ and a column for each byte, the cuts of one tokenizer times the transposed cuts
 every two tokens that share bytes. The places where both tokenizers end a token cut the text into
 groups, and the product of the two token-by-group matrices links all tokens of a group.
 
-Neither tokenizer joins a space to the character before it. A text is therefore cut before such
-spaces, every distinct stretch is aligned once and remembered, and a document's figures are sums
-over its stretches.
-
-How strong a link is shows in the number of documents that hold the same two token ids linked. These
+How usual a link is shows in the number of documents that hold the same two token ids linked. These
 counts are added up over the whole corpus first. The number of linked id pairs is bounded by the
 vocabularies, not by the corpus, and usually small enough to send the counts to every worker; a
-larger table is joined instead.
+larger table is joined instead. Texts are encoded once and their ids kept as a table, so both passes
+over them are plain array work.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from petstar.llm.byte_bpe import text_parts
+from petstar.llm.byte_bpe import SPLIT_PATTERN, read_ranks, text_parts
 from petstar.operators.joins import lookup_join
-from petstar.session import ensure_checkpoint_dir
 
-BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_TOKENIZER, BYTE_RANKS, PIECE_TOKENIZER = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 
-# Up to this many linked id pairs, their counts are sent to the workers: 16 bytes each.
+# Up to this many linked id pairs, their counts are sent to the workers: 17 bytes each.
 SENT_PAIRS = 8_000_000
 # Pairs that a task holds before it adds equal ones up.
 HELD_PAIRS = 2_000_000
-# Stretches remembered per Python worker, and their length in characters; beyond it the memory starts afresh.
-MEMO_ENTRIES = 100_000
-MEMO_CHARS = 64
-
-# From one space that follows another character than white space to the next such space; the last one takes the blanks at the end.
-STRETCH = re.compile(r" \s*(?:\S+(?:[^\S ]\s*|\s+\Z)?)*")
+# Bytes of packed token ids whose matrices are held at a time.
+PART_BYTES = 512 * 1024
 
 
 @dataclass
@@ -64,174 +55,112 @@ class Csr:
         """
         sizes = np.diff(other.starts)[self.columns]
         rows = np.repeat(np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts)), sizes)
-        within = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found = np.column_stack([rows, other.columns[np.repeat(other.starts[self.columns], sizes) + within]])
-        fresh = np.ones(len(found), bool)
-        fresh[1:] = (found[1:] != found[:-1]).any(1)
-        if (np.diff(found[:, 1])[~np.diff(found[:, 0]).astype(bool)] < 0).any():  # equal entries don't follow one another yet
-            found = found[np.lexsort((found[:, 1], found[:, 0]))]
-            fresh[1:] = (found[1:] != found[:-1]).any(1)
-        first = np.flatnonzero(fresh)
-        return found[first, 0], found[first, 1], np.diff(np.append(first, len(found)))
+        ahead = other.starts[self.columns] - (np.cumsum(sizes) - sizes)
+        columns = other.columns[np.repeat(ahead, sizes) + np.arange(len(rows))]
+        if ((rows[1:] == rows[:-1]) & (columns[1:] < columns[:-1])).any():  # equal entries don't follow one another yet
+            order = np.lexsort((columns, rows))
+            rows, columns = rows[order], columns[order]
+        first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1]))[: len(rows)])
+        return rows[first], columns[first], np.diff(np.append(first, len(rows)))
 
     def product_row_sizes(self, other: Csr) -> np.ndarray:
         """Entries in each row of the product, where no two rows of `other` share a column."""
-        sizes = np.append(0, np.cumsum(np.diff(other.starts)[self.columns]))
-        return np.diff(sizes[self.starts])
+        return np.diff(_starts(np.diff(other.starts)[self.columns])[self.starts])
 
 
-@dataclass
-class Stretch:
-    """What the alignment of one stretch of text adds to a document."""
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    """Where each of the stretches of these sizes starts, and where the last one ends."""
+    return np.append(0, np.cumsum(sizes)).astype(np.int64)
 
-    sums: tuple[int, int, int, int, int]  # tokens of either tokenizer, groups, links, links within groups
-    groups: str
-    links: np.ndarray  # linked ids: the first tokenizer's in the upper half, the second's in the lower
 
+class Encoders:
+    """A byte-level BPE and a sentencepiece model that puts a space in front, from the files of a folder."""
 
-SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
-UNALIGNED = Stretch((0,) * len(SUMS), "", np.zeros(0, np.int64))
-
-
-def byte_letters() -> dict[str, int]:
-    """The letters that byte-level vocabularies write bytes with: printable Latin-1 as itself, the rest from U+0100 on."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    return {chr(b): b for b in shown} | {chr(0x100 + n): b for n, b in enumerate(sorted({*range(256)} - shown))}
-
-
-class Aligner:
-    """Aligns a byte-level tokenizer (`tokenizers` JSON) with a sentencepiece model that puts a space in front."""
-
-    def __init__(self, byte_tokenizer: str, piece_model: bytes):
-        self.a = Tokenizer.from_str(byte_tokenizer)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_proto=piece_model)
-        letters = byte_letters()
-        vocabulary = self.a.get_vocab()
-        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.a_bytes[i] = bytes(letters[c] for c in token) if letters.keys() >= set(token) else token.encode()
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = (np.array([*map(len, t)]) for t in (self.a_bytes, self.b_bytes))
-        if any("▁" in piece.lstrip("▁") for piece in pieces):
-            raise ValueError("the model has pieces that join a space to the character before it")
-        self._memo: dict[str, Stretch | None] = {}
-
-    def align(self, texts: list[str]) -> list[Stretch | None]:
-        """Align stretches of text that begin with a space; None where the tokens don't spell the stretch."""
-        a_ids = [self.a.encode(text, add_special_tokens=False).ids for text in texts]
-        b_ids = [self.b.encode(text[1:]) for text in texts]
-
-        def spelled(text: str, a: list[int], b: list[int]) -> bool:
-            return b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b)) == text.encode()
-
-        good = [i for i, text in enumerate(texts) if spelled(text, a_ids[i], b_ids[i])]
-        found: list[Stretch | None] = [None] * len(texts)
-        if not good:
-            return found
-        # The stretches stand one behind the other, so one product serves all of them.
-        a = np.fromiter(chain.from_iterable(a_ids[i] for i in good), np.int64)
-        b = np.fromiter(chain.from_iterable(b_ids[i] for i in good), np.int64)
-        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
-        n_bytes = a_ends[-1]
-        a_by_byte = Csr(np.append(0, a_ends), np.arange(n_bytes))
-        byte_by_b = Csr(np.arange(n_bytes + 1), np.repeat(np.arange(len(b)), self.b_sizes[b]))
-        link_a, link_b, _ = a_by_byte.row_products(byte_by_b)
-
-        cuts = np.intersect1d(a_ends, b_ends)
-        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
-        a_by_group = Csr(np.arange(len(a) + 1), a_group)
-        group_by_b = Csr(np.append(0, np.cumsum(np.bincount(b_group, minlength=len(cuts)))), np.arange(len(b)))
-        # Only counted: a long group without a common end would have very many links.
-        group_links = a_by_group.product_row_sizes(group_by_b)
+    def __init__(self, json: str, ranks: dict[bytes, int], model: bytes):
+        self.fast = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.patient = Tokenizer.from_str(json)
+        self.patient.encode_special_tokens = True
+        self.pieces = SentencePieceProcessor(model_proto=model)
+        self.a_tokens = [token for token, _ in sorted(ranks.items(), key=lambda item: item[1])]
+        ids = range(self.pieces.vocab_size())
+        names = [self.pieces.id_to_piece(i) for i in ids]
+        self.b_tokens = [bytes([int(names[i][3:5], 16)]) if self.pieces.is_byte(i) else names[i].replace("▁", " ").encode() for i in ids]
 
-        # Ids in the order of groups, each followed by the mark that stands behind it.
-        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        last = [np.append(np.diff(group) > 0, True) for group in (a_group, b_group)]
-        marks = np.concatenate([np.where(last[0], "|", ","), np.where(last[1], ";", ",")])[order].tolist()
-        written = [f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[order].tolist(), marks)]
-
-        links = a[link_a] << 32 | b[link_b]
-        ends = np.cumsum([len(texts[i].encode()) for i in good])
-        at_a, at_b, at_cut = (np.append(0, np.searchsorted(e, ends, "right")).tolist() for e in (a_ends, b_ends, cuts))
-        at_link = np.append(0, np.searchsorted(link_a, at_a[1:])).tolist()
-        within = np.append(0, np.cumsum(group_links))[at_a].tolist()
-        for n, i in enumerate(good):
-            sizes = tuple(at[n + 1] - at[n] for at in (at_a, at_b, at_cut, at_link, within))
-            text = "".join(written[at_a[n] + at_b[n] : at_a[n + 1] + at_b[n + 1]])[:-1]
-            found[i] = Stretch(sizes, text, links[at_link[n] : at_link[n + 1]].copy())
-        return found
-
-    def distinct(self, texts: list[str]) -> list[Stretch | None]:
-        """Like `align`, for distinct stretches; short ones are remembered."""
-        memo = self._memo
-        if len(memo) > MEMO_ENTRIES:
-            memo.clear()
-        new = [text for text in texts if text not in memo]
-        aligned = dict(zip(new, self.align(new)))
-        found = [aligned[text] if text in aligned else memo[text] for text in texts]
-        memo.update((text, stretch) for text, stretch in aligned.items() if len(text) <= MEMO_CHARS)
-        return found
+    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        """Ids of both tokenizers; none if either doesn't give the text back."""
+        spaced = " " + text
+        try:
+            a = self.fast.encode_to_numpy(spaced, disallowed_special=()).tolist()
+        except ValueError:  # its split pattern gives up on a million blanks in a row; the other library has the same vocabulary
+            a = self.patient.encode(spaced, add_special_tokens=False).ids
+        b = self.pieces.encode(text)
+        spelled = b"".join(map(self.a_tokens.__getitem__, a)), b"".join(map(self.b_tokens.__getitem__, b))
+        return (a, b) if spelled == (spaced.encode(),) * 2 else ([], [])
+
+
+_ENCODERS: dict[str, Encoders] = {}
+
+
+def _encoders(key: str, files: tuple) -> Encoders:
+    """One pair of encoders per Python worker, kept from task to task."""
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = Encoders(*files)
+    return _ENCODERS[key]
 
 
 class AlignedPart:
-    """A few megabytes of documents, aligned: distinct stretches, and where they stand in each document."""
-
-    def __init__(self, aligner: Aligner, texts: list[str | None]):
-        index: dict[str, int] = {}
-        uses = [[index.setdefault(s, len(index)) for s in STRETCH.findall(" " + text)] if text else [] for text in texts]
-        stretches = aligner.distinct(list(index))
-        broken = {i for i, stretch in enumerate(stretches) if stretch is None}
-        if broken:
-            uses = [[] if broken.intersection(use) else use for use in uses]
-        self.uses = uses
-        self.stretches = [stretch or UNALIGNED for stretch in stretches]
-        self.flat = np.fromiter(chain.from_iterable(uses), np.int64)
-        self.sizes = np.array([*map(len, uses)], np.int64)
-        self.links = np.concatenate([np.zeros(0, np.int64), *[s.links for s in self.stretches]])
-        self.link_starts = np.append(0, np.cumsum([len(s.links) for s in self.stretches])).astype(np.int64)
-
-    def totals(self, per_stretch: np.ndarray) -> np.ndarray:
-        """`per_stretch` summed over the stretches of every document."""
-        return np.diff(np.append(0, np.cumsum(per_stretch[self.flat]))[np.append(0, np.cumsum(self.sizes))])
-
-    def link_sums(self, values: np.ndarray) -> np.ndarray:
-        """`values` of all links summed for each stretch."""
-        return np.diff(np.append(0, np.cumsum(values))[self.link_starts])
-
-    def document_links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Document, linked ids and how often, for every distinct pair of linked ids in a document."""
-        width = len(self.stretches) + 1
-        seen, times = np.unique(np.repeat(np.arange(len(self.sizes)), self.sizes) * width + self.flat, return_counts=True)
-        doc, stretch = np.divmod(seen, width)
-        sizes = np.diff(self.link_starts)[stretch]
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        ids, link = np.unique(self.links, return_inverse=True)
-        key = np.repeat(doc, sizes) * (len(ids) + 1) + link[np.repeat(self.link_starts[stretch], sizes) + within]
-        pairs, inverse = np.unique(key, return_inverse=True)
-        often = np.zeros(len(pairs), np.int64)
-        np.add.at(often, inverse, np.repeat(times, sizes))
-        doc, link = np.divmod(pairs, len(ids) + 1)
-        return doc, ids[link] if len(ids) else link, often
-
-    def columns(self) -> dict[str, pa.Array]:
-        """Figures of every document and the digest of its groups."""
-        sums = np.array([s.sums for s in self.stretches] or [UNALIGNED.sums], np.int64)
-        names = [s.groups for s in self.stretches]
-        digests = [hashlib.sha256(";".join(map(names.__getitem__, use)).encode()).hexdigest() if use else "" for use in self.uses]
-        return {name: pa.array(self.totals(sums[:, i])) for i, name in enumerate(SUMS)} | {"groups_sha256": pa.array(digests, pa.string())}
-
-
-_ALIGNERS: dict[str, Aligner] = {}
-
-
-def _aligner(key: str, files: tuple[str, bytes]) -> Aligner:
-    """One aligner per Python worker, kept from task to task."""
-    if key not in _ALIGNERS:
-        _ALIGNERS.clear()
-        _ALIGNERS[key] = Aligner(*files)
-    return _ALIGNERS[key]
+    """Some documents, aligned: their tokens stand one behind the other, so one product serves all of them.
+
+    A pair of linked ids is one number: the first id times the size of the second vocabulary, plus the second id.
+    """
+
+    def __init__(self, batch: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
+        self.doc_id = batch.column("doc_id")
+        (self.a, self.a_at), (self.b, self.b_at) = (self._ids(batch.column(name)) for name in ("a", "b"))
+        self.a_ends, self.b_ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
+        size = int(self.a_ends[-1]) if len(self.a) else 0
+        by_byte = Csr(_starts(a_sizes[self.a]), np.arange(size))
+        byte_by_token = Csr(np.arange(size + 1), np.repeat(np.arange(len(self.b)), b_sizes[self.b]))
+        self.link_a, link_b, _ = by_byte.row_products(byte_by_token)
+        self.pairs = self.a[self.link_a] * len(b_sizes) + self.b[link_b]
+        self.link_at = np.searchsorted(self.link_a, self.a_at)
+        self.n_pairs = len(a_sizes) * len(b_sizes)
+
+    @staticmethod
+    def _ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        values = packed.to_pylist()
+        return np.frombuffer(b"".join(values), "<u2").astype(np.int64), _starts(np.array([len(v) // 2 for v in values], np.int64))
+
+    def per_document(self, link_values: np.ndarray) -> pa.Array:
+        """Values of all links, summed for each document."""
+        return pa.array(np.diff(_starts(link_values)[self.link_at]))
+
+    def document_pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, pair and how often it is linked there, for every distinct pair of a document."""
+        docs = np.repeat(np.arange(len(self.doc_id)), np.diff(self.link_at))
+        found, often = np.unique(docs * self.n_pairs + self.pairs, return_counts=True)
+        return *np.divmod(found, self.n_pairs), often
+
+    def figures(self, written: np.ndarray) -> dict[str, pa.Array]:
+        """Counts of every document and the digest of its groups; `written` has the text of each id of either tokenizer."""
+        cuts = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(cuts, self.a_ends), np.searchsorted(cuts, self.b_ends)
+        by_group = Csr(np.arange(len(self.a) + 1), a_group)
+        group_by_token = Csr(_starts(np.bincount(b_group, minlength=len(cuts))), np.arange(len(self.b)))
+        # Only counted: a long group without a common end would have very many links.
+        group_links = _starts(by_group.product_row_sizes(group_by_token))[self.a_at]
+
+        # Ids in the order of groups, each followed by the mark that stands behind it.
+        order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
+        marks = [np.where(np.append(np.diff(group) > 0, True)[: len(group)], ord(end), ord(",")) for group, end in ((a_group, "|"), (b_group, ";"))]
+        letters = np.column_stack([written[np.concatenate([self.a, self.b])[order]], np.concatenate(marks)[order].astype(np.uint8)])
+        text = memoryview(letters[letters > 0].tobytes())
+        at = _starts((letters > 0).sum(1))[self.a_at + self.b_at].tolist()
+        digests = [hashlib.sha256(text[i : j - 1]).hexdigest() if i < j else "" for i, j in zip(at, at[1:])]
+        group_at = np.append(0, a_group + 1)[self.a_at]
+        sums = {"n_a": self.a_at, "n_b": self.b_at, "n_groups": group_at, "n_links": self.link_at, "n_group_links": group_links}
+        return {"doc_id": self.doc_id} | {name: pa.array(np.diff(at)) for name, at in sums.items()} | {"groups_sha256": pa.array(digests, pa.string())}
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -240,7 +169,10 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, np.add.reduceat(counts[order], starts) if len(keys) else counts
 
 
-def align_documents(docs: DataFrame, tokenizer_dir: str, sent_pairs: int = SENT_PAIRS) -> DataFrame:
+SUMS = ["n_a", "n_b", "n_groups", "n_links", "n_group_links"]
+
+
+def align_documents(docs: DataFrame, tokenizer_dir: str, ids_dir: str, sent_pairs: int = SENT_PAIRS) -> DataFrame:
     """Align the two tokenizers in `tokenizer_dir` over every whole text of `docs` (`doc_id`, `text`).
 
     One row per input row, repeated rows and null ids included: `doc_id`; tokens of the byte-level
@@ -250,23 +182,41 @@ def align_documents(docs: DataFrame, tokenizer_dir: str, sent_pairs: int = SENT_
     other pair with the same first id, or as many; `count_sum`, these document counts summed over the links;
     `groups_sha256`, the digest of the ids by group. A text that is null or empty, or that one of
     the tokenizers doesn't give back byte for byte, has no tokens: zeros and an empty digest.
+    The token ids are written to the new folder `ids_dir`, which all machines share.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    context = spark.sparkContext
     with open(os.path.join(tokenizer_dir, BYTE_TOKENIZER), encoding="utf-8") as a, open(os.path.join(tokenizer_dir, PIECE_TOKENIZER), "rb") as b:
-        files = a.read(), b.read()
+        files = a.read(), read_ranks(os.path.join(tokenizer_dir, BYTE_RANKS)), b.read()
     key = hashlib.sha256(repr(files).encode()).hexdigest()
-    context = docs.sparkSession.sparkContext
+    tokens = _encoders(key, files)
+    a_sizes, b_sizes = (np.array([*map(len, t)], np.int64) for t in (tokens.a_tokens, tokens.b_tokens))
+    most_ids = max(len(a_sizes), len(b_sizes))
+    if most_ids > 1 << 16:
+        raise ValueError("token ids are kept in 16 bits")
+    written = np.array([str(i) for i in range(most_ids)], "S5").view(np.uint8).reshape(most_ids, 5)
     shared = context.broadcast(files)
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, AlignedPart]]:
-        aligner = _aligner(key, shared.value)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoders = _encoders(key, shared.value)
         for part in (part for batch in batches for part in text_parts(batch)):
-            yield part, AlignedPart(aligner, part.column("text").to_pylist())
+            ids = [encoders.encode(text) if text else ([], []) for text in part.column("text").to_pylist()]
+            packed = {name: pa.array([np.array(pair[i], "<u2").tobytes() for pair in ids], pa.binary()) for i, name in enumerate("ab")}
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id")} | packed)
+
+    id_type = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
+    encoded = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, a binary, b binary")
+    encoded.write.option("compression", "zstd").parquet(ids_dir)
+    encoded = spark.read.schema(encoded.schema).parquet(ids_dir)
+
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[AlignedPart]:
+        for part in (part for batch in batches for part in text_parts(batch, "a", PART_BYTES)):
+            yield AlignedPart(part, a_sizes, b_sizes)
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys = counts = np.zeros(0, np.int64)
-        for _, part in aligned(batches):
-            _, pairs, _ = part.document_links()
+        for part in aligned(batches):
+            _, pairs, _ = part.document_pairs()
             keys, counts = np.append(keys, pairs), np.append(counts, np.ones(len(pairs), np.int64))
             if len(keys) > HELD_PAIRS:
                 keys, counts = _add_up(keys, counts)
@@ -276,42 +226,41 @@ def align_documents(docs: DataFrame, tokenizer_dir: str, sent_pairs: int = SENT_
         keys, counts = _add_up(keys, counts)
         yield pa.RecordBatch.from_pydict({"pair": keys, "docs": counts})
 
-    kept = docs.select("doc_id", "text")
-    counted = kept.select("text").mapInArrow(count_pairs, "pair bigint, docs bigint").groupBy("pair").agg(F.sum("docs").alias("docs")).checkpoint()
-    result = f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, {', '.join(f'{name} bigint' for name in SUMS)}, groups_sha256 string"
+    counted = encoded.mapInArrow(count_pairs, "pair bigint, docs bigint").groupBy("pair").agg(F.sum("docs").alias("docs")).checkpoint()
+    result = f"doc_id {id_type}, {', '.join(f'{name} bigint' for name in SUMS)}, groups_sha256 string"
 
     if counted.count() <= sent_pairs:
         table = counted.orderBy("pair").toArrow()
         pairs, counts = (table.column(name).to_numpy() for name in ("pair", "docs"))
-        first_ids, starts = np.unique(pairs >> 32, return_index=True)
+        _, starts = np.unique(pairs // len(b_sizes), return_index=True)
         most = np.maximum.reduceat(counts, starts) if len(counts) else counts
         best = counts == np.repeat(most, np.diff(np.append(starts, len(pairs))))
-        strengths = context.broadcast((pairs, counts, best))
+        usual = context.broadcast((pairs, counts, best))
 
         def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pairs, counts, best = strengths.value
-            for batch, part in aligned(batches):
-                at = np.searchsorted(pairs, part.links)
-                at[at == len(pairs)] = 0  # links of texts that have no tokens were never counted
-                weighed = {name: pa.array(part.totals(part.link_sums(values[at].astype(np.int64) if len(pairs) else part.links))) for name, values in (("n_best", best), ("count_sum", counts))}
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id")} | part.columns() | weighed)
+            pairs, counts, best = usual.value
+            for part in aligned(batches):
+                at = np.searchsorted(pairs, part.pairs)
+                yield pa.RecordBatch.from_pydict(part.figures(written) | {"n_best": part.per_document(best[at]), "count_sum": part.per_document(counts[at])})
 
-        return kept.mapInArrow(weigh, f"{result}, n_best bigint, count_sum bigint")
+        return encoded.mapInArrow(weigh, f"{result}, n_best bigint, count_sum bigint")
 
     def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch, part in aligned(batches):
-            doc, pairs, often = part.document_links()
-            starts = pa.array(np.searchsorted(doc, np.arange(batch.num_rows + 1)), pa.int32())
+        for part in aligned(batches):
+            doc, pairs, often = part.document_pairs()
+            size = len(part.doc_id)
+            starts = pa.array(np.searchsorted(doc, np.arange(size + 1)), pa.int32())
             lists = {name: pa.ListArray.from_arrays(starts, pa.array(values)) for name, values in (("pair", pairs), ("often", often))}
-            yield pa.RecordBatch.from_pydict({"row": pa.array(np.arange(row, row + batch.num_rows)), "doc_id": batch.column("doc_id")} | part.columns() | lists)
-            row += batch.num_rows
+            yield pa.RecordBatch.from_pydict({"row": pa.array(np.arange(row, row + size))} | part.figures(written) | lists)
+            row += size
 
-    most = counted.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("docs").alias("most"))
-    ranked = counted.join(most, F.shiftright("pair", 32) == F.col("a")).select("pair", "docs", (F.col("docs") == F.col("most")).cast("int").alias("best"))
-    listed = kept.mapInArrow(list_links, f"row bigint, {result}, pair array<bigint>, often array<bigint>")
+    first_id = F.floor(F.col("pair") / len(b_sizes))
+    most = counted.groupBy(first_id.alias("first_id")).agg(F.max("docs").alias("most"))
+    ranked = counted.join(most, first_id == F.col("first_id")).select("pair", "docs", (F.col("docs") == F.col("most")).cast("int").alias("best"))
     figures = ["row", "doc_id", *SUMS, "groups_sha256"]
+    listed = encoded.mapInArrow(list_links, f"row bigint, {result}, pair array<bigint>, often array<bigint>")
     single = listed.select(*figures, F.explode_outer(F.arrays_zip("pair", "often")).alias("link")).select(*figures, "link.pair", "link.often")
-    strong = lookup_join(single, ranked, [("pair", "pair")], ["docs", "best"], keys_from=counted)
-    summed = strong.groupBy(*figures).agg(*[F.coalesce(F.sum(F.col(c) * F.col("often")), F.lit(0)).alias(n) for c, n in (("best", "n_best"), ("docs", "count_sum"))])
+    joined = lookup_join(single, ranked, [("pair", "pair")], ["docs", "best"])
+    summed = joined.groupBy(*figures).agg(*[F.coalesce(F.sum(F.col(c) * F.col("often")), F.lit(0)).alias(n) for c, n in (("best", "n_best"), ("docs", "count_sum"))])
     return summed.drop("row")

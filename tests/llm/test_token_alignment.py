@@ -32,7 +32,9 @@ def plain_alignment(texts: list[str | None]) -> list[tuple]:
     a = Tokenizer.from_file(os.path.join(folder, token_alignment.BYTE_TOKENIZER))
     a.encode_special_tokens = True
     b = SentencePieceProcessor(model_file=os.path.join(folder, token_alignment.PIECE_TOKENIZER))
-    letters = token_alignment.byte_letters()
+    # Byte-level vocabularies write printable Latin-1 bytes as themselves and the others from U+0100 on.
+    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letters = {chr(byte): byte for byte in shown} | {chr(0x100 + n): byte for n, byte in enumerate(sorted({*range(256)} - {*shown}))}
 
     def b_bytes(i: int) -> bytes:
         piece = b.id_to_piece(i)
@@ -79,11 +81,12 @@ def plain_alignment(texts: list[str | None]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("sent_pairs", [token_alignment.SENT_PAIRS, 0])
-def test_figures_match_whole_text_encoding(spark, monkeypatch, sent_pairs):
+def test_figures_match_whole_text_encoding(spark, monkeypatch, tmp_path, sent_pairs):
     monkeypatch.setattr(token_alignment, "HELD_PAIRS", 500)
+    monkeypatch.setattr(token_alignment, "PART_BYTES", 3000)
     texts = made_up_texts()
     docs = spark.createDataFrame([(i // 2 if i % 5 else None, text, "x", i) for i, text in enumerate(texts)], SCHEMA).repartition(3)
-    found = token_alignment.align_documents(docs, os.environ["TOKENIZER_DIR"], sent_pairs)
+    found = token_alignment.align_documents(docs, os.environ["TOKENIZER_DIR"], str(tmp_path / "ids"), sent_pairs)
     expected = plain_alignment(texts)
     assert sum(row[0] > 0 for row in expected) > 100 and sum(row[0] == 0 for row in expected) >= 3
     assert sorted((r.doc_id or 0, *r[1:]) for r in found.collect()) == sorted((i // 2 if i % 5 else 0, *row) for i, row in enumerate(expected))
@@ -95,9 +98,11 @@ def test_query_and_empty_table(spark, tmp_path):
     found = {r.doc_id: r for r in queries.aligned_tokens(spark, str(tmp_path)).collect()}
     names = [*token_alignment.SUMS, "groups_sha256", "n_best", "count_sum"]
     assert [tuple(found[i][name] for name in names) for i in range(3)] == plain_alignment(texts)
+    blanks = spark.createDataFrame([(1, "a" + " " * 1_500_000 + "b")], "doc_id bigint, text string")
+    assert token_alignment.align_documents(blanks, os.environ["TOKENIZER_DIR"], str(tmp_path / "blanks")).first().n_a > 1_000_000
     empty = spark.createDataFrame([], SCHEMA)
     for sent_pairs in (10, -1):
-        assert token_alignment.align_documents(empty, os.environ["TOKENIZER_DIR"], sent_pairs).collect() == []
+        assert token_alignment.align_documents(empty, os.environ["TOKENIZER_DIR"], str(tmp_path / f"ids{sent_pairs}"), sent_pairs).collect() == []
 
 
 def test_row_products_equal_the_dense_product():
