@@ -73,6 +73,13 @@ def _starts(sizes: np.ndarray) -> np.ndarray:
     return np.append(0, np.cumsum(sizes)).astype(np.int64)
 
 
+def _common(places: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Which of `places` are among `others`; both end at the same place."""
+    there = np.zeros(others[-1] + 1 if len(others) else 0, bool)
+    there[others] = True
+    return there[places]
+
+
 class Encoders:
     """A byte-level BPE and a sentencepiece model that puts a space in front, from the files of a folder."""
 
@@ -86,16 +93,19 @@ class Encoders:
         names = [self.pieces.id_to_piece(i) for i in ids]
         self.b_tokens = [bytes([int(names[i][3:5], 16)]) if self.pieces.is_byte(i) else names[i].replace("▁", " ").encode() for i in ids]
 
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of both tokenizers; none if either doesn't give the text back."""
+    def encode(self, text: str | None) -> tuple[bytes, bytes]:
+        """Ids of both tokenizers as 16-bit numbers; none if the piece tokenizer doesn't give the text back. The other always does."""
+        if not text:
+            return b"", b""
         spaced = " " + text
+        pieces = self.pieces.encode(text)
+        if b"".join(map(self.b_tokens.__getitem__, pieces)) != spaced.encode():
+            return b"", b""
         try:
-            a = self.fast.encode_to_numpy(spaced, disallowed_special=()).tolist()
+            ids = self.fast.encode_to_numpy(spaced, disallowed_special=())
         except ValueError:  # its split pattern gives up on a million blanks in a row; the other library has the same vocabulary
-            a = self.patient.encode(spaced, add_special_tokens=False).ids
-        b = self.pieces.encode(text)
-        spelled = b"".join(map(self.a_tokens.__getitem__, a)), b"".join(map(self.b_tokens.__getitem__, b))
-        return (a, b) if spelled == (spaced.encode(),) * 2 else ([], [])
+            ids = np.array(self.patient.encode(spaced, add_special_tokens=False).ids)
+        return ids.astype("<u2").tobytes(), np.array(pieces, "<u2").tobytes()
 
 
 _ENCODERS: dict[str, Encoders] = {}
@@ -144,19 +154,20 @@ class AlignedPart:
 
     def figures(self, written: np.ndarray) -> dict[str, pa.Array]:
         """Counts of every document and the digest of its groups; `written` has the text of each id of either tokenizer."""
-        cuts = np.intersect1d(self.a_ends, self.b_ends, assume_unique=True)
-        a_group, b_group = np.searchsorted(cuts, self.a_ends), np.searchsorted(cuts, self.b_ends)
+        a_last, b_last = _common(self.a_ends, self.b_ends), _common(self.b_ends, self.a_ends)
+        a_group, b_group = (np.cumsum(last) - last for last in (a_last, b_last))
         by_group = Csr(np.arange(len(self.a) + 1), a_group)
-        group_by_token = Csr(_starts(np.bincount(b_group, minlength=len(cuts))), np.arange(len(self.b)))
+        group_by_token = Csr(_starts(np.bincount(b_group, minlength=a_last.sum())), np.arange(len(self.b)))
         # Only counted: a long group without a common end would have very many links.
         group_links = _starts(by_group.product_row_sizes(group_by_token))[self.a_at]
 
         # Ids in the order of groups, each followed by the mark that stands behind it.
         order = np.argsort(np.concatenate([2 * a_group, 2 * b_group + 1]), kind="stable")
-        marks = [np.where(np.append(np.diff(group) > 0, True)[: len(group)], ord(end), ord(",")) for group, end in ((a_group, "|"), (b_group, ";"))]
-        letters = np.column_stack([written[np.concatenate([self.a, self.b])[order]], np.concatenate(marks)[order].astype(np.uint8)])
+        marks = np.concatenate([np.where(a_last, ord("|"), ord(",")), np.where(b_last, ord(";"), ord(","))]).astype(np.uint8)
+        ids = np.concatenate([self.a, self.b])[order]
+        letters = np.column_stack([written[ids], marks[order]])
         text = memoryview(letters[letters > 0].tobytes())
-        at = _starts((letters > 0).sum(1))[self.a_at + self.b_at].tolist()
+        at = _starts(np.count_nonzero(written, axis=1)[ids] + 1)[self.a_at + self.b_at].tolist()
         digests = [hashlib.sha256(text[i : j - 1]).hexdigest() if i < j else "" for i, j in zip(at, at[1:])]
         group_at = np.append(0, a_group + 1)[self.a_at]
         sums = {"n_a": self.a_at, "n_b": self.b_at, "n_groups": group_at, "n_links": self.link_at, "n_group_links": group_links}
@@ -200,9 +211,8 @@ def align_documents(docs: DataFrame, tokenizer_dir: str, ids_dir: str, sent_pair
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoders = _encoders(key, shared.value)
         for part in (part for batch in batches for part in text_parts(batch)):
-            ids = [encoders.encode(text) if text else ([], []) for text in part.column("text").to_pylist()]
-            packed = {name: pa.array([np.array(pair[i], "<u2").tobytes() for pair in ids], pa.binary()) for i, name in enumerate("ab")}
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id")} | packed)
+            a, b = zip(*map(encoders.encode, part.column("text").to_pylist()))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
     id_type = docs.select("doc_id").schema["doc_id"].dataType.simpleString()
     encoded = docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, a binary, b binary")
