@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, secret_ledger, shards, simhash, token_alignment, toxicity, url_filter, vector_codes
+from petstar.llm import byte_bpe, disclosure, host_quality, license_scan, phrase_index, repeated_passages, secret_ledger, shards, simhash, token_alignment, toxicity, url_filter, vector_codes
 from petstar.operators.joins import lookup_join
 from petstar.session import ensure_checkpoint_dir
 from petstar.sources.tables import read_table
@@ -127,6 +127,12 @@ def aligned_tokens(spark: SparkSession, source_dir: str, tokenizer_dir: str | No
     return token_alignment.align_documents(read_table(spark, source_dir, "documents"), tokenizer_dir or os.environ["TOKENIZER_DIR"], new_folder(spark, "token-ids"))
 
 
+def texts_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of 35 words that occur elsewhere too, and a digest of the others."""
+    found = repeated_passages.remove_repeated_passages(read_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """A code of four parts for every vector, its error, and the errors summed over each label."""
     vectors = read_table(spark, source_dir, "embeddings")
