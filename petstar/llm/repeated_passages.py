@@ -181,7 +181,7 @@ def _list_segments(window: int):
             anchor, segment, first, size = segments(words, np.repeat(ends, sizes), window)
             doc = np.searchsorted(ends, first, "right")
             yield pa.RecordBatch.from_pydict({
-                "anchor": anchor, "segment": segment, "key": part.column("key").take(pa.array(doc)), "start": first - (ends - sizes)[doc], "size": size,
+                "anchor": anchor, "segment": segment, "key": part.column("key").take(pa.array(doc)), "start": (first - (ends - sizes)[doc]).astype(np.int32), "size": size.astype(np.int32),
             })
 
     return list_segments
@@ -228,17 +228,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     keyed = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("key"))
     pair = [("anchor", "anchor"), ("segment", "segment")]
 
-    listed = keyed.select("key", "text").mapInArrow(_list_segments(window), "anchor bigint, segment bigint, key binary, start bigint, size bigint").checkpoint()
+    listed = keyed.select("key", "text").mapInArrow(_list_segments(window), "anchor bigint, segment bigint, key binary, start int, size int").checkpoint()
     shared = listed.groupBy("anchor").agg(F.count(F.lit(1)).alias("uses")).filter("uses > 1").checkpoint()
-    listed = lookup_join(listed, shared, pair[:1], ["uses"]).filter("uses is not null").drop("uses").checkpoint()
+    listed = lookup_join(listed, shared, pair[:1], ["uses"], lookup_bytes=32 * shared.count()).filter("uses is not null").drop("uses").checkpoint()
 
     distinct = listed.groupBy("anchor", "segment").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "size")).alias("at")).checkpoint()
     crowds = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("crowded")).filter(F.col("crowded") > SHARD_SEGMENTS)
     marked = lookup_join(distinct, crowds, pair[:1], ["crowded"])
     wanted = F.struct("anchor", "segment", "copies", F.col("crowded").isNotNull().alias("crowded"), "at.start", "at.size")
     by_text = marked.groupBy("at.key").agg(F.collect_list(wanted).alias("wanted")).checkpoint()
-    size = 64 * distinct.count()
-    texts = lookup_join(keyed.select("key", "text"), by_text, [("key", "key")], ["wanted"], lookup_bytes=size).filter("wanted is not null")
+    # Nothing is broadcast here: the list of segments grows with the corpus.
+    texts = lookup_join(keyed.select("key", "text"), by_text, [("key", "key")], ["wanted"], limit=-1).filter("wanted is not null")
     cut = texts.mapInArrow(_cut_segments, "anchor bigint, segment bigint, copies bigint, crowded boolean, words string").checkpoint()
 
     shards = cut.filter("not crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor")
