@@ -1,4 +1,4 @@
-"""Exact averages and guarded statistics."""
+"""Exact averages."""
 
 from __future__ import annotations
 
@@ -17,11 +17,3 @@ def decimal_avg(total: Column, count: Column, scale: int = 2) -> Column:
     number = F.nullif(count, F.lit(0)).cast("decimal(19,0)")
     whole = F.call_function("div", units + number, number * 2)
     return (F.signum(total).cast("int") * whole * F.lit(f"1e-{scale}").cast(f"decimal({scale + 1},{scale})")).cast(f"decimal(15,{scale})")
-
-
-def safe_corr(x: Column, y: Column) -> Column:
-    """Pearson correlation that is null, not an error, for zero variance or fewer than two rows."""
-    xd, yd = x.cast("double"), y.cast("double")
-    both = xd.isNotNull() & yd.isNotNull()
-    xb, yb = F.when(both, xd), F.when(both, yd)
-    return F.try_divide(F.covar_pop(xb, yb), F.stddev_pop(xb) * F.stddev_pop(yb))

@@ -95,8 +95,7 @@ def mart_product_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    mart, build = V.REPORT_VIEWS[name]
-    return build(lake.marts_of(spark, source_dir)[mart])
+    return V.report_view(lake.marts_of(spark, source_dir), name)
 
 
 def top10_products_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,12 +234,11 @@ def report_marts_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_views(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Register the twenty report views by name (re-registering replaces them)."""
-    marts = lake.marts_of(spark, source_dir)
-    views = {}
-    for name, (mart, build) in V.REPORT_VIEWS.items():
-        build(marts[mart]).createOrReplaceTempView(name)
-        views[name] = spark.table(name)
+    """Publish the twenty report views in the `reports` namespace, for later sessions too, and in this session by their bare names."""
+    lake.publish_marts(spark, source_dir)
+    views = V.publish_views(spark, lake.REPORTS)
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
     return views
 
 

@@ -19,10 +19,13 @@ from petstar.operators.joins import size_bound
 from petstar.plans import incremental as INC
 from petstar.plans import marts as M
 from petstar.plans import star as S
-from petstar.schemas import MART_TABLES, STAR_TABLES
+from petstar.schemas import STAR_TABLES
 from petstar.session import modified_at, new_output
 from petstar.sources.tables import read_flat
 
+# Namespace of the published marts and report views.
+REPORTS = "reports"
+
 _LOCK = threading.RLock()
 _BUILT: dict[tuple, dict[str, DataFrame]] = {}
 
@@ -36,6 +39,13 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Write each table to its folder under `out_dir`, side by side, and return them read back."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(write_table, df, os.path.join(out_dir, name)) for name, df in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def build_star(flat: DataFrame, out_dir: str, broadcast_limit: int | None = None) -> dict[str, DataFrame]:
     """Build the six dimensions and the fact from `flat`, write them under the new folder `out_dir`, return them read back."""
     builders = {
@@ -78,15 +88,9 @@ def build_marts(star: dict[str, DataFrame], out_dir: str, broadcast_limit: int |
     fact = star["fact_sales"]
     plans = {
         "rep1": M.mart_product_sales(fact, star["dim_product"], broadcast_limit),
-        "rep2": M.mart_customers(fact, star["dim_customer"]),
-        "rep3": M.mart_time(fact),
-        "rep4": M.mart_stores(fact, star["dim_store"]),
-        "rep5": M.mart_suppliers(fact, star["dim_supplier"], star["dim_product"]),
-        "rep6": M.mart_product_quality(fact, star["dim_product"]),
+        **M.grouped_marts({name: M.mart_totals(fact, name) for name in M.TOTALS_BY}, star),
     }
-    with ThreadPoolExecutor(max_workers=len(MART_TABLES)) as pool:
-        futures = {name: pool.submit(write_table, plans[name], os.path.join(out_dir, name)) for name in MART_TABLES}
-        return {name: futures[name].result() for name in MART_TABLES}
+    return write_tables(plans, out_dir)
 
 
 def _key(spark: SparkSession, source_dir: str, kind: str) -> tuple:
@@ -125,13 +129,12 @@ def grow_star(spark: SparkSession, source_dir: str, records: DataFrame) -> DataF
         # The new records feed six dimension and fact plans: write them once.
         staged = write_table(records, os.path.join(out, "new_records"))
         grown = INC.append_delivery(held, staged, held.get("appended_records"))
-        outputs = {**grown.dimensions, "appended_records": grown.lineage, "fact_sales": grown.new_facts}
-        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-            futures = {name: pool.submit(write_table, df, os.path.join(out, name)) for name, df in outputs.items()}
-            written = {name: future.result() for name, future in futures.items()}
-        new_facts = written["fact_sales"]
-        _BUILT[_key(spark, source_dir, "grown")] = {**written, "fact_sales": held["fact_sales"].unionByName(new_facts)}
-    return new_facts
+        # Only new rows are written; the tables that they extend stay where they are.
+        new = write_tables({**grown.new_dimension_rows, "appended_records": grown.lineage, "fact_sales": grown.new_facts}, out)
+        _BUILT[_key(spark, source_dir, "grown")] = {
+            name: held[name].unionByName(rows) if name in held else rows for name, rows in new.items()
+        }
+    return new["fact_sales"]
 
 
 def grown_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -139,18 +142,22 @@ def grown_star(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return _memo(spark, source_dir, "grown", lambda: dict(star_of(spark, source_dir)))
 
 
-def publish_marts(spark: SparkSession, source_dir: str, database: str = "reports") -> dict[str, DataFrame]:
-    """Create `database` if absent and register rep1..rep6 in it as tables over the written marts.
+def publish_marts(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Register rep1..rep6 of `source_dir` in the `reports` namespace."""
+    marts = marts_of(spark, source_dir)
+    register_marts(spark, {name: [_folder(mart)] for name, mart in marts.items()})
+    return marts
 
-    Re-publishing drops and re-creates each table entry; the data files are those just written.
+
+def register_marts(spark: SparkSession, folders: dict[str, list[str]], database: str = REPORTS) -> None:
+    """Create `database` if absent and let each name in it stand for the rows in its written folders.
+
+    An entry is replaced in one step, so readers find either the earlier rows or the new ones.
     """
-    marts = marts_of(spark, source_dir)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for name, mart in marts.items():
-        folder = _folder(mart)
-        spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        spark.catalog.createTable(f"{database}.{name}", path=folder, source="parquet", schema=mart.schema)
-    return marts
+    for name, parts in folders.items():
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in parts)
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
 
 
 def _folder(table: DataFrame) -> str:

@@ -1,8 +1,9 @@
 """The six report marts (rep1..rep6) over the star schema.
 
-Each grouped mart pre-aggregates the fact on its surrogate key before meeting the
-dimension, so the join sees one row per key instead of one per sale and a hot key
-is already folded by the map-side partial aggregation.
+Each grouped mart is made of totals of the fact by surrogate key, so the join with a dimension
+sees one row per key instead of one per sale and a hot key is already folded by the map-side
+partial aggregation. Totals of separate deliveries add up, so a mart can follow a growing fact
+without reading the sales that it counted before.
 """
 
 from __future__ import annotations
@@ -34,13 +35,39 @@ def mart_product_sales(fact: DataFrame, products: DataFrame, broadcast_limit: in
     return rows.select("product_id", "product_name", "category_name", "rating", "reviews", "quantity", "total_price")
 
 
-def mart_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """rep2: spend and average check per customer; customers without sales have nulls."""
-    spend = (
-        fact.filter(F.col("customer_key").isNotNull())
-        .groupBy("customer_key")
-        .agg(F.sum("total_price").alias("total_spent"), F.count("total_price").alias("_n"))
+# Grouped mart -> what its totals are kept by. Year and month come from the yyyymmdd date key, so no join with dim_date is needed.
+TOTALS_BY: dict[str, list[str]] = {
+    "rep2": ["customer_key"],
+    "rep3": ["year", "month"],
+    "rep4": ["store_key"],
+    "rep5": ["supplier_key", "product_key"],
+    "rep6": ["product_key"],
+}
+# Measures of the totals, with their types: money and priced sales, units and sales with units, all sales.
+MEASURES = {"revenue": "decimal(20,2)", "priced": "bigint", "units": "bigint", "counted": "bigint", "sales": "bigint"}
+
+
+def mart_totals(fact: DataFrame, mart: str) -> DataFrame:
+    """Totals of `fact` for one grouped mart; sales without one of its keys drop out."""
+    month = F.floor(F.col("date_key") / 100)
+    dated = fact.select("*", F.floor(month / 100).cast("int").alias("year"), (month % 100).cast("int").alias("month"))
+    return dated.dropna(subset=TOTALS_BY[mart]).groupBy(*TOTALS_BY[mart]).agg(
+        F.sum("total_price").alias("revenue"),
+        F.count("total_price").alias("priced"),
+        F.sum("quantity").alias("units"),
+        F.count("quantity").alias("counted"),
+        F.count(F.lit(1)).alias("sales"),
     )
+
+
+def add_totals(parts: DataFrame, mart: str) -> DataFrame:
+    """One row per key from the totals of several deliveries."""
+    return parts.groupBy(*TOTALS_BY[mart]).agg(*[F.sum(m).cast(kind).alias(m) for m, kind in MEASURES.items()])
+
+
+def mart_customers(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """rep2: spend and average check per customer; customers without sales have nulls."""
+    spend = totals.select("customer_key", F.col("revenue").alias("total_spent"), F.col("priced").alias("_n"))
     joined = customers.join(spend, customers["customer_id"] == spend["customer_key"], "left")
     return joined.select(
         "customer_id",
@@ -53,76 +80,43 @@ def mart_customers(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def mart_time(fact: DataFrame) -> DataFrame:
-    """rep3: revenue, orders and quantities per (year, month) of the sale date.
-
-    Year and month come straight from the yyyymmdd date key, so no join with dim_date is needed.
-    """
-    dated = fact.filter(F.col("date_key").isNotNull()).select(
-        F.floor(F.col("date_key") / 10000).cast("int").alias("year"),
-        (F.floor(F.col("date_key") / 100) % 100).cast("int").alias("month"),
-        "total_price",
-        "quantity",
-    )
-    agg = dated.groupBy("year", "month").agg(
-        F.sum("total_price").alias("revenue"),
-        F.count("total_price").alias("_np"),
-        F.count(F.lit(1)).alias("orders_count"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count("quantity").alias("_nq"),
-    )
-    return agg.select(
+def mart_time(totals: DataFrame) -> DataFrame:
+    """rep3: revenue, orders and quantities per (year, month) of the sale date."""
+    return totals.select(
         "year",
         "month",
-        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-        decimal_avg(F.col("revenue"), F.col("_np")).alias("avg_order_price"),
-        "orders_count",
-        F.col("total_quantity").cast("bigint").alias("total_quantity"),
-        decimal_avg(F.col("total_quantity").cast("decimal(38,2)"), F.col("_nq")).alias("avg_quantity"),
+        "revenue",
+        decimal_avg(F.col("revenue"), F.col("priced")).alias("avg_order_price"),
+        F.col("sales").alias("orders_count"),
+        F.col("units").alias("total_quantity"),
+        decimal_avg(F.col("units").cast("decimal(38,2)"), F.col("counted")).alias("avg_quantity"),
     )
 
 
-def mart_stores(fact: DataFrame, stores: DataFrame) -> DataFrame:
-    """rep4: revenue, average check and sale count per store (null store keys drop out)."""
-    agg = (
-        fact.filter(F.col("store_key").isNotNull())
-        .groupBy("store_key")
-        .agg(
-            F.sum("total_price").alias("revenue"),
-            F.count("total_price").alias("_n"),
-            F.count(F.lit(1)).alias("sales_count"),
-        )
-    )
-    joined = agg.join(stores.select("store_key", "store_name", "city", "country"), "store_key")
-    return joined.select(
+def mart_stores(totals: DataFrame, stores: DataFrame) -> DataFrame:
+    """rep4: revenue, average check and sale count per store."""
+    return totals.join(stores.select("store_key", "store_name", "city", "country"), "store_key").select(
         "store_key",
         "store_name",
         "city",
         "country",
-        F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-        decimal_avg(F.col("revenue"), F.col("_n")).alias("avg_check"),
-        "sales_count",
+        "revenue",
+        decimal_avg(F.col("revenue"), F.col("priced")).alias("avg_check"),
+        F.col("sales").alias("sales_count"),
     )
 
 
-def mart_suppliers(fact: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
+def mart_suppliers(totals: DataFrame, suppliers: DataFrame, products: DataFrame) -> DataFrame:
     """rep5: revenue, average product price over sales and sale count per supplier.
 
-    The fact is first folded to (supplier, product) with row counts; the product price is then
-    weighted by those counts, which equals averaging the price over every sale row.
+    The totals are by supplier and product; weighting each product's price by its sales
+    equals averaging the price over every sale row.
     """
-    pairs = (
-        fact.filter(F.col("supplier_key").isNotNull() & F.col("product_key").isNotNull())
-        .groupBy("supplier_key", "product_key")
-        .agg(F.sum("total_price").alias("_rev"), F.count(F.lit(1)).alias("_rows"))
-    )
-    priced = pairs.join(
-        products.select(F.col("product_id").alias("product_key"), "price"), "product_key"
-    )
+    priced = totals.join(products.select(F.col("product_id").alias("product_key"), "price"), "product_key")
     agg = priced.groupBy("supplier_key").agg(
-        F.sum("_rev").alias("total_revenue"),
-        F.sum(F.col("price") * F.col("_rows")).alias("_price_sum"),
-        F.sum("_rows").alias("sales_count"),
+        F.sum("revenue").alias("total_revenue"),
+        F.sum(F.col("price") * F.col("sales")).alias("_price_sum"),
+        F.sum("sales").alias("sales_count"),
     )
     joined = agg.join(suppliers.select("supplier_key", "supplier_name", "country"), "supplier_key")
     return joined.select(
@@ -135,17 +129,19 @@ def mart_suppliers(fact: DataFrame, suppliers: DataFrame, products: DataFrame) -
     )
 
 
-def mart_product_quality(fact: DataFrame, products: DataFrame) -> DataFrame:
+def mart_product_quality(totals: DataFrame, products: DataFrame) -> DataFrame:
     """rep6: units sold per product with its rating and review count (products without sales absent)."""
-    agg = (
-        fact.filter(F.col("product_key").isNotNull())
-        .groupBy("product_key")
-        .agg(F.sum("quantity").alias("total_sold"))
-    )
-    joined = agg.join(
-        products.select(F.col("product_id").alias("product_key"), "product_id", "product_name", "rating", "reviews"),
-        "product_key",
-    )
-    return joined.select(
-        "product_id", "product_name", "rating", "reviews", F.col("total_sold").cast("bigint").alias("total_sold")
+    return totals.join(products, totals["product_key"] == products["product_id"]).select(
+        "product_id", "product_name", "rating", "reviews", F.col("units").alias("total_sold")
     )
+
+
+def grouped_marts(totals: dict[str, DataFrame], star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """rep2..rep6 from their totals and the star's dimensions."""
+    return {
+        "rep2": mart_customers(totals["rep2"], star["dim_customer"]),
+        "rep3": mart_time(totals["rep3"]),
+        "rep4": mart_stores(totals["rep4"], star["dim_store"]),
+        "rep5": mart_suppliers(totals["rep5"], star["dim_supplier"], star["dim_product"]),
+        "rep6": mart_product_quality(totals["rep6"], star["dim_product"]),
+    }

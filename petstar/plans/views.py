@@ -1,186 +1,92 @@
 """The twenty named report views over the marts.
 
-Descending orders put nulls last; top-k cuts break ties by the surrogate key so the
-result is reproducible. Each builder takes the mart DataFrame(s) and returns a DataFrame.
+Each view is one query over one mart, so that it can be published in the catalog and still be read by
+name in later sessions. Descending orders put nulls last; top-k cuts break ties by the surrogate key,
+so results are reproducible.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from petstar.functions.numeric import decimal_avg, safe_corr
-
-
-def top10_products_by_quantity(rep1: DataFrame) -> DataFrame:
-    grouped = rep1.groupBy("product_id", "product_name", "category_name").agg(
-        F.sum("quantity").cast("bigint").alias("total_quantity_sold"),
-        F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),
-    )
-    return grouped.orderBy(F.desc_nulls_last("total_quantity_sold"), F.asc_nulls_last("product_id")).limit(10)
-
-
-def revenue_by_category(rep1: DataFrame) -> DataFrame:
-    grouped = rep1.groupBy("category_name").agg(F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"))
-    return grouped.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("category_name"))
-
-
-def product_rating_reviews(rep1: DataFrame) -> DataFrame:
-    grouped = rep1.groupBy("product_id", "product_name").agg(
-        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
-        F.sum("reviews").cast("bigint").alias("total_reviews"),
-    )
-    return grouped.orderBy(F.desc_nulls_last("avg_rating"), F.asc_nulls_last("product_id"))
-
-
-def top10_customers_by_spent(rep2: DataFrame) -> DataFrame:
-    return (
-        rep2.select("customer_id", "first_name", "last_name", "email", "total_spent")
-        .orderBy(F.desc_nulls_last("total_spent"), F.asc("customer_id"))
-        .limit(10)
-    )
-
-
-def customers_by_country(rep2: DataFrame) -> DataFrame:
-    grouped = rep2.groupBy("country").agg(F.countDistinct("customer_id").alias("customer_count"))
-    return grouped.orderBy(F.desc("customer_count"), F.asc_nulls_last("country"))
-
-
-def avg_check_per_customer(rep2: DataFrame) -> DataFrame:
-    return rep2.select("customer_id", "first_name", "last_name", "email", "avg_check").orderBy(
-        F.desc_nulls_last("avg_check"), F.asc("customer_id")
-    )
-
-
-def sales_trends_month(rep3: DataFrame) -> DataFrame:
-    return rep3.select("year", "month", "revenue", "avg_order_price", "orders_count", "total_quantity").orderBy(
-        "year", "month"
-    )
-
-
-def sales_trends_year(rep3: DataFrame) -> DataFrame:
-    """Year totals; avg_order_price is the unweighted mean of the months' averages."""
-    grouped = rep3.groupBy("year").agg(
-        F.sum("revenue").cast("decimal(30,2)").alias("revenue"),
-        F.sum("avg_order_price").alias("_avg_sum"),
-        F.count("avg_order_price").alias("_avg_n"),
-        F.sum("orders_count").cast("bigint").alias("orders_count"),
-        F.sum("total_quantity").cast("bigint").alias("total_quantity"),
-    )
-    return grouped.select(
-        "year",
-        "revenue",
-        decimal_avg(F.col("_avg_sum"), F.col("_avg_n")).alias("avg_order_price"),
-        "orders_count",
-        "total_quantity",
-    ).orderBy("year")
-
-
-def avg_order_by_month(rep3: DataFrame) -> DataFrame:
-    return rep3.select("year", "month", "avg_order_price", "avg_quantity").orderBy("year", "month")
-
-
-def top5_stores_by_revenue(rep4: DataFrame) -> DataFrame:
-    return (
-        rep4.select("store_key", "store_name", "revenue")
-        .orderBy(F.desc_nulls_last("revenue"), F.asc("store_key"))
-        .limit(5)
-    )
-
-
-def sales_by_city(rep4: DataFrame) -> DataFrame:
-    grouped = rep4.groupBy("country", "city").agg(F.sum("revenue").cast("decimal(30,2)").alias("total_revenue"))
-    return grouped.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("country"), F.asc_nulls_last("city"))
 
+# View name -> (mart it reads, query over that mart). The order is the publishing order.
+REPORT_VIEWS: dict[str, tuple[str, str]] = {
+    "top10_products_by_quantity": ("rep1", """
+        SELECT product_id, product_name, category_name,
+               CAST(sum(quantity) AS BIGINT) AS total_quantity_sold, CAST(sum(total_price) AS DECIMAL(20,2)) AS total_revenue
+        FROM {mart} GROUP BY ALL ORDER BY total_quantity_sold DESC NULLS LAST, product_id NULLS LAST LIMIT 10"""),
+    "revenue_by_category": ("rep1", """
+        SELECT category_name, CAST(sum(total_price) AS DECIMAL(20,2)) AS total_revenue
+        FROM {mart} GROUP BY ALL ORDER BY total_revenue DESC NULLS LAST, category_name NULLS LAST"""),
+    "product_rating_reviews": ("rep1", """
+        SELECT product_id, product_name, avg(CAST(rating AS DOUBLE)) AS avg_rating, CAST(sum(reviews) AS BIGINT) AS total_reviews
+        FROM {mart} GROUP BY ALL ORDER BY avg_rating DESC NULLS LAST, product_id NULLS LAST"""),
+    "top10_customers_by_spent": ("rep2", """
+        SELECT customer_id, first_name, last_name, email, total_spent
+        FROM {mart} ORDER BY total_spent DESC NULLS LAST, customer_id LIMIT 10"""),
+    "customers_by_country": ("rep2", """
+        SELECT country, count(DISTINCT customer_id) AS customer_count
+        FROM {mart} GROUP BY ALL ORDER BY customer_count DESC, country NULLS LAST"""),
+    "avg_check_per_customer": ("rep2", """
+        SELECT customer_id, first_name, last_name, email, avg_check
+        FROM {mart} ORDER BY avg_check DESC NULLS LAST, customer_id"""),
+    "sales_trends_month": ("rep3", """
+        SELECT year, month, revenue, avg_order_price, orders_count, total_quantity FROM {mart} ORDER BY year, month"""),
+    # The year's average is the plain mean of its months' averages.
+    "sales_trends_year": ("rep3", """
+        SELECT year, CAST(sum(revenue) AS DECIMAL(30,2)) AS revenue,
+               CAST(round(avg(avg_order_price), 2) AS DECIMAL(15,2)) AS avg_order_price,
+               CAST(sum(orders_count) AS BIGINT) AS orders_count, CAST(sum(total_quantity) AS BIGINT) AS total_quantity
+        FROM {mart} GROUP BY ALL ORDER BY year"""),
+    "avg_order_by_month": ("rep3", """
+        SELECT year, month, avg_order_price, avg_quantity FROM {mart} ORDER BY year, month"""),
+    "top5_stores_by_revenue": ("rep4", """
+        SELECT store_key, store_name, revenue FROM {mart} ORDER BY revenue DESC NULLS LAST, store_key LIMIT 5"""),
+    "sales_by_city": ("rep4", """
+        SELECT country, city, CAST(sum(revenue) AS DECIMAL(30,2)) AS total_revenue
+        FROM {mart} GROUP BY ALL ORDER BY total_revenue DESC NULLS LAST, country NULLS LAST, city NULLS LAST"""),
+    "sales_by_country": ("rep4", """
+        SELECT country, CAST(sum(revenue) AS DECIMAL(30,2)) AS total_revenue
+        FROM {mart} GROUP BY ALL ORDER BY total_revenue DESC NULLS LAST, country NULLS LAST"""),
+    "avg_check_per_store": ("rep4", """
+        SELECT store_key, store_name, avg_check FROM {mart} ORDER BY avg_check DESC NULLS LAST, store_key"""),
+    "top5_suppliers_by_revenue": ("rep5", """
+        SELECT supplier_key, supplier_name, total_revenue
+        FROM {mart} ORDER BY total_revenue DESC NULLS LAST, supplier_key LIMIT 5"""),
+    "avg_price_per_supplier": ("rep5", """
+        SELECT supplier_key, supplier_name, avg_price FROM {mart} ORDER BY avg_price DESC NULLS LAST, supplier_key"""),
+    "sales_by_supplier_country": ("rep5", """
+        SELECT country, CAST(sum(total_revenue) AS DECIMAL(30,2)) AS total_revenue,
+               count(DISTINCT supplier_key) AS supplier_count, CAST(sum(sales_count) AS BIGINT) AS sales_count
+        FROM {mart} GROUP BY ALL ORDER BY total_revenue DESC NULLS LAST, country NULLS LAST"""),
+    "top_rated_products": ("rep6", """
+        SELECT product_id, product_name, rating, total_sold, reviews FROM {mart}
+        WHERE rating = (SELECT max(rating) FROM {mart}) ORDER BY product_name NULLS LAST, product_id"""),
+    "lowest_rated_products": ("rep6", """
+        SELECT product_id, product_name, rating, total_sold, reviews FROM {mart}
+        WHERE rating = (SELECT min(rating) FROM {mart}) ORDER BY product_name NULLS LAST, product_id"""),
+    # Null, not an error, where rating or units sold don't vary.
+    "rating_sales_correlation": ("rep6", """
+        SELECT try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS correlation
+        FROM (SELECT CAST(rating AS DOUBLE) AS x, CAST(total_sold AS DOUBLE) AS y FROM {mart})
+        WHERE x IS NOT NULL AND y IS NOT NULL"""),
+    "top_products_by_reviews": ("rep6", """
+        SELECT product_id, product_name, reviews, rating, total_sold
+        FROM {mart} ORDER BY reviews DESC NULLS LAST, rating DESC NULLS LAST, product_id LIMIT 10"""),
+}
 
-def sales_by_country(rep4: DataFrame) -> DataFrame:
-    grouped = rep4.groupBy("country").agg(F.sum("revenue").cast("decimal(30,2)").alias("total_revenue"))
-    return grouped.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("country"))
-
-
-def avg_check_per_store(rep4: DataFrame) -> DataFrame:
-    return rep4.select("store_key", "store_name", "avg_check").orderBy(
-        F.desc_nulls_last("avg_check"), F.asc("store_key")
-    )
-
-
-def top5_suppliers_by_revenue(rep5: DataFrame) -> DataFrame:
-    return (
-        rep5.select("supplier_key", "supplier_name", "total_revenue")
-        .orderBy(F.desc_nulls_last("total_revenue"), F.asc("supplier_key"))
-        .limit(5)
-    )
-
-
-def avg_price_per_supplier(rep5: DataFrame) -> DataFrame:
-    return rep5.select("supplier_key", "supplier_name", "avg_price").orderBy(
-        F.desc_nulls_last("avg_price"), F.asc("supplier_key")
-    )
-
-
-def sales_by_supplier_country(rep5: DataFrame) -> DataFrame:
-    grouped = rep5.groupBy("country").agg(
-        F.sum("total_revenue").cast("decimal(30,2)").alias("total_revenue"),
-        F.countDistinct("supplier_key").alias("supplier_count"),
-        F.sum("sales_count").cast("bigint").alias("sales_count"),
-    )
-    return grouped.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("country"))
-
-
-def _rated(rep6: DataFrame, extreme: Callable) -> DataFrame:
-    """Rows whose rating equals the max/min over rep6; the one-row bound is broadcast."""
-    bound = rep6.agg(extreme("rating").alias("_bound"))
-    picked = rep6.join(F.broadcast(bound), F.col("rating") == F.col("_bound"))
-    return picked.select("product_id", "product_name", "rating", "total_sold", "reviews").orderBy(
-        F.asc_nulls_last("product_name"), "product_id"
-    )
-
-
-def top_rated_products(rep6: DataFrame) -> DataFrame:
-    return _rated(rep6, F.max)
-
-
-def lowest_rated_products(rep6: DataFrame) -> DataFrame:
-    return _rated(rep6, F.min)
-
-
-def rating_sales_correlation(rep6: DataFrame) -> DataFrame:
-    return rep6.agg(safe_corr(F.col("rating"), F.col("total_sold")).alias("correlation"))
-
+# Views that only need to answer to pass the verification, even when empty.
+ANSWER_ONLY_VIEWS = {"top_rated_products", "lowest_rated_products", "rating_sales_correlation", "top_products_by_reviews"}
 
-def top_products_by_reviews(rep6: DataFrame) -> DataFrame:
-    return (
-        rep6.select("product_id", "product_name", "reviews", "rating", "total_sold")
-        .orderBy(F.desc_nulls_last("reviews"), F.desc_nulls_last("rating"), F.asc("product_id"))
-        .limit(10)
-    )
 
+def report_view(marts: dict[str, DataFrame], name: str) -> DataFrame:
+    """The report `name` over the marts given."""
+    mart, query = REPORT_VIEWS[name]
+    return marts[mart].sparkSession.sql(query, mart=marts[mart])
 
-# View name -> (mart it reads, builder). The order is the publishing order.
-REPORT_VIEWS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-    "top10_products_by_quantity": ("rep1", top10_products_by_quantity),
-    "revenue_by_category": ("rep1", revenue_by_category),
-    "product_rating_reviews": ("rep1", product_rating_reviews),
-    "top10_customers_by_spent": ("rep2", top10_customers_by_spent),
-    "customers_by_country": ("rep2", customers_by_country),
-    "avg_check_per_customer": ("rep2", avg_check_per_customer),
-    "sales_trends_month": ("rep3", sales_trends_month),
-    "sales_trends_year": ("rep3", sales_trends_year),
-    "avg_order_by_month": ("rep3", avg_order_by_month),
-    "top5_stores_by_revenue": ("rep4", top5_stores_by_revenue),
-    "sales_by_city": ("rep4", sales_by_city),
-    "sales_by_country": ("rep4", sales_by_country),
-    "avg_check_per_store": ("rep4", avg_check_per_store),
-    "top5_suppliers_by_revenue": ("rep5", top5_suppliers_by_revenue),
-    "avg_price_per_supplier": ("rep5", avg_price_per_supplier),
-    "sales_by_supplier_country": ("rep5", sales_by_supplier_country),
-    "top_rated_products": ("rep6", top_rated_products),
-    "lowest_rated_products": ("rep6", lowest_rated_products),
-    "rating_sales_correlation": ("rep6", rating_sales_correlation),
-    "top_products_by_reviews": ("rep6", top_products_by_reviews),
-}
 
-# Views that only need to answer to pass the verification, even when empty.
-ANSWER_ONLY_VIEWS = {"top_rated_products", "lowest_rated_products", "rating_sales_correlation", "top_products_by_reviews"}
+def publish_views(spark, database: str) -> dict[str, DataFrame]:
+    """Create the views in `database`, over the marts rep1..rep6 there; return them by name."""
+    for name, (mart, query) in REPORT_VIEWS.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(mart=f'{database}.{mart}')}")
+    return {name: spark.table(f"{database}.{name}") for name in REPORT_VIEWS}
