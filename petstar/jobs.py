@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from petstar import lake
 from petstar import load as LD
+from petstar import warehouse as WH
 from petstar.plans import analysis as A
 from petstar.plans import approx as AP
 from petstar.plans import checks as C
@@ -22,7 +23,7 @@ from petstar.plans import models as MD
 from petstar.plans import quality as Q
 from petstar.plans import star as S
 from petstar.plans import views as V
-from petstar.session import new_output, source_lake
+from petstar.session import modified_at, new_output, source_lake
 from petstar.schemas import FLAT_SCHEMA
 from petstar.sources import delivery as DV
 from petstar.sources import jdbc as JD
@@ -461,6 +462,23 @@ def incremental_fact_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.grow_star(spark, source_dir, records)
 
 
+def delivery_to_reports_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the newest delivery, append it to the lasting star, and refresh marts and report views.
+
+    Returns the rows of each table and view without the delivery and with it. The warehouse stands
+    in `warehouse_dir`, by default a folder for this state of the source, so repeating a delivery
+    adds nothing, in a later session either.
+    """
+    standing = f"warehouse-{modified_at(spark, os.path.join(source_dir, 'pet_sales_flat.parquet'))}"
+    root = warehouse_dir or os.path.join(source_lake(spark, source_dir), standing)
+    landed = os.path.join(root, "delivery")
+    run_delivery_load(spark, source_dir, landed)
+    # Every file loaded so far, so that one whose refresh stopped halfway is caught up on.
+    loaded = LD.loaded_records(spark, landed, LD.finished_files(spark, landed))
+    newest = read_table(spark, source_dir, "sales_csv_lines").select("file_name").distinct()
+    return WH.refresh(spark, root, lambda: read_flat(spark, source_dir), loaded, newest)
+
+
 def customer_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the versioned customer history and return it."""
     history = CU.customer_history_scd2(read_flat(spark, source_dir), read_table(spark, source_dir, "customer_dim_prior"))
