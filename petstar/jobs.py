@@ -198,6 +198,10 @@ def star_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.star_key_audit(lake.star_of(spark, source_dir))
 
 
+def revenue_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return C.revenue_reconciliation(read_flat(spark, source_dir), lake.star_of(spark, source_dir), lake.marts_of(spark, source_dir))
+
+
 def control_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.control_totals(lake.star_of(spark, source_dir)["fact_sales"])
 

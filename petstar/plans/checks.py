@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petstar.functions.dates import date_key, parse_us_date
+from petstar.operators.joins import lookup_join
 from petstar.plans import star as S
 
 
@@ -28,43 +29,92 @@ def fk_null_audit(fact: DataFrame) -> DataFrame:
     )
 
 
-# Columns that must name one row each, with the fact column that refers to them.
-STAR_KEYS = [
-    ("dim_customer", "customer_id", "customer_key"),
-    ("dim_seller", "seller_id", "seller_key"),
-    ("dim_product", "product_id", "product_key"),
-    ("dim_store", "store_key", "store_key"),
-    ("dim_supplier", "supplier_key", "supplier_key"),
-    ("dim_date", "date_key", "date_key"),
-    ("dim_date", "full_date", None),
-    ("fact_sales", "sales_key", None),
+# Columns of the star that must name one row each. Only dates may be missing.
+UNIQUE_COLUMNS = [
+    ("dim_customer", "customer_id", "primary key"),
+    ("dim_seller", "seller_id", "primary key"),
+    ("dim_product", "product_id", "primary key"),
+    ("dim_store", "store_key", "primary key"),
+    ("dim_supplier", "supplier_key", "primary key"),
+    ("dim_date", "date_key", "primary key"),
+    ("fact_sales", "sales_key", "primary key"),
+    ("dim_date", "full_date", "unique"),
 ]
 
 
 def star_key_audit(star: dict[str, DataFrame]) -> DataFrame:
-    """Per key column of the star: keys held by several rows, rows without a key, and fact rows whose key no row holds.
+    """The star's 14 key constraints, with the rows checked and the rows that break each.
 
-    Parquet tables enforce no constraints, so this is where a bad build or append shows. Both
-    sides of a join are folded to one row per key first. `unmatched_fact_rows` is null for a
-    column that the fact does not refer to; null foreign keys are `fk_null_audit`'s matter.
+    Parquet tables enforce no constraints, so this is where a bad build or append shows. All rows
+    that share a key break it, and a null primary key does; a null foreign key doesn't.
+    Both sides of a join are folded to one row per key first.
     """
+
+    def result(table: str, column: str, kind: str, per_key: DataFrame, broken: Column) -> DataFrame:
+        totals = [F.coalesce(F.sum(rows), F.lit(0)).alias(name) for name, rows in (("checked_rows", F.col("_rows")), ("violations", F.when(broken, F.col("_rows"))))]
+        return per_key.agg(*totals).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(kind).alias("constraint_type"), "checked_rows", "violations")
+
+    def rows_per_key(table: str, column: str) -> DataFrame:
+        return star[table].groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
+
     parts = []
-    for table, key, fact_key in STAR_KEYS:
-        held = star[table].groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_copies"))
-        unmatched = F.lit(None)
-        if fact_key:
-            used = star["fact_sales"].groupBy(F.col(fact_key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows"))
-            held = held.join(used.filter(F.col("_key").isNotNull()), "_key", "full")
-            unmatched = F.coalesce(F.sum(F.when(F.col("_copies").isNull(), F.col("_rows"))), F.lit(0))
-        counts = held.agg(
-            F.count_if(F.col("_key").isNotNull() & (F.col("_copies") > 1)).alias("repeated_keys"),
-            F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("_copies"))), F.lit(0)).alias("null_keys"),
-            unmatched.cast("bigint").alias("unmatched_fact_rows"),
-        )
-        parts.append(counts.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_column"), *counts.columns))
+    for table, column, kind in UNIQUE_COLUMNS:
+        repeated = F.col("_key").isNotNull() & (F.col("_rows") > 1)
+        broken = repeated | F.col("_key").isNull() if kind == "primary key" else repeated
+        parts.append(result(table, column, kind, rows_per_key(table, column), broken))
+    keys = {table: column for table, column, kind in UNIQUE_COLUMNS if kind == "primary key"}
+    references = {table: fact_key for table, (_, _, fact_key) in S.FACT_LOOKUPS.items()} | {"dim_date": "date_key"}
+    for table, fact_key in references.items():
+        known = star[table].select(F.col(keys[table]).alias("_known")).distinct()
+        used = rows_per_key("fact_sales", fact_key).join(known, F.col("_key") == F.col("_known"), "left")
+        parts.append(result("fact_sales", fact_key, "foreign key", used, F.col("_key").isNotNull() & F.col("_known").isNull()))
     return reduce(DataFrame.unionByName, parts)
 
 
+# What each layer of the reports leaves out: sales without a row in one of these dimensions, or without a date.
+LAYER_NEEDS: dict[str, list[str]] = {
+    "flat": [],
+    "fact_sales": [],
+    "rep1": [],
+    "rep2": ["dim_customer"],
+    "rep3": ["dim_date"],
+    "rep4": ["dim_store"],
+    "rep5": ["dim_supplier", "dim_product"],
+}
+LAYER_REVENUE = {"flat": "sale_total_price", "fact_sales": "total_price", "rep1": "total_price", "rep2": "total_spent", "rep3": "revenue", "rep4": "revenue", "rep5": "total_revenue"}
+
+
+def revenue_reconciliation(flat: DataFrame, star: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
+    """Revenue of the flat table, the fact and the marts, with the part counted repeatedly and the part left out.
+
+    A sale whose natural key matches several rows of a dimension becomes as many fact rows. How many is
+    the product of the matches per key, so the sales are never multiplied here; the layers'
+    own totals are read from their tables, and the three figures must agree.
+    """
+    sales = flat.select(*S.JOIN_COLUMNS, F.col("sale_total_price").alias("_price"), parse_us_date("sale_date").isNotNull().cast("int").alias("dim_date"))
+    for name, (pairs, _, _) in S.FACT_LOOKUPS.items():
+        keys = [b for _, b in pairs]
+        matches = star[name].dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+        sales = lookup_join(sales, matches, pairs, [name], keys_from=flat).drop(*[a for a, _ in pairs])
+    fact_rows = reduce(lambda x, y: x * y, [F.coalesce(F.col(name), F.lit(1)) for name in S.FACT_LOOKUPS]).cast("decimal(18,0)")
+
+    explained = []
+    for layer, needs in LAYER_NEEDS.items():
+        counted = reduce(lambda x, y: x & y, [F.coalesce(F.col(name), F.lit(0)) > 0 for name in needs], F.lit(True))
+        repeated = F.lit(0) if layer == "flat" else F.sum(F.when(counted, F.col("_price") * (fact_rows - 1)))
+        dropped = F.sum(F.when(~counted, F.col("_price")))
+        amounts = [F.coalesce(amount, F.lit(0)).cast("decimal(20,2)").alias(name) for name, amount in (("repeated_revenue", repeated), ("dropped_revenue", dropped))]
+        explained.append(F.struct(F.lit(layer).alias("layer"), *amounts))
+    causes = sales.agg(F.array(*explained).alias("_layers")).select(F.inline("_layers"))
+
+    tables = {"flat": flat, "fact_sales": star["fact_sales"], **marts}
+    totals = [
+        tables[layer].agg(F.coalesce(F.sum(column), F.lit(0)).cast("decimal(20,2)").alias("revenue")).select(F.lit(layer).alias("layer"), "revenue")
+        for layer, column in LAYER_REVENUE.items()
+    ]
+    return reduce(DataFrame.unionByName, totals).join(causes, "layer").select("layer", "revenue", "repeated_revenue", "dropped_revenue")
+
+
 def control_totals(fact: DataFrame) -> DataFrame:
     return fact.agg(
         F.sum("total_price").cast("decimal(20,2)").alias("total_revenue"),

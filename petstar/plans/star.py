@@ -86,6 +86,8 @@ STORE_JOIN = [
     ("store_country", "country"),
 ]
 SUPPLIER_JOIN = [("supplier_email", "email")]
+# Flat columns that the fact is joined by.
+JOIN_COLUMNS = [a for a, _ in CUSTOMER_JOIN + SELLER_JOIN + PRODUCT_JOIN + STORE_JOIN + SUPPLIER_JOIN]
 
 
 def _rename(flat: DataFrame, mapping: list[tuple[str, str]]) -> DataFrame:
@@ -228,9 +230,8 @@ def fact_sales(
     construction. A row matching k rows of a dimension appears k times. `sales_key` is a
     unique bigint.
     """
-    needed = {a for a, _ in CUSTOMER_JOIN + SELLER_JOIN + PRODUCT_JOIN + STORE_JOIN + SUPPLIER_JOIN}
     probe = flat.select(
-        *sorted(needed),
+        *JOIN_COLUMNS,
         date_key(parse_us_date("sale_date")).alias("date_key"),
         F.col("sale_quantity").alias("quantity"),
         F.col("sale_total_price").alias("total_price"),
@@ -247,6 +248,8 @@ def fact_sales(
     for name, dim in dims.items():
         pairs, _, fact_key = FACT_LOOKUPS[name]
         joined = lookup_join(joined, fact_lookup(name, dim), pairs, [fact_key], broadcast_limit, sizes.get(name), keys_from=flat)
+        # Once looked up, a natural key has no place in the shuffles that follow.
+        joined = joined.drop(*[a for a, _ in pairs])
     return joined.select(
         F.monotonically_increasing_id().alias("sales_key"),
         "customer_key",

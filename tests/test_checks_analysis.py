@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from petstar import jobs, lake
 from petstar.plans import checks as C
 from petstar.plans import reference_sql as R
+from petstar.plans import star as S
+from petstar.sources.tables import read_flat
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -54,22 +56,50 @@ def test_star_build_is_idempotent(spark, data_dir):
         assert df.select(key).distinct().count() == df.count()
 
 
-def test_key_audit_counts_bad_keys(spark, data_dir):
+def test_key_audit_counts_rows_that_break_a_constraint(spark, data_dir):
     star = dict(lake.star_of(spark, os.path.join(data_dir, "sf0.001")))
-    clean = C.star_key_audit(star).collect()
-    assert len(clean) == 8 and not any(r.repeated_keys or r.null_keys or r.unmatched_fact_rows for r in clean)
+    sound = C.star_key_audit(star).collect()
+    assert len(sound) == 14 and not any(r.violations for r in sound)
+    assert {r.constraint_type: r.checked_rows for r in sound if r.table_name == "fact_sales"} == {k: star["fact_sales"].count() for k in ("primary key", "foreign key")}
 
-    # Made-up faults: a store key given twice, one missing, and sales of a store that no row describes.
-    star["dim_store"] = spark.createDataFrame([(1,), (1,), (2,), (None,)], "store_key int")
+    # Made-up faults: a store key given twice, two missing, days listed repeatedly or unknown, and sales of a store that no row describes.
+    star["dim_store"] = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,)], "store_key int")
+    star["dim_date"] = spark.createDataFrame([(20240101, "a"), (20240102, "a"), (20240103, None), (20240104, None)], "date_key int, full_date string")
     sales = [(1, 1), (2, 2), (3, 9), (4, 9), (5, None)]
     other_keys = ["customer_key", "seller_key", "product_key", "supplier_key", "date_key"]
     star["fact_sales"] = spark.createDataFrame(sales, "sales_key bigint, store_key int").withColumns(
         {name: F.lit(None).cast("int") for name in other_keys}
     )
-    found = {(r.table_name, r.key_column): tuple(r)[2:] for r in C.star_key_audit(star).collect()}
-    assert found["dim_store", "store_key"] == (1, 1, 2)
-    assert found["fact_sales", "sales_key"] == (0, 0, None)
-    assert found["dim_date", "date_key"] == (0, 0, 0)
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in C.star_key_audit(star).collect()}
+    assert found["dim_store", "store_key", "primary key"] == (5, 4)
+    assert found["dim_date", "full_date", "unique"] == (4, 2)
+    assert found["fact_sales", "store_key", "foreign key"] == (5, 2)
+    assert sum(violations for _, violations in found.values()) == 8
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_revenue_of_every_layer_is_explained(spark, data_dir, scale):
+    rows = jobs.revenue_reconciliation(spark, os.path.join(data_dir, scale)).collect()
+    flat = next(r.revenue for r in rows if r.layer == "flat")
+    assert len(rows) == 7 and all(r.revenue == flat + r.repeated_revenue - r.dropped_revenue for r in rows)
+    assert any(r.repeated_revenue for r in rows) and any(r.dropped_revenue for r in rows)
+
+
+def test_fact_and_reconciliation_without_broadcasts(spark, data_dir):
+    source = os.path.join(data_dir, "odd")
+    flat, star, marts = read_flat(spark, source), lake.star_of(spark, source), lake.marts_of(spark, source)
+    expected = sorted(map(tuple, C.revenue_reconciliation(flat, star, marts).collect()))
+    spark.conf.set("spark.petstar.broadcastLimitBytes", "-1")
+    try:
+        assert sorted(map(tuple, C.revenue_reconciliation(flat, star, marts).collect())) == expected
+        fact = S.fact_sales(flat, *[star[name] for name in S.FACT_LOOKUPS])
+        plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.petstar.broadcastLimitBytes")
+    measures = ["customer_key", "seller_key", "product_key", "store_key", "supplier_key", "date_key", "quantity", "total_price"]
+    assert fact.select(measures).exceptAll(star["fact_sales"].select(measures)).isEmpty()
+    # A natural key is not carried past its own lookup.
+    assert not [line for line in plan.splitlines() if "Project [" in line and "customer_email#" in line and "seller_key#" in line]
 
 
 def test_marts_views_and_verification(spark, data_dir):
