@@ -21,6 +21,7 @@ from petstar.plans import customers as CU
 from petstar.plans import delivery as PD
 from petstar.plans import models as MD
 from petstar.plans import quality as Q
+from petstar.plans import recommend as RC
 from petstar.plans import star as S
 from petstar.plans import views as V
 from petstar.session import modified_at, new_output, source_lake
@@ -374,6 +375,12 @@ def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     return MD.customer_segments_kmeans(read_flat(spark, source_dir))
 
 
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write ten new products for every customer and return them."""
+    found = RC.product_recommendations(read_flat(spark, source_dir))
+    return lake.write_table(found, new_output(spark, source_dir, "product_recommendations"))
+
+
 # Approximate aggregates and models ---------------------------------------------------
 
 
