@@ -19,6 +19,7 @@ from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import customers as CU
 from petstar.plans import delivery as PD
+from petstar.plans import identity as ID
 from petstar.plans import models as MD
 from petstar.plans import quality as Q
 from petstar.plans import recommend as RC
@@ -368,7 +369,16 @@ def customer_dim_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return MD.customer_identity_clusters(read_flat(spark, source_dir))
+    return ID.customer_identity_clusters(read_flat(spark, source_dir))
+
+
+def customer_master_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write one master record per person and the map from every dim_customer row to its record; return the records."""
+    flat = read_flat(spark, source_dir)
+    persons = ID.person_emails(flat)
+    out = new_output(spark, source_dir, "customer_master")
+    lake.write_table(ID.customer_map(lake.star_of(spark, source_dir)["dim_customer"], persons), os.path.join(out, "customer_map"))
+    return lake.write_table(ID.master_records(flat, persons), os.path.join(out, "master_records"))
 
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Statistical models over marts and customers: regression, forecast, segmentation, identity."""
+"""Statistical models over marts and customers: regression, forecast and segmentation."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from petstar.functions.dates import parse_us_date
-from petstar.plans.quality import normalized_email
 from petstar.session import ensure_checkpoint_dir
 
 
@@ -140,53 +139,3 @@ def customer_segments_kmeans(flat: DataFrame, k: int = 4, seed: int = 7) -> Data
     return model.transform(feats).select(
         "email", "spend", "frequency", "recency_days", "pet_type", F.col("segment").cast("int").alias("segment")
     )
-
-
-def customer_identity_clusters(flat: DataFrame) -> DataFrame:
-    """Group customer records denoting one person into connected components.
-
-    Records are distinct (first, last, email, postal code) tuples with an email. Two records link
-    through a shared normalised email or a shared normalised (first, last, postal code). The
-    component label (smallest normalised email) spreads by alternating grouped minimums over
-    the two kinds of link keys until no label changes (the number of rounds follows the
-    longest chain of links; there is no cap, so every component is complete); each round is
-    checkpointed so lineage stays short. Every step is a grouped aggregate or an equi-join on link keys.
-    """
-    records = (
-        flat.filter(F.col("customer_email").isNotNull())
-        .select("customer_first_name", "customer_last_name", "customer_email", "customer_postal_code")
-        .distinct()
-    )
-    name_key = F.when(
-        normalized_email("customer_first_name").isNotNull() & normalized_email("customer_last_name").isNotNull() & normalized_email("customer_postal_code").isNotNull(),
-        F.concat_ws("\u0001", normalized_email("customer_first_name"), normalized_email("customer_last_name"), normalized_email("customer_postal_code")),
-    )
-    spark = flat.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = records.select(
-        "*",
-        normalized_email("customer_email").alias("_ekey"),
-        name_key.alias("_nkey"),
-    ).withColumn("_label", F.col("_ekey")).checkpoint(eager=True)
-    while True:
-        by_email = nodes.groupBy("_ekey").agg(F.min("_label").alias("_le"))
-        by_name = nodes.filter(F.col("_nkey").isNotNull()).groupBy("_nkey").agg(F.min("_label").alias("_ln"))
-        updated = (
-            nodes.join(by_email, "_ekey")
-            .join(by_name, "_nkey", "left")
-            .withColumn("_new", F.least("_label", "_le", F.coalesce("_ln", "_label")))
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter(F.col("_new") != F.col("_label")).limit(1).count()
-        nodes = updated.select(*[c for c in nodes.columns if c != "_label"], F.col("_new").alias("_label"))
-        if changed == 0:
-            break
-    sizes = nodes.groupBy("_label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return nodes.join(sizes, "_label").select(
-        "customer_first_name",
-        "customer_last_name",
-        "customer_email",
-        "customer_postal_code",
-        F.col("_label").alias("cluster_email"),
-        "cluster_size",
-    )
