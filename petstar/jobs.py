@@ -7,6 +7,7 @@ and marts are built and written once per session and source, then shared by the
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from petstar.plans import approx as AP
 from petstar.plans import checks as C
 from petstar.plans import customers as CU
 from petstar.plans import delivery as PD
+from petstar.plans import export as EX
 from petstar.plans import identity as ID
 from petstar.plans import models as MD
 from petstar.plans import quality as Q
@@ -391,6 +393,19 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.write_table(found, new_output(spark, source_dir, "product_recommendations"))
 
 
+def product_stock_cover(spark: SparkSession, source_dir: str, days: int = 90) -> DataFrame:
+    return A.product_stock_cover(read_flat(spark, source_dir), days)
+
+
+def sales_pseudonymised_export(spark: SparkSession, source_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Write all sales without personal data and return them.
+
+    Exports made with the same `secret` can be joined. By default each gets a random one that nobody keeps.
+    """
+    exported = EX.pseudonymised_sales(read_flat(spark, source_dir), secret or secrets.token_bytes(32))
+    return lake.write_table(exported, new_output(spark, source_dir, "sales_export"))
+
+
 # Approximate aggregates and models ---------------------------------------------------
 
 
@@ -473,6 +488,11 @@ def late_delivery_records(spark: SparkSession, source_dir: str, period_start: st
     return PD.late_records(accepted, period_start)
 
 
+def monthly_revenue_restatement(spark: SparkSession, source_dir: str, period_start: str = "2024-10-01") -> DataFrame:
+    delivered = DV.accepted_records(_parsed_delivery(spark, source_dir), read_table(spark, source_dir, "loaded_files"))
+    return A.monthly_revenue_restatement(read_flat(spark, source_dir), delivered, period_start)
+
+
 def product_pair_affinity(spark: SparkSession, source_dir: str, min_baskets: int = 2) -> DataFrame:
     return A.product_pair_affinity(lake.star_of(spark, source_dir)["fact_sales"], min_baskets)
 

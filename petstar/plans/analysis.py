@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.functions.dates import parse_us_date
+from petstar.plans.star import PRODUCT_JOIN
+
+# A product's natural key in the flat table.
+PRODUCT_KEY = [column for column, _ in PRODUCT_JOIN]
+
 
 def seller_performance(fact: DataFrame, sellers: DataFrame) -> DataFrame:
     """Revenue, sale count and distinct customers per seller (sellers without matching sales absent).
@@ -154,3 +160,47 @@ def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
     return counted.filter(F.col("baskets") >= min_baskets).select(
         F.col("product_a").cast("int"), F.col("product_b").cast("int"), F.col("baskets").cast("bigint")
     )
+
+
+def product_stock_cover(flat: DataFrame, days: int = 90) -> DataFrame:
+    """How many days each product's stock lasts at the pace of the last `days` days up to the latest sale.
+
+    Stock is what the product's rows of its latest day say, the smallest value if they differ. One
+    aggregate finds both: of the latest day's rows, the one with the least stock is the largest by
+    (day, negated stock), and a row without a stock figure sorts below those with one.
+    """
+    dated = flat.withColumn("_day", parse_us_date("sale_date")).dropna(subset=["_day", *PRODUCT_KEY])
+    latest = dated.agg(F.max("_day")).first()[0]
+    recent = F.col("_day") > F.date_sub(F.lit(latest).cast("date"), days)
+    last = F.max(F.struct("_day", (-F.col("product_quantity").cast("bigint")).alias("_negated")))
+    products = dated.groupBy(*PRODUCT_KEY).agg(last.alias("_last"), F.coalesce(F.sum(F.when(recent, F.col("sale_quantity"))), F.lit(0)).alias("units_sold"))
+    stock = (-F.col("_last._negated")).cast("int")
+    return products.select(
+        *PRODUCT_KEY,
+        F.col("_last._day").alias("last_sale"),
+        stock.alias("stock"),
+        "units_sold",
+        F.try_divide(stock.cast("double") * days, F.col("units_sold").cast("double")).alias("days_of_cover"),
+    )
+
+
+def monthly_revenue_restatement(flat: DataFrame, delivered: DataFrame, period_start: str = "2024-10-01") -> DataFrame:
+    """Revenue before and after a delivery for every month that it adds sales to; `closed` marks months that ended before `period_start`."""
+
+    def by_month(sales: DataFrame, revenue: str) -> DataFrame:
+        day = parse_us_date("sale_date")
+        months = sales.select(F.year(day).alias("year"), F.month(day).alias("month"), "sale_total_price").dropna(subset=["year"])
+        return months.groupBy("year", "month").agg(F.coalesce(F.sum("sale_total_price"), F.lit(0)).cast("decimal(20,2)").alias(revenue), F.count(F.lit(1)).alias("sales_added"))
+
+    both = by_month(delivered, "revenue_added").join(by_month(flat, "_earlier").drop("sales_added"), ["year", "month"], "left")
+    before = F.coalesce("_earlier", F.lit(0)).cast("decimal(20,2)")
+    return both.select(
+        "year",
+        "month",
+        before.alias("revenue_before"),
+        "revenue_added",
+        (before + F.col("revenue_added")).cast("decimal(20,2)").alias("revenue_after"),
+        "sales_added",
+        F.try_divide(F.col("revenue_added").cast("double") * 100, before.cast("double")).alias("change_pct"),
+        (F.last_day(F.make_date("year", "month", F.lit(1))) < F.lit(period_start).cast("date")).alias("closed"),
+    )

@@ -754,3 +754,34 @@ SELECT s.file_name, CAST(s.records AS BIGINT) AS records, CAST(s.bad_records AS
 FROM file_stats s JOIN reasons x ON s.file_name = x.file_name
 WHERE s.file_name NOT IN (SELECT file_name FROM committed)
 GROUP BY s.file_name, s.records, s.bad_records"""
+
+_DATED_PRODUCTS = f"""dated AS (
+  SELECT *, {us_date("sale_date")} AS day FROM pet_sales_flat
+  WHERE {us_date("sale_date")} IS NOT NULL AND product_name IS NOT NULL AND product_price IS NOT NULL
+    AND product_size IS NOT NULL AND product_weight IS NOT NULL)"""
+
+PRODUCT_STOCK_COVER_SQL = f"""WITH {_DATED_PRODUCTS},
+latest AS (SELECT product_name, product_price, product_size, product_weight, max(day) AS last_sale FROM dated GROUP BY ALL),
+stocks AS (
+  SELECT l.*, (SELECT min(product_quantity) FROM dated d WHERE d.product_name = l.product_name AND d.product_price = l.product_price
+                AND d.product_size = l.product_size AND d.product_weight = l.product_weight AND d.day = l.last_sale) AS stock
+  FROM latest l),
+sold AS (
+  SELECT product_name, product_price, product_size, product_weight, sum(sale_quantity) AS units FROM dated
+  WHERE day > (SELECT max(day) FROM dated) - 90 GROUP BY ALL)
+SELECT s.*, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       CASE WHEN coalesce(units, 0) <> 0 THEN CAST(stock AS DOUBLE) * 90 / units END AS days_of_cover
+FROM stocks s LEFT JOIN sold USING (product_name, product_price, product_size, product_weight)"""
+
+MONTHLY_REVENUE_RESTATEMENT_SQL = f"""WITH {_PARSED_CTES},
+added AS (
+  SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, coalesce(sum(sale_total_price), 0) AS amount, count(*) AS n
+  FROM (SELECT sale_total_price, {us_date("sale_date")} AS day FROM accepted) WHERE day IS NOT NULL GROUP BY ALL),
+earlier AS (
+  SELECT year(day) AS year, month(day) AS month, coalesce(sum(sale_total_price), 0) AS amount
+  FROM (SELECT sale_total_price, {us_date("sale_date")} AS day FROM pet_sales_flat) WHERE day IS NOT NULL GROUP BY ALL)
+SELECT a.year, a.month, CAST(coalesce(e.amount, 0) AS DECIMAL(20,2)) AS revenue_before, CAST(a.amount AS DECIMAL(20,2)) AS revenue_added,
+       CAST(coalesce(e.amount, 0) + a.amount AS DECIMAL(20,2)) AS revenue_after, a.n AS sales_added,
+       CASE WHEN coalesce(e.amount, 0) <> 0 THEN 100 * CAST(a.amount AS DOUBLE) / CAST(e.amount AS DOUBLE) END AS change_pct,
+       last_day(make_date(a.year, a.month, 1)) < DATE '2024-10-01' AS closed
+FROM added a LEFT JOIN earlier e ON a.year = e.year AND a.month = e.month"""
