@@ -1,76 +1,43 @@
-"""Reading CSV export files straight from a folder with Spark's CSV reader.
+"""Reading CSV export files straight from a folder, large files by many tasks.
 
-This is the file-based twin of `petstar.sources.delivery`: the same 50 positional columns,
-the same typing and bad-record rules, and the same output shape, so the load and the
-reports work unchanged on either. Every file is read whole as one split (`multiLine`, since
-quoted fields may hold line breaks); records keep their order inside the split, which gives
-each record its number within its file.
+Spark hands a text file out in byte ranges, each to a task of its own, and says where a line's range
+starts. Counting the lines of each range gives every line its number in the file; the records
+are then put together and checked by `petstar.sources.delivery`, which carries open quotes from one
+stretch of lines to the next.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petstar.operators.joins import lookup_join
-from petstar.schemas import FLAT_COLUMNS, FLAT_FIELDS
 from petstar.session import ensure_checkpoint_dir
-from petstar.sources.delivery import typed_value
+from petstar.sources.delivery import parse_delivery
 
-CORRUPT = "_corrupt_record"
-# Marks an unquoted empty field as null while a quoted empty field stays an empty string.
-NULL_MARK = "\u0001"
 
-RAW_SCHEMA = ", ".join(f"{name} string" for name in FLAT_COLUMNS) + f", {CORRUPT} string"
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of all files under `path` (a folder or glob) as `file_name`, `line_no` (from 1) and `line`, without line breaks.
 
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parse every CSV file under `path` (a folder or glob): file_name, record_no, the 50 flat
-    columns, `field_count` (null: the reader does not report it), `bad` and `bad_reason`.
-
-    The header line is skipped and fields bind by position. A record with a field count
-    other than 50 or an unbalanced quote is malformed; a value that does not convert to its
-    column's type makes the record bad too.
+    Lines end at a line feed; a carriage return before it belongs to the break.
     """
-    raw = (
-        spark.read.schema(RAW_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", NULL_MARK)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(path)
-    )
-    tagged = raw.select(
-        "*",
+    text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_pos"),
+        F.regexp_replace("value", r"\r$", "").alias("line"),
     )
-    # Reading twice must give the same positions and corrupt flags: pin one reading.
+    # Reading twice might cut the files at other places: pin one reading.
     ensure_checkpoint_dir(spark)
-    tagged = tagged.checkpoint(eager=True)
-    # Each file's first position, one row per file, meets the records without a per-file shuffle.
-    firsts = tagged.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    positioned = lookup_join(tagged, firsts, [("file_name", "file_name")], ["_first"])
-    numbered = positioned.withColumn("record_no", (F.col("_pos") - F.col("_first") + 1).cast("int"))
-    typed = [typed_value(F.col(name), kind).alias(name) for name, kind in FLAT_FIELDS]
-    failed = [
-        F.when(F.col(name).isNotNull() & typed_value(F.col(name), kind).isNull(), F.lit(name))
-        for name, kind in FLAT_FIELDS
-        if kind != "string"
-    ]
-    bad_columns = F.array_compact(F.array(*failed))
-    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("malformed record")).when(
-        F.size(bad_columns) > 0, F.concat(F.lit("bad value in "), F.array_join(bad_columns, ", "))
-    )
-    return numbered.select(
-        "file_name",
-        "record_no",
-        *typed,
-        F.lit(None).cast("int").alias("field_count"),
-        reason.isNotNull().alias("bad"),
-        reason.alias("bad_reason"),
-    )
+    text = text.checkpoint()
+    # A range's lines follow one another in one task, so their positions have no gaps.
+    ranges = text.groupBy("file_name", "_start").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("file_name", "_start", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    found = lookup_join(text, ranges, [("file_name", "file_name"), ("_start", "_start")], ["_shift"])
+    return found.select("file_name", (F.col("_pos") + F.col("_shift") + 1).alias("line_no"), "line")
+
+
+def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records of every CSV file under `path` (a folder or glob), parsed and flagged like those of a delivery of lines."""
+    return parse_delivery(read_lines(spark, path))

@@ -25,7 +25,7 @@ from petstar.plans import incremental as INC
 from petstar.plans import reference_sql as R
 from petstar.schemas import FLAT_COLUMNS, FLAT_FIELDS
 from petstar.sources import delivery as D
-from petstar.sources.csv_files import read_csv_files
+from petstar.sources.csv_files import read_csv_files, read_lines
 from tests.compare import assert_same, duck
 
 HEADER = ",".join(FLAT_COLUMNS)
@@ -314,6 +314,29 @@ def test_incremental_append_keeps_keys_and_is_idempotent(spark, data_dir):
     assert all(df.count() == 0 for df in again.new_dimension_rows.values())
 
 
+@pytest.mark.parametrize("line_break, limit", [("\n", None), ("\r\n", None), ("\n", 0)])
+def test_files_read_in_many_ranges_give_the_records_of_the_line_parser(spark, data_dir, tmp_path, line_break, limit):
+    lines = spark.read.parquet(os.path.join(data_dir, "sf0.001", "sales_csv_lines.parquet"))
+    texts: dict[str, list[tuple[int, str]]] = {}
+    for r in lines.collect():
+        texts.setdefault(r.file_name, []).append((r.line_no, r.line))
+    for name, rows in texts.items():
+        (tmp_path / name).write_bytes("".join(line + line_break for _, line in sorted(rows)).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "500")
+    if limit is not None:
+        spark.conf.set("spark.petstar.broadcastLimitBytes", str(limit))
+    try:
+        read = read_lines(spark, str(tmp_path)).cache()
+        assert read.exceptAll(lines).isEmpty() and lines.exceptAll(read).isEmpty()
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 3 * len(texts)
+        found, expected = read_csv_files(spark, str(tmp_path)), D.parse_delivery(lines)
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    finally:
+        for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes", "spark.petstar.broadcastLimitBytes"):
+            spark.conf.unset(name)
+
+
 def test_csv_folder_reader_agrees_with_line_parser(spark):
     records = [
         good_record(1, customer_first_name='"Ann, ""the"" cat"', product_description='"two\nlines"'),
