@@ -27,6 +27,8 @@ COMMON_SHARE = 1 / 2000
 # Share of a value's information from which a term is replaced, and from which it is removed.
 GENERALISE_FROM, REMOVE_FROM = 0.8, 0.95
 GENERAL_TERM = "<term>"
+# What `words` takes for a word.
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 # Matches whose places are summed up in one go.
 STRIDE = 1000
 
@@ -128,10 +130,12 @@ def protected_values(docs: DataFrame) -> DataFrame:
     return marked.select("doc_id", "_hash", "hits", beside.alias("beside"), F.monotonically_increasing_id().alias("_row")).checkpoint()
 
 
-def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """`_value` (hash of a protected value), `term` and `disclosure` (0 to 1) of terms that give a value away.
+def telling_terms(docs: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Terms that give a value away: `_group` (of values), `term` and `disclosure` (0 to 1); and the `_group` of each `_value` (hash of a protected value).
 
-    `found` are the `protected_values` of `docs`.
+    `found` are the `protected_values` of `docs`. How telling a term is depends only on the documents
+    that hold the value, so values that stand in the same documents, such as the addresses of
+    one staff directory, are one group.
     """
     # Copies of a document make no case of their own; a signature that different documents share does.
     copies = found.filter(F.size("hits") > 0).groupBy("_hash").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("copies"))
@@ -141,44 +145,50 @@ def telling_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     known = F.least(F.lit(0.5), F.col("holders") / F.lit(total))
     # A term in more documents than this falls short even if it stands in all that hold the value.
     most = F.ceil(F.col("holders") * F.pow(known, F.lit(GENERALISE_FROM - 1)))
-    repeated = valued.groupBy("_value").agg(F.sum("copies").alias("holders"), F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
-    repeated = repeated.select(F.col("_value").alias("_v"), F.struct("_value", "holders", most.alias("most")).alias("value")).checkpoint()
-    if repeated.isEmpty():
-        return repeated.select(F.col("_v").alias("_value"), F.lit("").alias("term"), F.lit(0.0).alias("disclosure"))
+    spread = valued.groupBy("_value").agg(
+        F.sum("copies").alias("holders"), F.count(F.lit(1)).alias("texts"), F.sum(F.xxhash64("_row").cast("decimal(38,0)")).alias("rows")
+    ).filter(F.col("texts") >= MIN_TEXTS)
+    grouped = spread.select("_value", F.xxhash64("holders", "texts", "rows").alias("_group"), "holders", most.alias("most")).checkpoint()
+    groups = grouped.select("_value", "_group")
+    if grouped.isEmpty():
+        return groups.select("_group", F.lit("").alias("term"), F.lit(0.0).alias("disclosure")), groups
+    repeated = grouped.select(F.col("_value").alias("_v"), F.struct("_group", "holders", "most").alias("value"))
 
     # Counted before any join, so that a common word is one row there and not one for each document.
     spoken = docs.select(F.explode(F.transform(F.array_distinct(words(F.col("text"))), lambda word: F.xxhash64(word))).alias("_term"))
     usage = spoken.groupBy("_term").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") >= MIN_TEXTS).checkpoint()
     common = usage.filter(F.col("documents") > COMMON_SHARE * total)
 
-    held = valued.join(_small(repeated), F.col("_value") == F.col("_v")).groupBy(F.col("_row").alias("_r")).agg(F.collect_list("value").alias("held"))
+    held = valued.join(_small(repeated), F.col("_value") == F.col("_v")).groupBy(F.col("_row").alias("_r")).agg(F.collect_set("value").alias("held"))
     beside = texts.join(held, F.col("_row") == F.col("_r")).select("copies", "held", F.explode("beside").alias("term"))
     beside = beside.join(_small(common), F.xxhash64("term") == F.col("_term"), "left")
     possible = F.filter("held", lambda value: value["most"] >= F.coalesce("documents", F.lit(0)))
-    pairs = beside.select("copies", "term", F.explode(possible).alias("value")).groupBy("value._value", "value.holders", "term")
+    pairs = beside.select("copies", "term", F.explode(possible).alias("value")).groupBy("value._group", "value.holders", "term")
     often = pairs.agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts")).filter(F.col("texts") >= MIN_TEXTS)
     # 1 less what is left to know about the value once the term is seen, out of what there was to know.
     left = F.log(F.least(F.lit(1.0), F.col("together") / F.col("documents")))
     told = often.join(usage, F.xxhash64("term") == F.col("_term")).withColumn("disclosure", 1 - left / F.log(known))
-    return told.filter(F.col("disclosure") >= GENERALISE_FROM).select("_value", "term", "disclosure")
+    return told.filter(F.col("disclosure") >= GENERALISE_FROM).select("_group", "term", "disclosure"), groups
 
 
 def _exposed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The protected values of `docs`, and `_id`, `_text`, `_general` and `_removed` (patterns of terms, or null) of the documents with telling terms."""
+    """The protected values of `docs`, and `_id`, `_text` (hash) and `terms` (where telling terms stand) of the documents with such terms."""
     found = protected_values(docs)
-    telling = telling_terms(docs, found).withColumnRenamed("_value", "_v")
-    held = found.select("doc_id", "_hash", F.explode(_values()).alias("_value")).join(telling, F.col("_value") == F.col("_v"))
-    strongest = held.groupBy("doc_id", "_hash", "term").agg(F.max("disclosure").alias("disclosure"))
-    letter = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
-    placeholder = f"(?<=<)(?:{'|'.join(kind.name for kind in KINDS)}|{GENERAL_TERM[1:-1]})>"
-
-    def pattern(chosen: Column) -> Column:
-        terms = F.collect_set(F.when(chosen, F.col("term")))
-        return F.when(F.size(terms) > 0, F.concat(F.lit(f"(?iu)(?<!{letter})(?!{placeholder})(?:"), F.array_join(F.sort_array(terms, False), "|"), F.lit(f")(?!{letter})")))
-
-    removed = F.col("disclosure") >= REMOVE_FROM
-    grouped = strongest.groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_text")).agg(pattern(~removed).alias("_general"), pattern(removed).alias("_removed")).checkpoint()
-    return found, grouped
+    telling, groups = telling_terms(docs, found)
+    of_group = telling.select(F.col("_group").alias("_g"), "term", "disclosure")
+    values = found.select("doc_id", "_hash", F.explode(_values()).alias("_v"))
+    held = values.join(_small(groups), F.col("_v") == F.col("_value")).select("doc_id", "_hash", "_group").distinct()
+    strongest = held.join(of_group, F.col("_group") == F.col("_g")).groupBy(F.col("doc_id").alias("_id"), F.col("_hash").alias("_text"), "term").agg(F.max("disclosure").alias("disclosure")).checkpoint()
+
+    # The words of these documents are looked up like any key: a pattern of many terms would be tried at every letter.
+    named = strongest.select("_id", "_text").distinct()
+    texts = docs.join(_small(named), _same_row(docs, F.xxhash64(docs["text"]), named)).select("_id", "_text", "text").dropDuplicates(["_id", "_text"])
+    spoken = texts.select(F.col("_id").alias("_i"), F.col("_text").alias("_t"), F.explode(occurrences(F.col("text"), WORD)).alias("word"))
+    same = F.col("_i").eqNullSafe(F.col("_id")) & (F.col("_t") == F.col("_text")) & (F.lower("word.value") == F.col("term"))
+    mask = F.when(F.col("disclosure") >= REMOVE_FROM, F.lit("")).otherwise(F.lit(GENERAL_TERM))
+    place = F.struct("word.start", F.lit(len(KINDS)).alias("rank"), "word.stop", F.lit("term").alias("kind"), mask.alias("value"))
+    placed = spoken.join(strongest, same).groupBy("_id", "_text").agg(F.collect_list(place).cast(f"array<{HIT}>").alias("terms")).checkpoint()
+    return found, placed
 
 
 def _same_row(docs: DataFrame, text_hash: Column, other: DataFrame) -> Column:
@@ -189,6 +199,11 @@ def _small(exposed: DataFrame) -> DataFrame:
     return F.broadcast(exposed) if size_bound(exposed) <= broadcast_limit(exposed.sparkSession) else exposed
 
 
+def _with_terms(hits: Column, terms: Column) -> Column:
+    """Personal data and telling terms in order of start, then of kind."""
+    return F.array_sort(F.concat(hits, F.coalesce(terms, F.array().cast(f"array<{HIT}>"))))
+
+
 def personal_spans(docs: DataFrame) -> DataFrame:
     """`doc_id` and `spans` (`kind`, `start`, `stop`, in order of start) of personal data and telling terms in `docs` (`doc_id`, `text`).
 
@@ -197,31 +212,46 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     have no spans.
     """
     found, exposed = _exposed(docs.select("doc_id", "text"))
-    term = f"array<{HIT}>"
+    joined = found.join(_small(exposed), _same_row(found, F.col("_hash"), exposed), "left")
+    return joined.select("doc_id", F.transform(_with_terms(F.col("hits"), F.col("terms")), lambda h: F.struct(h["kind"], h["start"], h["stop"])).alias("spans"))
+
 
-    def of(pattern: str) -> Column:
-        places = F.transform(occurrences(F.col("text"), F.col(pattern)), lambda s: F.struct(s["start"], F.lit(len(KINDS)).alias("rank"), s["stop"], F.lit("term").alias("kind"), s["value"]))
-        return F.coalesce(places.cast(term), F.array().cast(term))
+def _cut(text: Column, hits: Column) -> Column:
+    """`text` with every stretch that `hits` cover replaced by the mask of its first hit; `hits` are in order of start."""
 
-    texts = docs.select("doc_id", "text")
-    placed = texts.join(_small(exposed), _same_row(texts, F.xxhash64("text"), exposed)).select("_id", "_text", F.concat(of("_general"), of("_removed")).alias("terms"))
-    extra = placed.dropDuplicates(["_id", "_text"]).checkpoint()
-    all_hits = F.array_sort(F.concat("hits", F.coalesce("terms", F.array().cast(term))))
-    joined = found.join(_small(extra), _same_row(found, F.col("_hash"), extra), "left")
-    return joined.select("doc_id", F.transform(all_hits, lambda h: F.struct(h["kind"], h["start"], h["stop"])).alias("spans"))
+    def part(source: Column, start: Column, stop: Column) -> Column:
+        return source.substr((start + 1).cast("int"), F.greatest(stop - start, F.lit(0)).cast("int"))
+
+    def step(done: Column, h: Column, chunk: Column, base: Column) -> Column:
+        mask = F.when(h["kind"] == "term", h["value"]).otherwise(F.concat(F.lit("<"), h["kind"], F.lit(">")))
+        fresh = F.concat(done["out"], part(chunk, done["at"] - base, h["start"] - base), mask)
+        return F.struct(F.greatest(done["at"], h["stop"]).alias("at"), F.when(h["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
+
+    def stride(done: Column, first: Column, source: Column, held: Column) -> Column:
+        # Finding a place in a text takes time in proportion to the place, so a long text is cut up first.
+        block = F.slice(held, first, STRIDE)
+        stop = F.greatest(done["at"], F.array_max(F.transform(block, lambda h: h["stop"])))
+        begin = F.struct(done["at"].alias("at"), F.lit("").alias("out"))
+        piece = _with(part(source, done["at"], stop), lambda chunk: F.aggregate(block, begin, lambda d, h: step(d, h, chunk, done["at"])))
+        return _with(piece, lambda p: F.struct(p["at"].alias("at"), F.concat(done["parts"], F.array(p["out"])).alias("parts")))
+
+    def whole(source: Column, held: Column) -> Column:
+        start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+        strides = F.sequence(F.lit(1), F.size(held), F.lit(STRIDE))
+        cut = F.aggregate(strides, start, lambda done, first: stride(done, first, source, held))
+        return _with(cut, lambda c: F.concat(F.array_join(c["parts"], ""), part(source, c["at"], F.length(source))))
+
+    return _with(text, lambda source: _with(hits, lambda held: F.when(F.size(held) > 0, whole(source, held)).otherwise(source)))
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """`docs` with personal data in `text` replaced by its kind, and telling terms replaced or removed.
 
-    All rows and columns are kept; null texts stay null. Only documents that hold a protected
-    value lose the terms that tell about it.
+    Everything that `personal_spans` finds is taken out of the original text; stretches that overlap
+    go as one. All rows and columns are kept; null texts stay null. Only documents that hold a
+    protected value lose the terms that tell about it.
     """
     _, exposed = _exposed(docs.select("doc_id", "text"))
     joined = docs.join(_small(exposed), _same_row(docs, F.xxhash64(docs["text"]), exposed), "left")
-    text = docs["text"]
-    for kind in KINDS:
-        text = _masked(text, kind, f"<{kind.name}>")
-    text = _with(text, lambda t: F.when(exposed["_general"].isNull(), t).otherwise(F.regexp_replace(t, exposed["_general"], F.lit(GENERAL_TERM))))
-    text = _with(text, lambda t: F.when(exposed["_removed"].isNull(), t).otherwise(F.regexp_replace(t, exposed["_removed"], F.lit(""))))
+    text = _cut(docs["text"], _with_terms(_hits(F.coalesce(docs["text"], F.lit(""))), exposed["terms"]))
     return joined.select(*[text.alias(name) if name == "text" else docs[name] for name in docs.columns])

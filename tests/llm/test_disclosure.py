@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -96,3 +97,20 @@ def test_terms_far_from_the_value_are_telling(spark):
     clean = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
     for i, text in enumerate(texts):
         assert clean[i] == text.replace("Quillfeather", "").replace("email", "").replace("jq@town.example", "<email>")
+
+
+def test_overlapping_values_leave_nothing_behind(spark):
+    texts = ["call +1 415 555 0100x@y.com now", "é😀 a@b.co, 10.0.0.255 and +1 (437) 555-0689.", "a@b.co " * 3000 + "end", None, "none"]
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert clean == {0: "call <phone> now", 1: "é😀 <email>, <ip> and <phone>.", 2: "<email> " * 3000 + "end", 3: None, 4: "none"}
+
+
+def test_a_staff_directory_takes_time_in_proportion(spark):
+    """Made-up documents that share thousands of addresses."""
+    staff = " ".join(f"name{i} n{i}@firm.example" for i in range(8000))
+    texts = [f"{staff} edition{i}" for i in range(4)] + [f"word{i} rain" for i in range(400)]
+    started = time.monotonic()
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert time.monotonic() - started < 60
+    assert all("@" not in clean[i] and "name7" not in clean[i] and f"edition{i}" in clean[i] for i in range(4))
+    assert all(clean[i] == texts[i] for i in range(4, 404))
