@@ -74,11 +74,15 @@ def license_spans(docs: DataFrame, templates: DataFrame) -> DataFrame:
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack"), F.lit(True))
     parted = votes.withColumn("apart", apart.cast("int"))
     band = F.sum("apart").over(along.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    spans = parted.withColumn("band", band).groupBy(*key, "slack", "share", "band").agg(
-        F.min("diagonal").alias("start"), F.max("diagonal").alias("last"), (F.count_distinct("place") / F.col("length")).alias("found")
+    banded = parted.withColumn("band", band)
+    within = Window.partitionBy(*key, "band")
+    first, last = F.min("diagonal").over(within), F.max("diagonal").over(within)
+    # Votes of unrelated places can chain up into a band wider than any copy could be; every stretch of it that a copy could fill is judged by itself.
+    stretches = F.when(last - first <= 2 * F.col("slack"), F.array(first)).otherwise(F.sequence(F.col("diagonal") - 2 * F.col("slack"), F.col("diagonal")))
+    spans = banded.withColumn("stretches", stretches).withColumn("start", F.explode("stretches")).groupBy(*key, "slack", "share", "start").agg(
+        F.min("diagonal").alias("begins"), (F.count_distinct("place") / F.col("length")).alias("found")
     )
-    # Votes of unrelated places can chain up into a band wider than any copy could be.
-    fits = (F.col("found") >= F.col("share")) & (F.col("last") - F.col("start") <= 2 * F.col("slack"))
+    fits = (F.col("found") >= F.col("share")) & (F.col("begins") == F.col("start"))
     # Notices for different versions share most words: of those at one place the fullest wins.
     here = Window.partitionBy("doc_id", "_text_hash", F.col("slack") == 0).orderBy("start").rangeBetween(-SAME_PLACE, SAME_PLACE)
     best = spans.filter(fits).withColumn("best", F.max("found").over(here)).filter("slack = 0 or found = best")

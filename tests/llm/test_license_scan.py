@@ -45,7 +45,8 @@ def test_notices_survive_small_changes(spark):
         (2, "This fine work is hereby licensed under the GNU General Public License, version 3", "", "", 0),
         (3, "Licensed under CC BY-NC 4.0.", "", "", 0),
         (4, "a general license for the public work", "", "", 0),
+        (5, "licensed under cc by 4 0 4 0 4 0 4 0 4 0", "", "", 0),
     ]
     got = {r.doc_id: r.labels.split(",") for r in scan(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert got == {1: ["gpl", "gpl-3.0"], 2: ["gpl", "gpl-3.0"], 3: ["cc-by", "cc-by-nc-4.0"], 4: [""]}
+    assert got == {1: ["gpl", "gpl-3.0"], 2: ["gpl", "gpl-3.0"], 3: ["cc-by", "cc-by-nc-4.0"], 4: [""], 5: ["cc-by", "cc-by-4.0"]}
     assert scan(spark, spark.createDataFrame(rows, SCHEMA).filter(F.lit(False))).count() == 0
