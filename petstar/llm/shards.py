@@ -24,7 +24,6 @@ CELLS = 256
 PARTS = 256
 # A group that would fill more than this share of a shard applies cell by cell, others as a whole.
 LARGE_SHARE = 1 / 16
-MAX_ROUNDS = 12
 
 
 def quotas(documents: int, shards: int) -> list[int]:
@@ -63,13 +62,13 @@ def _admit(asked: list[tuple[int, int, int]], room: list[int]) -> tuple[list[int
 def settle(cells: DataFrame, room: list[int]) -> DataFrame:
     """Move `cells` (`link`, `cell`, `shard`, `n`) together; returns `link`, `cell` and `shard` of those that found a place.
 
-    `room` says how many documents each shard may take and is reduced by those that settle.
+    `room` says how many documents each shard may take and is reduced by those that settle. The
+    rounds end when every group has a place, or no shard has room for any part that still asks.
     """
     largest, accepting = max(room), [shard for shard, free in enumerate(room) if free]
     cells = cells.withColumn("settled", F.lit(False))
-    for _ in range(MAX_ROUNDS):
-        if not accepting:
-            break
+    moved = False
+    while accepting:
         # Documents that would fill more than a shard are dealt to as many shards as they need.
         needed = F.least(F.size("homes"), F.ceil(F.col("members") / largest).cast("int"))
         home = F.get("homes", F.pmod("cell", needed))
@@ -79,7 +78,10 @@ def settle(cells: DataFrame, room: list[int]) -> DataFrame:
         # At most one row for each shard and part.
         asked = [tuple(r) for r in asking.filter("not settled").groupBy("home", "part").agg(F.sum("n")).collect()]
         admitted, full = _admit(asked, room)
+        moved = moved or bool(admitted)
         accepting = [shard for shard in accepting if shard not in full]
+        if not accepting and moved:  # smaller parts may still fit where larger ones were turned away
+            accepting, moved = [shard for shard, free in enumerate(room) if free], False
         moves = ~F.col("settled") & (F.col("home") * PARTS + F.col("part")).isin(admitted)
         cells = asking.select("link", "cell", F.when(moves, F.col("home")).otherwise(F.col("shard")).alias("shard"), "n", (F.col("settled") | moves).alias("settled"))
         if not full:

@@ -41,6 +41,13 @@ def test_groups_stay_together(spark, single):
     assert sum(n > 1 for n in small) <= 0.01 * len(small)
 
 
+def test_shards_that_fill_one_after_another_leave_no_group_waiting(spark):
+    """Groups of uneven sizes that fill forty shards to the brim: at most one of them is parted for each shard."""
+    texts = [f"group {i}" for i in range(1300) for _ in range(2 + i % 9)]
+    found = spread(placed(spark, texts, 40))
+    assert sum(n > 1 for n in found.values()) <= 40
+
+
 def test_odd_tables(spark):
     placed(spark, [])
     placed(spark, ["only"])
