@@ -20,9 +20,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents of each class that are learned from, and the longest text among them.
+# Labelled documents of each class that are learned from. Of a text longer than TRAINING_CHARS, as
+# many passages as stated are taken, spread evenly over the text, with as many characters in all.
 TRAINING_DOCUMENTS = 1500
 TRAINING_CHARS = 20_000
+TRAINING_PASSAGES = 40
 # One labelled document in so many is kept back for calibration.
 CALIBRATION_PART = 3
 
@@ -173,14 +175,17 @@ def train(texts: list[tuple[str | None, int]], share: float) -> Scorer:
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> list[tuple[str | None, int]]:
     """Texts of a bounded sample of labelled documents of each class, the same in every run."""
-    short = docs.filter(F.coalesce(F.length("text"), F.lit(0)) <= TRAINING_CHARS).select("doc_id", "text")
+    length = F.length("text")
+    passage = TRAINING_CHARS // TRAINING_PASSAGES
+    spread = F.transform(F.sequence(F.lit(0), F.lit(TRAINING_PASSAGES - 1)), lambda i: F.col("text").substr((i * (length - passage) / (TRAINING_PASSAGES - 1)).cast("int") + 1, F.lit(passage)))
+    texts = docs.select("doc_id", F.when(length > TRAINING_CHARS, F.array_join(spread, " ")).otherwise(F.col("text")).alias("text"))
     known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
     order = F.xxhash64("_id")
     rows = []
     for value in (0, 1):
         drawn = known.filter(F.col("_label") == value).dropDuplicates(["_id"]).orderBy(order, "_id").limit(TRAINING_DOCUMENTS)
         # At most TRAINING_DOCUMENTS ids.
-        held = short.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).dropDuplicates(["_id"])
+        held = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).dropDuplicates(["_id"])
         rows += [(r["text"], value) for r in held.select("_id", "text").orderBy(order, "_id").collect()]
     return rows
 
@@ -189,10 +194,11 @@ def score_documents(docs: DataFrame, labels: DataFrame, label: str = "toxic") ->
     """`doc_id` and `score` (0 to 1, higher: likelier toxic) of every row of `docs` (`doc_id`, `text`).
 
     The scorer learns from the rows of `labels` (`doc_id` and the column `label`, 1 for toxic;
-    nulls are ignored) that it is given: at most `TRAINING_DOCUMENTS` of each class, with texts
-    of at most `TRAINING_CHARS` characters. Only texts are looked at. One row comes out per
+    nulls and labels without a document are ignored) that it is given: at most `TRAINING_DOCUMENTS` of each class, and of a
+    long text passages from all over it. Only texts are looked at. One row comes out per
     input row; null and empty texts score low, as texts without hits do.
     """
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic, ordinary = labels.agg(F.count_if(F.col(label) == 1), F.count_if(F.col(label) == 0)).first()
     scorer = train(training_texts(docs, labels, label), (toxic + 0.5) / (toxic + ordinary + 1))
     shared = docs.sparkSession.sparkContext.broadcast(scorer)

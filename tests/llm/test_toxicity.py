@@ -33,6 +33,16 @@ def test_held_out_texts_are_told_apart(spark):
     assert len(wrong) <= 4
 
 
+def test_long_labelled_texts_are_learned_from(spark):
+    """Toxic texts are all very long here, and labels of documents that don't exist are plenty."""
+    rng = random.Random(4)
+    rows = [(i, " ".join(made_up(rng, True) for _ in range(30)) if i % 4 == 0 else made_up(rng, False), None, None) for i in range(300)]
+    labels = [(i, int(i % 4 == 0)) for i in range(200)] + [(i, 1) for i in range(1000, 9000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    found = {r.doc_id: r.score >= 0.7 for r in toxicity.score_documents(docs, spark.createDataFrame(labels, "doc_id bigint, toxic int")).collect()}
+    assert sum(found[i] != (i % 4 == 0) for i in range(200, 300)) <= 3
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text", None, None), (None, None, None, None)], SCHEMA)
     none = spark.createDataFrame([], "doc_id bigint, toxic int")
