@@ -231,8 +231,13 @@ def unmatched_natural_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 # Build and publish -------------------------------------------------------------------
 
 
-def star_schema_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the six dimensions and the fact (replacing earlier tables); return their row counts."""
+def star_schema_build(spark: SparkSession, source_dir: str, dated_dir: str | None = None) -> DataFrame:
+    """Write the six dimensions and the fact (replacing earlier tables); return their row counts.
+
+    With `dated_dir`, a star of the sales with a valid date alone is written to that new folder instead.
+    """
+    if dated_dir:
+        return C.labelled_counts(spark, lake.build_star(Q.sale_date_clean(read_flat(spark, source_dir)), dated_dir))
     return C.labelled_counts(spark, lake.rebuild_star(spark, source_dir))
 
 

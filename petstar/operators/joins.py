@@ -13,8 +13,9 @@ from petstar.session import broadcast_limit
 HOT_KEY_SHARE = 0.001
 # Tasks over which the probe rows of a hot key, or without a complete key, are spread.
 HOT_KEY_PARTS = 64
-# Fixed per-row overhead added to the measured key bytes when sizing a broadcast.
+# Fixed per-row overhead added to the measured key bytes when sizing a broadcast, and what an element of an array counts.
 ROW_OVERHEAD_BYTES = 48
+ELEMENT_BYTES = 64
 
 
 def size_bound(df: DataFrame) -> int:
@@ -23,6 +24,8 @@ def size_bound(df: DataFrame) -> int:
     for field in df.schema.fields:
         if field.dataType.typeName() == "string":
             parts.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+        elif field.dataType.typeName() == "array":
+            parts.append(F.coalesce(F.size(field.name), F.lit(0)) * ELEMENT_BYTES)
         else:
             parts.append(F.lit(16))
     row = df.agg(F.sum(reduce(lambda a, b: a + b, parts)).alias("bytes")).first()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from petstar.functions.dates import date_key, parse_us_date
 from petstar.operators.joins import lookup_join
-from petstar.operators.keys import with_dense_key
+from petstar.operators.keys import with_dense_key, with_row_number
 
 # Output column <- flat column, per dimension.
 CUSTOMER_COLUMNS = [
@@ -105,9 +105,7 @@ def customer_rows(flat: DataFrame) -> DataFrame:
 
 def dim_customer_literal(flat: DataFrame) -> DataFrame:
     """One customer row per sale with an email, without removing repeats, keyed 1..n."""
-    rows = customer_rows(flat)
-    keyed = rows.withColumn("_tag", F.monotonically_increasing_id())
-    return with_dense_key(keyed, "customer_id", ["_tag"]).drop("_tag")
+    return with_row_number(customer_rows(flat), "customer_id")
 
 
 def customer_members(flat: DataFrame) -> DataFrame:

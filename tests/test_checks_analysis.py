@@ -56,6 +56,14 @@ def test_star_build_is_idempotent(spark, data_dir):
         assert df.select(key).distinct().count() == df.count()
 
 
+def test_a_star_of_dated_sales_has_no_missing_dates(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "odd")
+    counts = {r.table_name: r.row_count for r in jobs.star_schema_build(spark, source, str(tmp_path / "star")).collect()}
+    fact = spark.read.parquet(str(tmp_path / "star" / "fact_sales"))
+    assert fact.filter("date_key is null").isEmpty()
+    assert counts["fact_sales"] == fact.count() == jobs.fact_sales(spark, source).filter("date_key is not null").count()
+
+
 def test_key_audit_counts_rows_that_break_a_constraint(spark, data_dir):
     star = dict(lake.star_of(spark, os.path.join(data_dir, "sf0.001")))
     sound = C.star_key_audit(star).collect()
