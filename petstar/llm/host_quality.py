@@ -141,5 +141,8 @@ def keep_good(docs: DataFrame, host: str = "source", max_rate: float = MAX_HOST_
     spares shuffling them.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    documents = measured(docs)
-    return _judged(documents, bad_hosts(documents, host, max_rate).checkpoint(), host).filter("_kept").select(*docs.columns)
+    # Other columns may have any name, also one that is used here.
+    plain = docs.toDF(*[name if name in ("text", host) else f"column {i}" for i, name in enumerate(docs.columns)])
+    documents = measured(plain)
+    good = _judged(documents, bad_hosts(documents, host, max_rate).checkpoint(), host).filter("_kept")
+    return good.select(*[F.col(f"`{name}`") for name in plain.columns]).toDF(*docs.columns)

@@ -24,6 +24,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from petstar.llm.license_scan import words as split_words
+from petstar.operators.joins import size_bound
+from petstar.session import broadcast_limit, ensure_checkpoint_dir
+
 # Places after which a segment is closed. A longer document is a segment of its own.
 SEGMENT_PLACES = 1_000_000
 # Unused places before every document; more than twice the slack, so that no match spans two.
@@ -256,12 +260,17 @@ def contamination(docs: DataFrame, passages: DataFrame, folder: str, window: int
     )
 
 
-def drop_contaminated(docs: DataFrame, passages: DataFrame, folder: str, window: int = 10) -> DataFrame:
+def drop_contaminated(docs: DataFrame, passages: DataFrame, folder: str, window: int = 10, least_words: int = 5) -> DataFrame:
     """`docs` without the rows whose text holds a window of `passages`, all columns kept.
 
-    Rows are judged by their text alone, so null and repeated ids do no harm.
+    Rows are judged by their text alone, so null and repeated ids do no harm. Passages of fewer than
+    `least_words` words are left aside: a word or two would be found nearly everywhere.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     text_key = F.sha2(F.coalesce(docs["text"], F.lit("")), 256)
-    found = contamination(docs.select(text_key.alias("doc_id"), "text"), passages, folder, window)
-    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("_hit_text")).distinct()
+    telling = passages.filter(F.size(split_words(F.col("text"))) >= least_words)
+    found = contamination(docs.select(text_key.alias("doc_id"), "text"), telling, folder, window)
+    hit = found.filter("n_hit > 0").select(F.col("doc_id").alias("_hit_text")).distinct().checkpoint()
+    if size_bound(hit) <= broadcast_limit(docs.sparkSession):  # no text has to be shuffled then
+        hit = F.broadcast(hit)
     return docs.join(hit, text_key == F.col("_hit_text"), "left_anti")

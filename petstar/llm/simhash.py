@@ -142,8 +142,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     All columns are kept. Ids may be missing or repeated: rows without one come last, and of
     different texts with the same id the one with the smaller hash comes first.
     """
-    text = F.xxhash64(docs["text"])
-    named = docs.select(F.struct(docs["doc_id"].isNull().alias("unnamed"), docs["doc_id"].alias("id"), text.alias("hash")).alias("doc_id"), "text")
+    # Other columns may have any name, also one that is used here.
+    plain = docs.toDF(*[name if name in ("doc_id", "text") else f"column {i}" for i, name in enumerate(docs.columns)])
+    text = F.xxhash64(plain["text"])
+    named = plain.select(F.struct(plain["doc_id"].isNull().alias("unnamed"), plain["doc_id"].alias("id"), text.alias("hash")).alias("doc_id"), "text")
     first = duplicate_groups(named, shingle_words, max_bits).select(F.col("component_id.id").alias("_kept_id"), F.col("component_id.hash").alias("_kept_hash")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(F.col("_kept_id")) & (text == F.col("_kept_hash")), "left_semi")
-    return kept.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash")
+    kept = plain.join(first, plain["doc_id"].eqNullSafe(F.col("_kept_id")) & (text == F.col("_kept_hash")), "left_semi")
+    return kept.withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"]).drop("_hash").toDF(*docs.columns)

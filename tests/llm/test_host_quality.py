@@ -64,3 +64,11 @@ def test_short_pages_count_against_their_host(spark):
     rows += [(100 + i, page(rng, i == 0), "fine", int(i == 0), "r") for i in range(100)]
     kept = Counter((r.source, r.words) for r in host_quality.keep_good(spark.createDataFrame(rows, SCHEMA), max_rate=0.5).collect())
     assert kept == {("junk", 0): 9, ("fine", 0): 99, ("fine", 1): 1}
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    rng = random.Random(6)
+    names = ["_kept", "_measures", "_host", "_bad_for", "_broken", "a.b"]
+    rows = [(i, page(rng, False), "fine", *[f"{name}{i}" for name in names]) for i in range(5)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    assert sorted(map(tuple, host_quality.keep_good(docs).collect())) == rows

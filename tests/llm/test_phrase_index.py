@@ -52,11 +52,17 @@ def test_contamination_matches_plain_search(spark, scratch, monkeypatch):
         monkeypatch.setattr(phrase_index, "BLOCK_BYTES", block)
         got = phrase_index.contamination(docs, passages, f"{scratch}/{uuid.uuid4().hex}", window=4).collect()
         assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got) == expected
-    kept = phrase_index.drop_contaminated(docs, passages, f"{scratch}/{uuid.uuid4().hex}", window=4)
+    kept = phrase_index.drop_contaminated(docs, passages, f"{scratch}/{uuid.uuid4().hex}", window=4, least_words=1)
     assert kept.columns == docs.columns
     assert sorted(r.segment for r in kept.collect()) == [n for n, row in enumerate(rows) if not brute(row[1], items, 4)[1]]
 
 
+def test_an_item_of_a_word_or_two_drops_nothing(spark, scratch):
+    docs = spark.createDataFrame([(1, "the red fish swims in the pond"), (2, "the end of the day was near")], "doc_id bigint, text string")
+    items = spark.createDataFrame([("a", "The"), ("b", "end of"), ("c", "red fish swims in the")], "item_id string, text string")
+    assert [r.doc_id for r in phrase_index.drop_contaminated(docs, items, f"{scratch}/{uuid.uuid4().hex}").collect()] == [2]
+
+
 def test_small_segments_hold_all_documents():
     import numpy as np
     import pyarrow as pa

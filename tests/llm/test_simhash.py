@@ -91,3 +91,9 @@ def test_repeated_and_missing_ids_neither_lose_nor_keep_copies(spark):
     rows = [(1, texts[0]), (1, texts[1]), (2, texts[1]), (None, texts[0]), (None, texts[2]), (None, texts[2]), (None, texts[3]), (None, None), (None, "")]
     kept = simhash.keep_one_of_each(spark.createDataFrame([(i, t, "r", "f", 1) for i, t in rows], SCHEMA)).collect()
     assert sorted((r.doc_id or 0, r.text or "") for r in kept) == sorted([(1, texts[0]), (1, texts[1]), (0, texts[2]), (0, texts[3]), (0, "")])
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    rows = [(1, "red fish swim in the pond", "a", "b", "c"), (2, "bread needs flour and salt", "d", "e", "f")]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "_hash", "_kept_id", "a.b"])
+    assert sorted(map(tuple, simhash.keep_one_of_each(docs).collect())) == rows
