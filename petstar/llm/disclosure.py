@@ -182,8 +182,9 @@ def _exposed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     # The words of these documents are looked up like any key: a pattern of many terms would be tried at every letter.
     named = strongest.select("_id", "_text").distinct()
-    texts = docs.join(_small(named), _same_row(docs, F.xxhash64(docs["text"]), named)).select("_id", "_text", "text").dropDuplicates(["_id", "_text"])
-    spoken = texts.select(F.col("_id").alias("_i"), F.col("_text").alias("_t"), F.explode(occurrences(F.col("text"), WORD)).alias("word"))
+    texts = docs.join(_small(named), _same_row(docs, F.xxhash64(docs["text"]), named))
+    texts = texts.select(F.col("_id").alias("_i"), F.col("_text").alias("_t"), occurrences(F.col("text"), WORD).alias("words")).dropDuplicates(["_i", "_t"])
+    spoken = texts.select("_i", "_t", F.explode("words").alias("word"))
     same = F.col("_i").eqNullSafe(F.col("_id")) & (F.col("_t") == F.col("_text")) & (F.lower("word.value") == F.col("term"))
     mask = F.when(F.col("disclosure") >= REMOVE_FROM, F.lit("")).otherwise(F.lit(GENERAL_TERM))
     place = F.struct("word.start", F.lit(len(KINDS)).alias("rank"), "word.stop", F.lit("term").alias("kind"), mask.alias("value"))
