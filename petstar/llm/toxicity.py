@@ -178,15 +178,15 @@ def training_texts(docs: DataFrame, labels: DataFrame, label: str) -> list[tuple
     length = F.length("text")
     passage = TRAINING_CHARS // TRAINING_PASSAGES
     spread = F.transform(F.sequence(F.lit(0), F.lit(TRAINING_PASSAGES - 1)), lambda i: F.col("text").substr((i * (length - passage) / (TRAINING_PASSAGES - 1)).cast("int") + 1, F.lit(passage)))
-    texts = docs.select("doc_id", F.when(length > TRAINING_CHARS, F.array_join(spread, " ")).otherwise(F.col("text")).alias("text"))
+    shown = F.when(length > TRAINING_CHARS, F.array_join(spread, " ")).otherwise(F.col("text")).alias("text")
     known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("_label"))
     order = F.xxhash64("_id")
     rows = []
     for value in (0, 1):
         drawn = known.filter(F.col("_label") == value).dropDuplicates(["_id"]).orderBy(order, "_id").limit(TRAINING_DOCUMENTS)
         # At most TRAINING_DOCUMENTS ids.
-        held = texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).dropDuplicates(["_id"])
-        rows += [(r["text"], value) for r in held.select("_id", "text").orderBy(order, "_id").collect()]
+        held = docs.select("doc_id", "text").join(F.broadcast(drawn), F.col("doc_id") == F.col("_id")).dropDuplicates(["_id"])
+        rows += [(r["text"], value) for r in held.select("_id", shown).orderBy(order, "_id").collect()]
     return rows
 
 
