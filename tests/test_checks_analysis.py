@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petstar import jobs, lake
+from petstar.functions.dates import parse_us_date
 from petstar.plans import checks as C
 from petstar.plans import reference_sql as R
 from petstar.plans import star as S
@@ -61,7 +62,9 @@ def test_a_star_of_dated_sales_has_no_missing_dates(spark, data_dir, tmp_path):
     counts = {r.table_name: r.row_count for r in jobs.star_schema_build(spark, source, str(tmp_path / "star")).collect()}
     fact = spark.read.parquet(str(tmp_path / "star" / "fact_sales"))
     assert fact.filter("date_key is null").isEmpty()
-    assert counts["fact_sales"] == fact.count() == jobs.fact_sales(spark, source).filter("date_key is not null").count()
+    # Dimension rows that only undated sales describe are missing too, so sales may match fewer rows than in the full star.
+    dated = read_flat(spark, source).filter(parse_us_date("sale_date").isNotNull()).count()
+    assert dated <= counts["fact_sales"] == fact.count() <= jobs.fact_sales(spark, source).filter("date_key is not null").count()
 
 
 def test_key_audit_counts_rows_that_break_a_constraint(spark, data_dir):
