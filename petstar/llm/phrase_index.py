@@ -1,6 +1,6 @@
 """Positional inverted index over a corpus, and the search for benchmark passages in it.
 
-The corpus is indexed in segments of about a million words. A segment numbers its words through
+The corpus is indexed in segments of some hundred thousand words. A segment numbers its words through
 all its documents and stores, for every term, the sorted list of its places. A passage is looked
 up in every segment by its windows of some consecutive words: the places of a window's terms,
 each shifted back by the term's offset, must agree. The intersection starts from the term that is
@@ -28,8 +28,11 @@ from petstar.llm.license_scan import words as split_words
 from petstar.operators.joins import size_bound
 from petstar.session import broadcast_limit, ensure_checkpoint_dir
 
-# Places after which a segment is closed. A longer document is a segment of its own.
-SEGMENT_PLACES = 1_000_000
+# Text bytes after which a segment is closed. A longer document is a segment of its own.
+SEGMENT_BYTES = 4 * 1024 * 1024
+# Segments in a row group of the index. A segment is a row of several megabytes and Spark reads a row group at a time, which
+# would otherwise hold a hundred of them.
+SEGMENTS_TOGETHER = 4
 # Unused places before every document; more than twice the slack, so that no match spans two.
 GAP = 64
 # Text bytes of passages that are searched in one pass over the index; more take several passes.
@@ -50,8 +53,11 @@ def words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """
     texts = texts.cast(pa.string()).fill_null("")
     _, offsets, data = texts.buffers()
-    spaced = (data.to_pybytes() if data else b"").lower().translate(_SEPARATORS)
-    clean = pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, pa.py_buffer(spaced)], offset=texts.offset)
+    # Texts may be a slice of many more, of which only their own bytes are copied.
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    own = data.slice(int(bounds[0]), int(bounds[-1] - bounds[0])).to_pybytes() if data else b""
+    spaced = own.lower().translate(_SEPARATORS)
+    clean = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(bounds - bounds[0]), pa.py_buffer(spaced)])
     split = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(clean))
     sizes = np.where(pc.equal(pc.binary_length(pc.ascii_trim_whitespace(clean)), 0), 0, pc.list_value_length(split)).astype(np.int64)
     found = split.flatten()
@@ -97,19 +103,18 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sizes = words(batch.column("text"))
-            ends = np.cumsum(sizes)
-            part = np.cumsum(sizes + GAP) // SEGMENT_PLACES
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]
+            size = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            part = np.cumsum(size + GAP) // SEGMENT_BYTES
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(size)]
             for a, b in zip(cuts, cuts[1:]):
                 if a < b:
-                    first = int(ends[a] - sizes[a])
-                    yield _segment(found.slice(first, int(ends[b - 1]) - first), sizes[a:b], batch.column("doc_id").slice(a, b - a))
+                    held = batch.slice(a, b - a)
+                    yield _segment(*words(held.column("text")), held.column("doc_id"))
 
     kept = docs.select("doc_id", "text")
     documents = f"array<struct<doc_id:{kept.schema['doc_id'].dataType.simpleString()},n_words:bigint>>"
     schema = f"segment string, documents {documents}, terms array<string>, counts array<int>, steps binary"
-    kept.mapInArrow(index, schema).write.option("compression", "zstd").parquet(folder)
+    kept.mapInArrow(index, schema).write.options(**{"compression": "zstd", "parquet.block.row.count.limit": SEGMENTS_TOGETHER}).parquet(folder)
     return docs.sparkSession.read.schema(schema).parquet(folder)
 
 

@@ -76,6 +76,16 @@ def test_small_segments_hold_all_documents():
     assert places == [gap, gap + 2, gap + 1, 2 * gap + 3]
 
 
+def test_an_index_of_large_segments_is_read_a_few_rows_at_a_time(spark, scratch):
+    import pyarrow.dataset as ds
+
+    folder = f"{scratch}/{uuid.uuid4().hex}"
+    texts = spark.range(0, 8, 1, 1).selectExpr("id AS doc_id", "repeat('a ', 2000000) AS text")
+    assert phrase_index.build_index(texts, folder).count() == 8
+    groups = [group.num_rows for part in ds.dataset(folder, format="parquet").get_fragments() for group in part.row_groups]
+    assert sum(groups) == 8 and max(groups) <= 4
+
+
 def test_slack_finds_changed_passages(spark, scratch):
     docs = spark.createDataFrame([(1, "so one two three big four five six end"), (2, "one two"), (3, "three four five six"), (4, "one five two six three")], "doc_id int, text string")
     index = phrase_index.build_index(docs, f"{scratch}/{uuid.uuid4().hex}")
