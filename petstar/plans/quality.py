@@ -13,25 +13,38 @@ from petstar.schemas import FLAT_COLUMNS, STRING_COLUMNS
 from petstar.session import broadcast_limit, ensure_checkpoint_dir
 
 
-def flat_exact_duplicates(flat: DataFrame) -> DataFrame:
-    """Distinct rows occurring at least twice (all 50 columns, nulls equal), with their copy count.
+def _hashed_rows(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`flat` with a `_hash` of each whole row, and the hashes that occur at least twice.
 
-    Row hashes are counted first, so that only rows whose hash repeats are shuffled whole. Where
-    too many hashes repeat to broadcast them, all rows are; the result is the same.
+    Where few hashes repeat, they are broadcast, so that a join with them shuffles no row.
     """
     spark = flat.sparkSession
     ensure_checkpoint_dir(spark)
     rows = flat.withColumn("_hash", F.xxhash64(*FLAT_COLUMNS))
     hashes = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") > 1)
     repeated = hashes.select("_hash").checkpoint()
-    if size_bound(repeated) <= broadcast_limit(spark):
-        rows = rows.join(F.broadcast(repeated), "_hash", "left_semi")
-    return rows.groupBy(*FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return rows, F.broadcast(repeated) if size_bound(repeated) <= broadcast_limit(spark) else repeated
+
+
+def flat_exact_duplicates(flat: DataFrame) -> DataFrame:
+    """Distinct rows occurring at least twice (all 50 columns, nulls equal), with their copy count.
+
+    Row hashes are counted first, so that only rows whose hash repeats are compared whole.
+    """
+    rows, repeated = _hashed_rows(flat)
+    copies = rows.join(repeated, "_hash", "left_semi").groupBy("_hash", *FLAT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return copies.filter(F.col("copies") > 1).drop("_hash")
 
 
 def flat_deduplicated(flat: DataFrame) -> DataFrame:
-    """One copy of every distinct 50-column row."""
-    return flat.distinct()
+    """One copy of every distinct 50-column row.
+
+    A row whose hash occurs once has no copy and passes as it is. Only the others are compared
+    whole, so no task holds all the rows that it reads.
+    """
+    rows, repeated = _hashed_rows(flat)
+    single = rows.join(repeated, "_hash", "left_anti")
+    return single.union(rows.join(repeated, "_hash", "left_semi").distinct()).drop("_hash")
 
 
 def flat_null_profile(flat: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from petstar import jobs
+from petstar.plans import quality as Q
 from petstar.plans import reference_sql as R
+from petstar.schemas import FLAT_SCHEMA
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -112,3 +114,16 @@ def test_sales_outside_product_life_flags_made_up_rows(spark, data_dir):
 def test_customer_upsert_matches_reference_without_ties(spark, data_dir):
     source = os.path.join(data_dir, "sf0.01")
     assert_same(jobs.customer_dim_upsert(spark, source), duck(source), R.CUSTOMER_DIM_UPSERT_SQL)
+
+
+def test_rows_without_a_copy_stay_in_the_task_that_read_them(spark, monkeypatch):
+    """Sales with only their id and quantity filled; those of the last ten ids come three times."""
+    ids = spark.range(0, 1000, 1, 4).withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("id") >= 990, 3).otherwise(1))))
+    given = {"id": F.col("id"), "sale_quantity": F.col("id") % 7}
+    flat = ids.select(*[given.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in FLAT_SCHEMA])
+    placed = Q.flat_deduplicated(flat).select("id", F.spark_partition_id().alias("task")).collect()
+    assert sorted(r.id for r in placed) == list(range(1000))
+    assert all(r.task == r.id // 250 for r in placed if r.id < 990)
+    monkeypatch.setattr(Q, "broadcast_limit", lambda _: 0)
+    assert sorted(r.id for r in Q.flat_deduplicated(flat).collect()) == list(range(1000))
+    assert sorted((r.id, r.copies) for r in Q.flat_exact_duplicates(flat).collect()) == [(i, 3) for i in range(990, 1000)]
