@@ -6,9 +6,12 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from petstar import jobs
+from petstar.plans import recommend
 from petstar.plans.recommend import PRODUCT, product_recommendations
 from petstar.sources.tables import read_flat
 
@@ -50,3 +53,23 @@ def test_held_back_purchases_are_found_more_often_than_by_popularity(spark):
 
 def test_no_sales_give_no_recommendations(spark):
     assert product_recommendations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_few_products_are_scored_and_none_of_the_best_is_missed(monkeypatch):
+    """Made-up vectors of tastes; customer 0 has bought every second product."""
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(60, recommend.TASTES))
+    near = lambda n: (centres[rng.integers(0, 60, n)] + rng.normal(scale=0.05, size=(n, recommend.TASTES))).astype(np.float32)
+    items, vectors, tastes = rng.permutation(30_000).astype(np.int32), near(30_000), near(200)
+    bought = [sorted(range(0, 30_000, 2)), *[[int(x)] for x in rng.integers(0, 40_000, 199)]]
+    scored, matmul = [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda a, b: scored.append(a.shape[0] * a.shape[1]) or matmul(a, b))
+    search = recommend._best_of_block(items, vectors, np.eye(recommend.TASTES, dtype=np.float32), np.ones(recommend.TASTES, np.float32), 10)
+    batch = pa.RecordBatch.from_pydict({"customer": pa.array(range(200), pa.int32()), "tastes": pa.array(list(tastes)), "bought": pa.array(bought, pa.list_(pa.int32()))})
+    found = {}
+    for r in pa.Table.from_batches(search(iter([batch]))).to_pylist():
+        found.setdefault(r["customer"], set()).add(r["product"])
+    for customer, own in enumerate(bought):
+        scores = np.where(np.isin(items, own), -np.inf, vectors @ tastes[customer])
+        assert found[customer] == set(items[np.argsort(-scores)[:10]].tolist())
+    assert sum(scored) < 0.2 * len(items) * len(tastes)
