@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,9 +127,37 @@ def monthly_revenue_running_total(rep3: DataFrame) -> DataFrame:
     )
 
 
-# Baskets with more distinct products than this are cut into chunks of about this many
-# products, so that no task pairs more than PAIR_CHUNK x PAIR_CHUNK products of one basket.
-PAIR_CHUNK = 512
+# Products are dealt over this many parts. A basket's products of two parts travel together, so its pairs are never shuffled.
+PAIR_PARTS = 64
+# About as many pairs are listed by a task before it counts them.
+PAIR_CHUNK = 4_000_000
+
+
+def _count_pairs(min_baskets: int, chunk: int):
+    """A task's work: counts the product pairs of two parts over all baskets, and returns those in enough of them."""
+
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ones, others = (table[side].combine_chunks() for side in ("ones", "others"))
+        n, m = (x.value_lengths().to_numpy().astype(np.int64) for x in (ones, others))
+        same = table["part_a"][0] == table["part_b"][0]
+        codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for rows in np.split(np.arange(len(n)), np.flatnonzero(np.diff(np.cumsum(n * m) // chunk)) + 1):
+            left, right = (x.slice(rows[0], len(rows)).flatten().to_numpy().astype(np.int64) for x in (ones, others))
+            of_row = np.repeat(np.arange(len(rows)), n[rows])
+            width = m[rows][of_row]
+            # Each product of the left list meets its basket's whole right list.
+            at = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+            x, y = np.repeat(left, width), right[np.repeat((np.cumsum(m[rows]) - m[rows])[of_row], width) + at]
+            if same:
+                x, y = x[x < y], y[x < y]
+            found, times = np.unique(np.minimum(x, y) << 32 | np.maximum(x, y), return_counts=True)
+            codes, place = np.unique(np.concatenate([codes, found]), return_inverse=True)
+            counts = np.bincount(place, np.concatenate([counts, times]), len(codes)).astype(np.int64)
+        codes, counts = codes[counts >= min_baskets], counts[counts >= min_baskets]
+        return pa.table({"product_a": (codes >> 32).astype(np.int32), "product_b": (codes & 0xFFFFFFFF).astype(np.int32), "baskets": counts})
+
+    return count
 
 
 def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
@@ -135,10 +165,10 @@ def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
 
     A basket is a (customer_key, date_key) pair; its products are its distinct product keys.
     Rows fold to distinct (basket, product) first, so repeated lines of the bulk buyer cost
-    nothing, and products found in fewer than `min_baskets` baskets are left out before pairing. Each basket's products are cut into ceil(k / PAIR_CHUNK) chunks by a hash of the
-    product; every product row is replicated once per chunk of the other side and the two
-    sides join on (basket, chunk_a, chunk_b). Each pair of a basket meets exactly once, and a
-    basket with many products spreads over many tasks instead of landing in one.
+    nothing, and products found in fewer than `min_baskets` baskets are left out before pairing.
+    The pairs of a large basket grow with the square of its products. They are therefore made only
+    where they are counted: products are dealt over `PAIR_PARTS` parts by a hash, and for every two
+    parts one group gets the baskets' lists of these products, so a product travels once per part at most.
     """
     basket = ["customer_key", "date_key"]
     items = (
@@ -148,18 +178,15 @@ def product_pair_affinity(fact: DataFrame, min_baskets: int = 2) -> DataFrame:
     )
     common = items.groupBy("product_key").agg(F.count(F.lit(1)).alias("_baskets")).filter(F.col("_baskets") >= min_baskets)
     items = items.join(common, "product_key", "left_semi")
-    size = F.count(F.lit(1)).over(Window.partitionBy(*basket))
-    chunks = items.withColumn("_n", F.ceil(size / F.lit(PAIR_CHUNK)).cast("int")).withColumn(
-        "_c", F.pmod(F.xxhash64("product_key"), F.col("_n")).cast("int")
-    )
-    others = F.explode(F.sequence(F.lit(0), F.col("_n") - 1))
-    left = chunks.select(*basket, F.col("product_key").alias("product_a"), F.col("_c").alias("_ca"), others.alias("_cb"))
-    right = chunks.select(*basket, F.col("product_key").alias("product_b"), others.alias("_ca"), F.col("_c").alias("_cb"))
-    pairs = left.join(right, [*basket, "_ca", "_cb"]).filter(F.col("product_a") < F.col("product_b"))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
-    return counted.filter(F.col("baskets") >= min_baskets).select(
-        F.col("product_a").cast("int"), F.col("product_b").cast("int"), F.col("baskets").cast("bigint")
-    )
+    part = F.pmod(F.xxhash64("product_key"), F.lit(PAIR_PARTS)).cast("int")
+    lists = items.groupBy(*basket, part.alias("part")).agg(F.collect_list("product_key").alias("products"))
+    left = lists.select(*basket, F.col("part").alias("part_a"), F.col("products").alias("ones"))
+    right = lists.select(*basket, F.col("part").alias("part_b"), F.col("products").alias("others"))
+    met = left.join(right, basket).filter((F.col("part_a") < F.col("part_b")) | ((F.col("part_a") == F.col("part_b")) & (F.size("ones") > 1)))
+    # The lists are small for the work in them, so tasks are not merged by their size.
+    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = met.select("part_a", "part_b", "ones", "others").repartition(tasks, "part_a", "part_b")
+    return dealt.groupBy("part_a", "part_b").applyInArrow(_count_pairs(min_baskets, PAIR_CHUNK), "product_a int, product_b int, baskets bigint")
 
 
 def product_stock_cover(flat: DataFrame, days: int = 90) -> DataFrame:

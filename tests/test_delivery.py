@@ -284,6 +284,15 @@ def test_pair_affinity_chunks_agree_with_brute_force(spark, data_dir, monkeypatc
     assert whole == {(a, b, n) for (a, b), n in counts.items() if n >= 2}
 
 
+def test_pairs_of_large_baskets_are_counted_where_they_are_made(spark):
+    """Made-up baskets of one customer: on day d every product that d divides."""
+    fact = spark.range(1, 601).selectExpr("1 AS customer_key", "explode(sequence(1, 3)) AS date_key", "cast(id AS int) AS product_key").filter("product_key % date_key = 0")
+    pairs = A.product_pair_affinity(fact)
+    assert "hashpartitioning(product_a" not in pairs._jdf.queryExecution().toString()
+    days = {(a, b): sum(a % d == 0 and b % d == 0 for d in (1, 2, 3)) for a in range(1, 601) for b in range(a + 1, 601)}
+    assert {(r.product_a, r.product_b): r.baskets for r in pairs.collect()} == {pair: n for pair, n in days.items() if n >= 2}
+
+
 def test_pair_affinity_matches_reference(spark, data_dir):
     for scale in ["sf0.01", "odd"]:
         source = os.path.join(data_dir, scale)
