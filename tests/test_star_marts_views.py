@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
 from petstar import jobs
+from petstar.operators.joins import lookup_join
 from petstar.plans import reference_sql as R
 from tests.compare import assert_same, duck
 
@@ -104,3 +106,17 @@ def test_shuffled_lookups_add_a_fixed_number_of_scans(spark, data_dir):
         scans.append(joined._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
     assert len({b - a for a, b in zip(scans, scans[1:])}) == 1
     assert joined.count() == rows.count()
+
+
+@pytest.mark.parametrize("limit", [None])
+def test_lookups_by_text_are_broadcast_by_one_number(spark, limit):
+    """Broadcast rows keyed by text take 64 MB, however few they are."""
+    schema = "name string, price decimal(10,2)"
+    probe = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), ("b", None), (None, 1), ("A", 1)], schema.replace("decimal(10,2)", "int")).selectExpr("name", "cast(price AS decimal(10,2)) AS price")
+    lookup = probe.dropna().filter("name = 'a' AND price = 1").selectExpr("name", "price", "row_number() OVER (ORDER BY name) AS key")
+    found = lookup_join(probe, lookup, [("name", "name"), ("price", "price")], ["key"], limit)
+    assert sorted((str(r.name), str(r.price), r.key or 0) for r in found.collect()) == sorted(
+        [("a", "1.00", 1), ("a", "1.00", 2)] * 2 + [("a", "2.00", 0), ("b", "None", 0), ("None", "1.00", 0), ("A", "1.00", 0)]
+    )
+    modes = re.findall(r"HashedRelationBroadcastMode\(List\((\w+)", found._jdf.queryExecution().toString())
+    assert "xxhash64" in modes
