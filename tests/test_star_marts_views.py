@@ -108,7 +108,7 @@ def test_shuffled_lookups_add_a_fixed_number_of_scans(spark, data_dir):
     assert joined.count() == rows.count()
 
 
-@pytest.mark.parametrize("limit", [None])
+@pytest.mark.parametrize("limit", [None, 0])
 def test_lookups_by_text_are_broadcast_by_one_number(spark, limit):
     """Broadcast rows keyed by text take 64 MB, however few they are."""
     schema = "name string, price decimal(10,2)"
