@@ -120,3 +120,22 @@ def test_lookups_by_text_are_broadcast_by_one_number(spark, limit):
     )
     modes = re.findall(r"HashedRelationBroadcastMode\(List\((\w+)", found._jdf.queryExecution().toString())
     assert "xxhash64" in modes
+
+
+def test_marts_broadcast_no_dimension(spark):
+    """However small a dimension's files look, its rows are not sent through the driver to join the totals."""
+    from petstar.plans import marts as M
+
+    rows = spark.range(1, 7)
+    fact = rows.selectExpr("20240100 + int(id) AS date_key", "int(id % 2) + 1 AS quantity", "CAST(id AS decimal(10,2)) AS total_price",
+                           *[f"int(id) AS {key}" for key in ("customer_key", "store_key", "supplier_key", "product_key")])
+    star = {
+        "dim_customer": rows.selectExpr("int(id) AS customer_id", "'a' AS first_name", "'b' AS last_name", "'c' AS email", "'d' AS country"),
+        "dim_store": rows.selectExpr("int(id) AS store_key", "'a' AS store_name", "'b' AS city", "'c' AS country"),
+        "dim_supplier": rows.selectExpr("int(id) AS supplier_key", "'a' AS supplier_name", "'b' AS country"),
+        "dim_product": rows.selectExpr("int(id) AS product_id", "'a' AS product_name", "CAST(2 AS decimal(10,2)) AS price", "1 AS rating", "1 AS reviews"),
+    }
+    built = M.grouped_marts({name: M.mart_totals(fact, name) for name in M.TOTALS_BY}, star)
+    for name in ("rep2", "rep4", "rep5", "rep6"):
+        assert "Broadcast" not in built[name]._jdf.queryExecution().executedPlan().toString(), name
+        assert built[name].count() == 6
